@@ -30,3 +30,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of the same wall-clock time."""
     return seconds_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
+
+
+def hour_of(ts: Column) -> Column:
+    """A wall-clock time truncated to its hour, still without zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))

@@ -11,7 +11,7 @@ four doubles per sighting travel instead of the polyline.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +33,12 @@ def check_columns(columns: Iterable[str]) -> list[str]:
     return columns
 
 
-def partial_lifetimes(obs: DataFrame, columns: Iterable[str] = DEFAULT_COLUMNS) -> DataFrame:
-    """Per uuid: tiempo_min, tiempo_max and ``first``, a struct whose leading
-    fields are the sighting order key (tiempo nulls last, path, line_no,
-    jam_pos) followed by the payload columns.
+def partial_lifetimes(obs: DataFrame, columns: Iterable[str] = DEFAULT_COLUMNS,
+                      by: Sequence[str] = ("uuid",)) -> DataFrame:
+    """Per uuid (or per ``by`` keys, e.g. uuid and path): tiempo_min,
+    tiempo_max and ``first``, a struct whose leading fields are the sighting
+    order key (tiempo nulls last, path, line_no, jam_pos) followed by the
+    payload columns.
 
     Partials of disjoint inputs combine exactly with ``combine_partials``, so
     batches, resumed runs and streams all reach the one-pass result.
@@ -47,7 +49,7 @@ def partial_lifetimes(obs: DataFrame, columns: Iterable[str] = DEFAULT_COLUMNS)
              F.col("path").alias("_p"), F.col("line_no").alias("_l"), F.col("jam_pos").alias("_j")]
     first = F.min(F.struct(*order, *[F.col(c) for c in payload])).alias("first")
     return (obs.where(F.col("uuid").isNotNull())
-            .groupBy("uuid")
+            .groupBy(*by)
             .agg(F.min("tiempo").alias("tiempo_min"), F.max("tiempo").alias("tiempo_max"), first))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamtrail.functions.text import missing_to_null
-from jamtrail.functions.time import seconds_between
+from jamtrail.functions.time import hour_of, seconds_between
 from jamtrail.operators.joins import filter_by_key_set
 from jamtrail.schemas import LIFETIME_COLUMNS
 
@@ -105,12 +105,12 @@ def jam_speed_profile(dedup: DataFrame) -> DataFrame:
 def hourly_active_jams(snapshots: DataFrame) -> DataFrame:
     """Per hour of snapshot time: distinct snapshot times and distinct jams.
 
-    ``snapshots`` is the parsed snapshot table (tiempo, jams); one outer
-    explode feeds both distinct counts, so the feed is parsed once.
+    ``snapshots`` has ``tiempo`` and ``uuids`` (the snapshot's jam uuids);
+    one outer explode feeds both distinct counts, so the feed is parsed once.
     """
     rows = (snapshots.where(F.col("tiempo").isNotNull())
-            .select(F.date_trunc("hour", "tiempo").alias("hour"), "tiempo",
-                    F.explode_outer("jams.uuid").alias("uuid")))
+            .select(hour_of(F.col("tiempo")).alias("hour"), "tiempo",
+                    F.explode_outer("uuids").alias("uuid")))
     return rows.groupBy("hour").agg(F.count_distinct("tiempo").alias("snapshots"),
                                     F.count_distinct("uuid").alias("active_jams"))
 

@@ -15,6 +15,7 @@ from jamtrail.operators import cleaning as cl
 from jamtrail.operators import documents as dc
 from jamtrail.operators import lifetimes as lt
 from jamtrail.plans import observation_jobs as oj
+from jamtrail.schemas import MISSING_TOKENS
 from jamtrail.session import new_work_dir
 from jamtrail.sources.tables import read_table
 
@@ -103,3 +104,86 @@ def doc_observations(docs: DataFrame, year: str) -> DataFrame:
 
 def doc_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     return lt.lifetimes_from_observations(doc_observations(snapshot_docs(spark, base), TREE_YEAR))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ------
+
+_KEPT_DOCS_SQL = """
+    SELECT * FROM snapshot_docs
+    WHERE regexp_full_match(path, '2024/[^/]+/[^/]+') AND suffix(path, '.json') AND size_bytes >= 50
+"""
+
+IGNORED_DOCUMENTS_SQL = """
+SELECT path, size_bytes, reason FROM (
+    SELECT path, size_bytes,
+           CASE WHEN NOT regexp_full_match(path, '2024/[^/]+/[^/]+') THEN 'wrong_depth'
+                WHEN NOT suffix(path, '.json') THEN 'wrong_suffix'
+                WHEN size_bytes < 50 THEN 'too_small' END AS reason
+    FROM snapshot_docs) AS t
+WHERE reason IS NOT NULL
+"""
+
+MISFILED_DOCUMENTS_SQL = f"""
+WITH kept AS ({_KEPT_DOCS_SQL}),
+named AS (SELECT regexp_extract(path, '([^/]*)$', 1) AS name,
+                 regexp_extract(path, '^2024/([^/]+)/', 1) AS folder FROM kept)
+SELECT name, count(*) AS copies, list_sort(list_distinct(list(folder))) AS folders
+FROM named GROUP BY name HAVING count(*) >= 2
+"""
+
+_JAM_ROWS_SQL = f"""
+    SELECT path, unnest(generate_series(0, len(jams) - 1)) AS jam_pos, unnest(jams) AS jam,
+           regexp_extract(path, '([^/]*)$', 1) AS name
+    FROM ({_KEPT_DOCS_SQL}) AS kept WHERE len(jams) > 0
+"""
+
+UNFILTERED_OBSERVATIONS_SQL = f"""
+SELECT path, jam_pos, jam.city AS city, jam.level AS level, jam.line AS line,
+       jam.speedKMH AS speedKMH, jam.length AS length, jam.turnType AS turnType,
+       jam.uuid AS uuid, jam.endNode AS endNode, jam.speed AS speed, jam.roadType AS roadType,
+       jam.delay AS delay, jam.street AS street, jam.severity AS severity,
+       jam.pubMillis AS pubMillis, jam.updateMillis AS updateMillis,
+       substr(name, 6, length(name) - 10) AS time
+FROM ({_JAM_ROWS_SQL}) AS r
+"""
+
+DOC_LIFETIMES_SQL = f"""
+WITH rows AS (
+    SELECT path, jam_pos, jam,
+           CASE WHEN regexp_full_match(substr(name, 6, length(name) - 10),
+                                       '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN try_cast(substr(name, 6, length(name) - 10) AS TIMESTAMP) END AS tiempo
+    FROM ({_JAM_ROWS_SQL}) AS r WHERE jam.uuid IS NOT NULL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY jam.uuid ORDER BY tiempo NULLS LAST, path, jam_pos) AS rn,
+           min(tiempo) OVER (PARTITION BY jam.uuid) AS tmin, max(tiempo) OVER (PARTITION BY jam.uuid) AS tmax
+    FROM rows)
+SELECT jam.city AS city, jam.speedKMH AS speedKMH, jam.uuid AS uuid, jam.endNode AS endNode,
+       jam.speed AS speed, jam.severity AS severity, jam.level AS level, jam.length AS length,
+       jam.roadType AS roadType, jam.delay AS delay, jam.updateMillis AS updateMillis,
+       jam.pubMillis AS pubMillis, tmin AS tiempo_min, tmax AS tiempo_max,
+       jam.line[1].x AS x1, jam.line[1].y AS y1, jam.line[-1].x AS x2, jam.line[-1].y AS y2
+FROM ranked WHERE rn = 1
+"""
+
+# Candidate columns of the null profile for the tree's jam schema, and the
+# missing-value tokens as an SQL list.
+_PROFILE_TEXT = ("city", "turnType", "uuid", "endNode", "street")
+_PROFILE_FLOAT = ("speedKMH", "speed")
+_PROFILE_OTHER = ("level", "line", "length", "roadType", "delay", "severity", "pubMillis", "updateMillis")
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
+def _missing_sql(col: str) -> str:
+    if col in _PROFILE_TEXT or col == "time":
+        return f"({col} IS NULL OR {col} IN ({_TOKENS_SQL}))"
+    if col in _PROFILE_FLOAT:
+        return f"({col} IS NULL OR isnan({col}))"
+    return f"({col} IS NULL)"
+
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", avg(CASE WHEN {_missing_sql(c)} THEN 1.0 ELSE 0.0 END) AS null_fraction "
+    f"FROM ({UNFILTERED_OBSERVATIONS_SQL}) AS u"
+    for c in ("city", "level", "line", "speedKMH", "length", "turnType", "uuid", "endNode", "speed",
+              "roadType", "delay", "street", "severity", "pubMillis", "updateMillis", "time"))

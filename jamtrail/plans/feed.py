@@ -19,6 +19,7 @@ from jamtrail.plans.lifetime_jobs import (ResumableLifetimeJob, read_lifetimes_c
 from jamtrail.plans.stored_tables import StoredTable
 from jamtrail.schemas import LIFETIME_COLUMNS, LIFETIME_SCHEMA
 from jamtrail.session import new_work_dir
+from jamtrail.sources.csv import read_csv, write_csv
 from jamtrail.sources.tables import feed_tables, read_table
 
 # Globs selecting the whole archive; they overlap (hourly files match two of
@@ -79,6 +80,14 @@ def jam_lifetimes_resume(spark: SparkSession, base: str) -> DataFrame:
     return again.result()
 
 
+def lifetimes_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Write the stored lifetime table as headed CSV and read it back with
+    the lifetime schema."""
+    path = f"{new_work_dir(spark, 'lifetimes-csv')}/lifetimes"
+    write_csv(prior_lifetimes(spark, base), path, LIFETIME_COLUMNS)
+    return read_csv(spark, path, LIFETIME_SCHEMA)
+
+
 def rejected_files(spark: SparkSession, base: str) -> DataFrame:
     files, lines = feed_tables(spark, base)
     return va.rejected_files(files, lines)
@@ -133,7 +142,8 @@ def sightings_per_jam(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_active_jams(spark: SparkSession, base: str) -> DataFrame:
-    return rp.hourly_active_jams(ob.parse_snapshots(valid_feed(spark, base)))
+    snaps = ob.parse_snapshots(valid_feed(spark, base))
+    return rp.hourly_active_jams(snaps.select("tiempo", F.col("jams.uuid").alias("uuids")))
 
 
 def snapshot_gaps(spark: SparkSession, base: str) -> DataFrame:
@@ -191,3 +201,31 @@ def clean_lifetimes(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return rp.approx_duration_quantiles(feed_lifetimes(spark, base))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ------
+
+LIFETIMES_CSV_ROUNDTRIP_SQL = "SELECT * FROM prior_lifetimes"
+
+_LINE_COUNTS_SQL = """
+    SELECT path, count(*) AS lines,
+           count_if(regexp_full_match(text, '[ \\t\\r\\n\\f\\v]*')) AS blank_lines,
+           count_if(NOT regexp_full_match(text, '[ \\t\\r\\n\\f\\v]*')
+                    AND NOT (CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END)) AS bad_lines
+    FROM feed_lines GROUP BY path
+"""
+
+FEED_FILE_AUDIT_SQL = f"""
+SELECT f.path, f.size_bytes, coalesce(l.lines, 0) AS lines, coalesce(l.blank_lines, 0) AS blank_lines,
+       coalesce(l.bad_lines, 0) AS bad_lines,
+       CASE WHEN NOT suffix(f.path, '.json') THEN 'ignored' WHEN f.size_bytes < 50 THEN 'too_small'
+            WHEN coalesce(l.bad_lines, 0) > 0 THEN 'malformed' ELSE 'read' END AS status
+FROM feed_files f LEFT JOIN ({_LINE_COUNTS_SQL}) AS l ON f.path = l.path
+"""
+
+REJECTED_FILES_SQL = f"""
+SELECT f.path, f.size_bytes AS size,
+       CASE WHEN f.size_bytes < 50 THEN 'too_small' ELSE 'malformed' END AS reason
+FROM feed_files f LEFT JOIN ({_LINE_COUNTS_SQL}) AS l ON f.path = l.path
+WHERE suffix(f.path, '.json') AND (f.size_bytes < 50 OR coalesce(l.bad_lines, 0) > 0)
+"""

@@ -188,3 +188,43 @@ def duration_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
     run = TrainingRun(spark, model_rows(prior_lifetimes(spark, base)))
     run.train()
     return run.evaluation()
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ------
+
+_FEATURE_EXPR = {f: f"CAST({f} AS DOUBLE)" for f in MODEL_FEATURES}
+_FEATURE_EXPR["tiempo_min"] = "epoch_us(tiempo_min) / 1e6"
+
+_MODEL_ROWS_SQL = (
+    "SELECT uuid, " + ", ".join(f"{e} AS {f}" for f, e in _FEATURE_EXPR.items())
+    + ", (epoch_us(tiempo_max) - epoch_us(tiempo_min)) / 1e6 AS duracion FROM prior_lifetimes"
+    " WHERE uuid IS NOT NULL AND tiempo_min IS NOT NULL AND tiempo_max IS NOT NULL AND "
+    + " AND ".join(f"{e} IS NOT NULL AND isfinite({e})" for e in _FEATURE_EXPR.values()))
+
+DURATION_FEATURES_SQL = _MODEL_ROWS_SQL
+
+DURATION_FEATURE_MOMENTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, avg({f}) AS mean, var_pop({f}) AS variance FROM ({_MODEL_ROWS_SQL}) AS m"
+    for f in MODEL_FEATURES)
+
+STANDARDIZED_FEATURES_SQL = (
+    "SELECT uuid, " + ", ".join(
+        f"({f} - avg({f}) OVER ()) / greatest(sqrt(var_pop({f}) OVER ()), 1e-7) AS {f}" for f in MODEL_FEATURES)
+    + f", duracion FROM ({_MODEL_ROWS_SQL}) AS m")
+
+LIFETIMES_HEAD_SQL = """
+SELECT * FROM prior_lifetimes WHERE uuid IS NOT NULL ORDER BY tiempo_min NULLS LAST, uuid LIMIT 2000
+"""
+
+
+def _ordinal_sql(column: str, code: str) -> str:
+    return f"""
+WITH lt AS (SELECT uuid, {column} FROM prior_lifetimes WHERE uuid IS NOT NULL),
+codes AS (SELECT {column} AS value, row_number() OVER (ORDER BY {column} NULLS LAST) - 1 AS {code}
+          FROM (SELECT DISTINCT {column} FROM lt) AS d)
+SELECT lt.uuid, lt.{column}, codes.{code} FROM lt JOIN codes ON lt.{column} IS NOT DISTINCT FROM codes.value
+"""
+
+
+ORDINAL_ENCODE_CITY_SQL = _ordinal_sql("city", "city_num")
+ORDINAL_ENCODE_ENDNODE_SQL = _ordinal_sql("endNode", "endNodeNum")
