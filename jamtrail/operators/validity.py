@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jamtrail.functions.json import is_blank, is_json_object
 from jamtrail.functions.text import matches_any_glob
-from jamtrail.operators.joins import filter_by_key_set
+from jamtrail.operators.joins import bounded_rows, filter_by_key_set
 from jamtrail.schemas import MIN_FILE_BYTES
 
 JSON_SUFFIX = ".json"
@@ -84,6 +84,31 @@ def malformed_paths(lines: DataFrame) -> DataFrame:
             .select("path").distinct())
 
 
+def file_verdicts(files: DataFrame, lines: DataFrame, patterns: Iterable[str] | None = None,
+                  min_bytes: int = MIN_FILE_BYTES) -> DataFrame:
+    """(path, size, reason) for every selected file the lifetime job skips.
+
+    reason: 'too_small' (listed size under ``min_bytes``, checked first),
+    'malformed' (a non-blank line is not a JSON object) or 'unlisted' (lines
+    of a path missing from the listing).  Both inputs are reduced to one row
+    per file before the join, so only file-level rows are shuffled.
+    """
+    per_path = (line_flags(select_files(lines, patterns).select("path", "text"))
+                .groupBy("path").agg(F.max(F.col("bad")).alias("has_bad")))
+    listed = (select_files(files, patterns).groupBy("path")
+              .agg(F.min("size_bytes").alias("size")))
+    joined = listed.join(per_path, "path", "full_outer")
+    reason = (F.when(F.col("size").isNull(), F.lit("unlisted"))
+              .when(F.col("size") < min_bytes, F.lit("too_small"))
+              .when(F.coalesce(F.col("has_bad"), F.lit(False)), F.lit("malformed")))
+    return joined.select("path", "size", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def rejected_from_verdicts(verdicts: DataFrame) -> DataFrame:
+    """The reported part of the verdicts: too small or malformed listed files."""
+    return verdicts.where(F.col("reason").isin("too_small", "malformed")).select("path", "size", "reason")
+
+
 def rejected_files(files: DataFrame, lines: DataFrame, patterns: Iterable[str] | None = None,
                    min_bytes: int = MIN_FILE_BYTES) -> DataFrame:
     """Each '.json' file the lifetime job skips, with its listed size and why.
@@ -91,34 +116,32 @@ def rejected_files(files: DataFrame, lines: DataFrame, patterns: Iterable[str] |
     'too_small' (size under ``min_bytes``) is checked first; otherwise
     'malformed' when any non-blank line is not a JSON object.
     """
-    listed = select_files(files, patterns).select("path", F.col("size_bytes").alias("size"))
-    small = listed.where(F.col("size") < min_bytes).withColumn("reason", F.lit("too_small"))
-    big = listed.where(F.col("size") >= min_bytes)
-    bad = malformed_paths(select_files(lines, patterns))
-    malformed = big.join(bad, "path", "left_semi").withColumn("reason", F.lit("malformed"))
-    return small.unionByName(malformed)
+    return rejected_from_verdicts(file_verdicts(files, lines, patterns, min_bytes))
 
 
-def excluded_paths(files: DataFrame, lines: DataFrame, patterns: Iterable[str] | None = None,
-                   min_bytes: int = MIN_FILE_BYTES) -> DataFrame:
-    """Paths among the selected lines that must not be read: too small,
-    malformed, or absent from the listing.  One row per path."""
-    selected = select_files(lines, patterns).select("path", "text")
-    per_path = line_flags(selected).groupBy("path").agg(F.max(F.col("bad")).alias("has_bad"))
-    listed = select_files(files, patterns).groupBy("path").agg(F.min("size_bytes").alias("size_bytes"))
-    joined = per_path.join(listed, "path", "left")
-    return joined.where(F.col("size_bytes").isNull() | (F.col("size_bytes") < min_bytes)
-                        | F.col("has_bad")).select("path")
+def materialize_verdicts(verdicts: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Compute the verdicts once; a result within ``max_rows`` becomes a
+    local table (reusable, broadcastable), a larger one is checkpointed."""
+    rows = bounded_rows(verdicts, max_rows)
+    if rows is None:
+        return verdicts.checkpoint(eager=True)
+    return verdicts.sparkSession.createDataFrame(rows, verdicts.schema)
+
+
+def lines_not_in(lines: DataFrame, verdicts: DataFrame, patterns: Iterable[str] | None = None,
+                 max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Non-blank selected lines of files without a verdict."""
+    selected = select_files(lines, patterns).where(~is_blank(F.col("text")))
+    return filter_by_key_set(selected, verdicts.select("path"), "path", keep=False,
+                             max_broadcast_rows=max_broadcast_rows)
 
 
 def valid_lines(files: DataFrame, lines: DataFrame, patterns: Iterable[str] | None = None,
                 min_bytes: int = MIN_FILE_BYTES, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """The non-blank lines of the files the lifetime job reads.
 
-    Lines are never shuffled: the excluded-path set is broadcast when its
+    Lines are never shuffled: the skipped-file set is broadcast when its
     measured size is within ``max_broadcast_rows``, else joined by shuffle.
     """
-    selected = select_files(lines, patterns).where(~is_blank(F.col("text")))
-    excluded = excluded_paths(files, lines, patterns, min_bytes)
-    return filter_by_key_set(selected, excluded, "path", keep=False,
-                             max_broadcast_rows=max_broadcast_rows)
+    verdicts = file_verdicts(files, lines, patterns, min_bytes)
+    return lines_not_in(lines, verdicts, patterns, max_broadcast_rows)

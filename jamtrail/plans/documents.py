@@ -17,7 +17,7 @@ from jamtrail.operators import lifetimes as lt
 from jamtrail.plans import observation_jobs as oj
 from jamtrail.schemas import MISSING_TOKENS
 from jamtrail.session import new_work_dir
-from jamtrail.sources.tables import read_table
+from jamtrail.sources.tables import read_table, spread
 
 TREE_YEAR = "2024"
 
@@ -29,7 +29,7 @@ SAMPLE_SEED = 7
 
 
 def snapshot_docs(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "snapshot_docs")
+    return spread(read_table(spark, base, "snapshot_docs"))
 
 
 def clean_observations(spark: SparkSession, base: str) -> DataFrame:

@@ -103,9 +103,11 @@ def feed_file_audit(spark: SparkSession, base: str) -> DataFrame:
 def merge_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     """Store the prior table, upsert the feed's lifetimes into it atomically,
     then upsert the same lifetimes again (a no-op) and return the table."""
-    table = StoredTable(spark, new_work_dir(spark, "stored-lifetimes"), LIFETIME_SCHEMA)
+    work = new_work_dir(spark, "stored-lifetimes")
+    table = StoredTable(spark, f"{work}/table", LIFETIME_SCHEMA)
     table.replace(prior_lifetimes(spark, base).where(F.col("uuid").isNotNull()))
-    new = feed_lifetimes(spark, base)
+    feed_lifetimes(spark, base).write.parquet(f"{work}/new")
+    new = spark.read.schema(LIFETIME_SCHEMA).parquet(f"{work}/new")
     table.replace(lt.merge_lifetimes(table.read(), new))
     table.replace(lt.merge_lifetimes(table.read(), new))
     return table.read()

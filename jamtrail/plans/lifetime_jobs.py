@@ -52,11 +52,11 @@ def run_lifetime_job(files: DataFrame, lines: DataFrame, patterns: Iterable[str]
     """
     columns = lt.check_columns(columns)
     patterns = list(patterns)
-    valid = validity.valid_lines(files, lines, patterns, min_bytes)
-    table = lt.jam_lifetimes(valid, columns)
+    verdicts = validity.materialize_verdicts(validity.file_verdicts(files, lines, patterns, min_bytes))
+    table = lt.jam_lifetimes(validity.lines_not_in(lines, verdicts, patterns), columns)
     write_csv(table, output, lifetime_output_columns(columns))
     if rejected_output is not None:
-        write_csv(validity.rejected_files(files, lines, patterns, min_bytes), rejected_output)
+        write_csv(validity.rejected_from_verdicts(verdicts), rejected_output)
     return LifetimeJobOutput(output, rejected_output)
 
 

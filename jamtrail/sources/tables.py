@@ -10,6 +10,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that has fewer splits than the cluster has cores.
+
+    CPU-heavy parsing then uses every core; an input with enough splits (any
+    large archive) is returned unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def feed_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """The feed archive's file listing and line table."""
-    return read_table(spark, base, "feed_files"), read_table(spark, base, "feed_lines")
+    return read_table(spark, base, "feed_files"), spread(read_table(spark, base, "feed_lines"))
