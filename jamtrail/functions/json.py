@@ -22,22 +22,30 @@ def is_blank(text: Column) -> Column:
     return F.trim(text, F.lit(" \t\r\n\f\u000b")) == F.lit("")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object (bare NaN allowed).
-
-    The parse keeps only a corrupt-record column, so the parser tokenises the
-    whole value (catching truncation) without building any field, and no
-    field type can mismatch.  The brace test rejects arrays, scalars and
-    trailing junk after a closing brace.
-    """
-    parsed = F.from_json(text, "struct<_corrupt_record:string>", _STRICT)
+def json_object_probe(text: Column) -> Column:
+    """A parse that keeps only a corrupt-record column: the parser tokenises
+    the whole value (catching truncation) without building any field, and
+    no field type can mismatch.  Null for blank text."""
+    return F.from_json(text, "struct<_corrupt_record:string>", _STRICT)
+
+
+def probe_is_object(probe: Column, text: Column) -> Column:
+    """True when the probe parsed cleanly and the text is braced, which
+    rejects arrays, scalars and trailing junk after a closing brace."""
     trimmed = F.trim(text, F.lit(" \t\r\n\f\u000b"))
-    return (parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    return (probe.isNotNull() & probe["_corrupt_record"].isNull()
             & trimmed.startswith("{") & trimmed.endswith("}"))
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the text is one complete JSON object (bare NaN allowed)."""
+    return probe_is_object(json_object_probe(text), text)
+
+
 def _unquote(value: Column) -> Column:
-    return F.regexp_replace(value, r'^\s*"(.*)"\s*$', "$1")
+    # A quoted number arrives with its quotes only when it came from a bare
+    # token such as NaN; strings arrive unquoted.  Either way, drop them.
+    return F.btrim(value, F.lit('"'))
 
 
 def as_double(value: Column) -> Column:

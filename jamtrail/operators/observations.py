@@ -60,13 +60,18 @@ def typed_jam_field(jam_field, name: str):
 
 def parse_snapshots(lines: DataFrame, extra_keys: Iterable[str] = ()) -> DataFrame:
     """One row per line: path, line_no, tiempo_text, tiempo, jams."""
-    parsed = F.from_json(F.col("text"), feed_line_schema(extra_keys),
-                         {"allowNonNumericNumbers": "true"})
-    return lines.select(
+    # The parse is its own projected column: several fields are read from it,
+    # and the optimizer keeps an expensive expression that is used more than
+    # once in its own projection instead of inlining (re-parsing) it.
+    parsed = lines.select("path", "line_no",
+                          F.from_json(F.col("text"), feed_line_schema(extra_keys),
+                                      {"allowNonNumericNumbers": "true"}).alias("_snapshot"))
+    snap = F.col("_snapshot")
+    return parsed.select(
         "path", "line_no",
-        parsed[TIME_KEY].alias("tiempo_text"),
-        parse_snapshot_time(parsed[TIME_KEY]).alias("tiempo"),
-        parsed["jams"].alias("jams"),
+        snap[TIME_KEY].alias("tiempo_text"),
+        parse_snapshot_time(snap[TIME_KEY]).alias("tiempo"),
+        snap["jams"].alias("jams"),
     )
 
 
@@ -83,9 +88,14 @@ def explode_jams(snapshots: DataFrame, outer: bool = False) -> DataFrame:
 
     Empty or absent arrays give no row (or one null row when ``outer``).
     """
-    gen = F.posexplode_outer if outer else F.posexplode
-    return snapshots.select("path", "line_no", "tiempo", gen("jams").alias("jam_pos", "jam")) \
-        .withColumn("jam_pos", F.col("jam_pos").cast("bigint"))
+    # posexplode_outer plus a position filter rather than posexplode: the
+    # latter makes the optimizer infer a size(jams) > 0 filter and push it
+    # (and with it the JSON parse) below the projection.
+    rows = snapshots.select("path", "line_no", "tiempo",
+                            F.posexplode_outer("jams").alias("jam_pos", "jam"))
+    if not outer:
+        rows = rows.where(F.col("jam_pos").isNotNull())
+    return rows.withColumn("jam_pos", F.col("jam_pos").cast("bigint"))
 
 
 def observations(valid: DataFrame, attributes: Iterable[str] | None = None) -> DataFrame:
