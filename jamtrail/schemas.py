@@ -104,3 +104,46 @@ FEED_LINES_SCHEMA = T.StructType([
 def lifetime_output_columns(columns=DEFAULT_COLUMNS) -> list[str]:
     """Requested attribute columns followed by the six appended ones."""
     return list(columns) + list(APPENDED_COLUMNS)
+
+# One snapshot document of the one-document tree, as stored: envelope fields
+# and the jams with every documented key, in the feed's key order.
+DOCUMENT_SCHEMA = T.StructType([
+    T.StructField("alerts", T.ArrayType(T.StringType())),
+    T.StructField("endTimeMillis", T.LongType()),
+    T.StructField("startTimeMillis", T.LongType()),
+    T.StructField("startTime", T.StringType()),
+    T.StructField("endTime", T.StringType()),
+    T.StructField("users", T.ArrayType(T.StringType())),
+    T.StructField("jams", T.ArrayType(T.StructType([
+        T.StructField("country", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("level", T.LongType()),
+        T.StructField("line", T.ArrayType(T.StructType([T.StructField("x", T.DoubleType()),
+                                                       T.StructField("y", T.DoubleType())]))),
+        T.StructField("speedKMH", T.DoubleType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("turnType", T.StringType()),
+        T.StructField("uuid", T.StringType()),
+        T.StructField("endNode", T.StringType()),
+        T.StructField("speed", T.DoubleType()),
+        T.StructField("segments", T.ArrayType(T.StructType([
+            T.StructField("fromNode", T.LongType()), T.StructField("ID", T.LongType()),
+            T.StructField("toNode", T.LongType()), T.StructField("isForward", T.BooleanType())]))),
+        T.StructField("roadType", T.LongType()),
+        T.StructField("delay", T.LongType()),
+        T.StructField("street", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("severity", T.LongType()),
+        T.StructField("pubMillis", T.LongType()),
+        T.StructField("updateMillis", T.LongType()),
+        T.StructField("blockingAlertUuid", T.StringType()),
+        T.StructField("blockingAlertID", T.LongType()),
+        T.StructField("blockExpiration", T.LongType()),
+        T.StructField("blockStartTime", T.LongType()),
+        T.StructField("blockUpdate", T.LongType()),
+        T.StructField("blockDescription", T.StringType()),
+        T.StructField("causeAlert", T.StructType([T.StructField("type", T.StringType()),
+                                                  T.StructField("subtype", T.StringType()),
+                                                  T.StructField("uuid", T.StringType())])),
+    ]))),
+])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EXACT_OPTIONS = {
@@ -41,15 +42,24 @@ def append_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     write_csv(df, path, columns, mode="append")
 
 
+# Quoted empty fields are read through this marker, since the parser would
+# otherwise confuse them with the (unquoted, empty) null value.
+_EMPTY_MARKER = "\u0001\u0002empty\u0002\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV folder; with a schema the values come back exactly,
-    without one types are inferred."""
-    reader = spark.read.options(**EXACT_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+    """Read a headed CSV folder; with a schema the values come back exactly
+    (empty text stays distinct from null), without one types are inferred."""
+    reader = (spark.read.options(**EXACT_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+              .option("emptyValue", _EMPTY_MARKER))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*[F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                       for f in df.schema.fields])
 
 
 def read_csv_by_header(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
