@@ -90,3 +90,9 @@ def time_label(name: Column, prefix_len: int = 5, suffix_len: int = 5) -> Column
 def missing_to_null(value: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """Null when a text cell equals (whole, case-sensitive) a missing-value token."""
     return F.when(~value.isin(list(tokens)), value)
+
+
+def qcol(name: str) -> Column:
+    """A column by its exact name, even when the name holds dots or spaces
+    (names made from data values, such as one-hot indicators)."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamtrail.functions.text import qcol
 from jamtrail.functions.time import epoch_seconds, seconds_between
 from jamtrail.operators.ordering import exclusive_prefix_sum, global_row_number
 from jamtrail.schemas import LABEL, MODEL_FEATURES
@@ -29,21 +30,21 @@ def duration_features(lifetimes: DataFrame, extra: Sequence[str] = ()) -> DataFr
     cols = {name: F.col(name).cast("double") for name in MODEL_FEATURES}
     cols["tiempo_min"] = epoch_seconds(F.col("tiempo_min"))
     for name in extra:
-        cols[name] = F.col(name).cast("double")
+        cols[name] = qcol(name).cast("double")
     label = seconds_between(F.col("tiempo_min"), F.col("tiempo_max"))
     out = lifetimes.select("uuid", *[c.alias(n) for n, c in cols.items()], label.alias(LABEL),
                            F.col("tiempo_max"))
     ok = F.col("uuid").isNotNull() & F.col("tiempo_max").isNotNull()
     for name in list(cols) + [LABEL]:
-        ok = ok & _finite(F.col(name))
+        ok = ok & _finite(qcol(name))
     return out.where(ok).drop("tiempo_max")
 
 
 def feature_moments(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """One row per feature: mean and population variance (null without rows)."""
-    agg = df.agg(*[F.struct(F.avg(f).alias("mean"), F.var_pop(f).alias("variance")).alias(f)
+    agg = df.agg(*[F.struct(F.avg(qcol(f)).alias("mean"), F.var_pop(qcol(f)).alias("variance")).alias(f)
                    for f in features])
-    long = agg.unpivot([], list(features), "feature", "m")
+    long = agg.unpivot([], [qcol(f) for f in features], "feature", "m")
     return long.select("feature", F.col("m.mean").alias("mean"), F.col("m.variance").alias("variance"))
 
 
@@ -60,9 +61,9 @@ def standardize(df: DataFrame, moments: dict[str, tuple[float, float]],
         if c in features:
             mean, var = moments[c]
             std = max((var or 0.0) ** 0.5, STD_FLOOR)
-            out.append(((F.col(c) - F.lit(mean or 0.0)) / F.lit(std)).alias(c))
+            out.append(((qcol(c) - F.lit(mean or 0.0)) / F.lit(std)).alias(c))
         else:
-            out.append(F.col(c))
+            out.append(qcol(c))
     return df.select(*out)
 
 
