@@ -34,3 +34,15 @@ def filter_by_key_set(df: DataFrame, keys: DataFrame, key: str, keep: bool,
     schema = key_df.schema
     small = spark.createDataFrame(rows, schema)
     return df.join(F.broadcast(small), key, how)
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on: list[str], max_broadcast_rows: int = 2_000_000,
+                 how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only after its row
+    count is measured to be within ``max_broadcast_rows``; otherwise a
+    shuffled join (adaptive execution splits skewed keys)."""
+    rows = bounded_rows(small, max_broadcast_rows)
+    if rows is None:
+        return big.join(small, on, how)
+    local = big.sparkSession.createDataFrame(rows, small.schema)
+    return big.join(F.broadcast(local), on, how)

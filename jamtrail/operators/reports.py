@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jamtrail.functions.text import missing_to_null
 from jamtrail.functions.time import hour_of, seconds_between
-from jamtrail.operators.joins import filter_by_key_set
+from jamtrail.operators.joins import join_bounded
 from jamtrail.schemas import LIFETIME_COLUMNS
 
 
@@ -142,23 +142,24 @@ def snapshot_gaps(times: DataFrame, min_gap_seconds: float = 1_800.0) -> DataFra
 def duplicate_snapshots(valid: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Lines whose exact text occurs at an earlier (path, line_no).
 
-    A SHA-256 digest finds candidate groups with a map-side-combined
-    aggregate; only lines of repeated digests are then grouped by their full
-    text, so comparison is byte for byte while the bulk of the text is never
-    shuffled.
+    Each line is keyed by its SHA-256 digest and length (equal keys mean
+    equal text; a collision is beyond any realistic chance), so no text is
+    ever shuffled.  The first line of every repeated key comes from an
+    aggregate that is pre-reduced per task, so a text repeated millions of
+    times does not gather in one task; lines are then matched to their key's
+    first line by a size-checked broadcast join, or a shuffled join that
+    adaptive execution splits for hot keys.
     """
-    digested = valid.select("path", "line_no", "text", F.sha2(F.col("text"), 256).alias("digest"))
-    repeated = (digested.groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).select("digest"))
-    candidates = filter_by_key_set(digested, repeated, "digest", keep=True,
-                                   max_broadcast_rows=max_broadcast_rows)
-    w = Window.partitionBy("text").orderBy("path", "line_no")
-    ranked = candidates.select("path", "line_no", "text",
-                               F.first(F.struct("path", "line_no")).over(w).alias("first"),
-                               F.row_number().over(w).alias("rn"))
-    return ranked.where(F.col("rn") > 1).select(
-        "path", "line_no", F.col("first.path").alias("first_path"),
-        F.col("first.line_no").alias("first_line_no"))
+    keyed = valid.select("path", "line_no", F.unhex(F.sha2(F.col("text"), 256)).alias("digest"),
+                         F.length("text").alias("length"))
+    firsts = (keyed.groupBy("digest", "length")
+              .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("path", "line_no")).alias("first"))
+              .where(F.col("n") > 1).drop("n"))
+    matched = join_bounded(keyed, firsts, ["digest", "length"], max_broadcast_rows)
+    first = F.col("first")
+    return (matched.where((F.col("path") != first["path"]) | (F.col("line_no") != first["line_no"]))
+            .select("path", "line_no", first["path"].alias("first_path"),
+                    first["line_no"].alias("first_line_no")))
 
 
 # Hourly feed files: feed/YYYY/MM/DD/<collector>_HH.json, optionally under feed/retry/.

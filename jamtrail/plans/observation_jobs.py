@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from jamtrail.operators import cleaning as cl
 from jamtrail.operators import documents as dc
+from jamtrail.operators.joins import join_bounded
 from jamtrail.operators.ordering import exclusive_prefix_sum
 from jamtrail.schemas import MISSING_TOKENS, SPARSE_THRESHOLD
 from jamtrail.sources.csv import read_csv, write_csv
@@ -50,7 +51,7 @@ def with_row_index(rows: DataFrame, docs: DataFrame, year: str) -> DataFrame:
         "path", F.coalesce(F.size("jams"), F.lit(0)).alias("n"))
     counts = counts.select("path", F.when(F.col("n") < 0, 0).otherwise(F.col("n")).alias("n"))
     offsets = exclusive_prefix_sum(counts, ["path"], "n", "doc_offset").select("path", "doc_offset")
-    return (rows.join(offsets, "path")
+    return (join_bounded(rows, offsets, ["path"])
             .withColumn("row_index", (F.col("doc_offset") + F.col("jam_pos")).cast("bigint"))
             .drop("doc_offset"))
 

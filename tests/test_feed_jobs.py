@@ -132,3 +132,18 @@ def test_truncated_line_drops_whole_file(spark):
     rej = {r.path: r.reason for r in va.rejected_files(files, lines).collect()}
     assert rej == {"f/b.json": "malformed", "f/c.json": "too_small"}
     assert ob.snapshot_index(va.valid_lines(files, lines)).count() == 0
+
+
+def test_duplicate_snapshots_match_model(spark):
+    base = data_dir("sf0.01")
+    f, ls = load_model_input(spark, base)
+    valid = sorted(model_valid_lines(f, ls), key=lambda t: (t[0].encode(), t[1]))
+    first_of, expected = {}, {}
+    for p, n, t in valid:
+        if t in first_of:
+            expected[(p, n)] = first_of[t]
+        else:
+            first_of[t] = (p, n)
+    got = {(r.path, r.line_no): (r.first_path, r.first_line_no)
+           for r in feed.duplicate_snapshots(spark, base).collect()}
+    assert got == expected and len(got) > 0
