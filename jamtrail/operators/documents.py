@@ -49,14 +49,31 @@ def trimmed_jam_fields(docs: DataFrame, noise=JAM_NOISE_FIELDS) -> list[T.Struct
     return [f for f in jam_struct_fields(docs) if f.name not in noise]
 
 
+def jam_field_arrays(fields) -> Column:
+    """The jams array rebuilt from the named fields only.
+
+    Reading ``jams.<field>`` arrays (rather than the whole jam struct) lets
+    the Parquet scan read just those nested fields; zipping them restores
+    one struct per jam, in order.
+    """
+    return F.arrays_zip(*[F.col(f"jams.{n}").alias(n) for n in fields])
+
+
+def explode_jam_fields(docs: DataFrame, fields, keep=("path",)) -> DataFrame:
+    """One row per jams element with its 0-based ``jam_pos`` and the named
+    jam fields as columns; null or empty jams give no row."""
+    exploded = docs.select(*keep, F.posexplode(jam_field_arrays(fields)).alias("jam_pos", "jam"))
+    return exploded.select(*keep, F.col("jam_pos").cast("bigint").alias("jam_pos"),
+                           *[F.col("jam")[n].alias(n) for n in fields])
+
+
 def trim_documents(docs: DataFrame, envelope=ENVELOPE_FIELDS, noise=JAM_NOISE_FIELDS) -> DataFrame:
     """Drop envelope fields and, inside every jam, the noisy fields; add
-    ``fecha``, the time label of the file name.  Other keys survive."""
-    present = {f.name for f in jam_struct_fields(docs)}
-    drop = [n for n in noise if n in present]
+    ``fecha``, the time label of the file name.  Other keys survive, in
+    order; the noisy fields are never read."""
+    kept = [f.name for f in jam_struct_fields(docs) if f.name not in noise]
     trimmed = docs.drop(*[e for e in envelope if e in docs.columns])
-    if drop:
-        trimmed = trimmed.withColumn("jams", F.transform("jams", lambda j: j.dropFields(*drop)))
+    trimmed = trimmed.withColumn("jams", F.when(F.col("jams").isNotNull(), jam_field_arrays(kept)))
     return trimmed.withColumn("fecha", time_label(base_name(F.col("path"))))
 
 
@@ -64,10 +81,7 @@ def unfiltered_observations(docs: DataFrame) -> DataFrame:
     """One row per jams element of the given (kept) documents: path, jam_pos,
     the trimmed jam fields unchanged and ``time``, the file's time label."""
     fields = [f.name for f in trimmed_jam_fields(docs)]
-    exploded = docs.select("path", F.posexplode("jams").alias("jam_pos", "jam"))
-    return exploded.select("path", F.col("jam_pos").cast("bigint").alias("jam_pos"),
-                           *[F.col("jam")[n].alias(n) for n in fields],
-                           time_label(base_name(F.col("path"))).alias("time"))
+    return explode_jam_fields(docs, fields).withColumn("time", time_label(base_name(F.col("path"))))
 
 
 def misfiled_documents(docs: DataFrame) -> DataFrame:

@@ -91,14 +91,12 @@ def doc_observations(docs: DataFrame, year: str) -> DataFrame:
     the file name's time label parsed as snapshot time."""
     kept = dc.kept_documents(docs, year)
     label = time_label(base_name(F.col("path")))
-    exploded = kept.select("path", parse_snapshot_time(label, LABEL_TIME_PATTERN).alias("tiempo"),
-                           F.posexplode("jams").alias("jam_pos", "jam"))
-    first = F.try_element_at(F.col("jam.line"), F.lit(1))
-    last = F.try_element_at(F.col("jam.line"), F.lit(-1))
-    attrs = [c for c in lt.DEFAULT_COLUMNS]
-    return exploded.select(
-        "path", F.lit(0).cast("bigint").alias("line_no"), F.col("jam_pos").cast("bigint").alias("jam_pos"),
-        "tiempo", *[F.col("jam")[c].alias(c) for c in attrs],
+    with_time = kept.select("path", "jams", parse_snapshot_time(label, LABEL_TIME_PATTERN).alias("tiempo"))
+    rows = dc.explode_jam_fields(with_time, [*lt.DEFAULT_COLUMNS, "line"], keep=("path", "tiempo"))
+    first = F.try_element_at(F.col("line"), F.lit(1))
+    last = F.try_element_at(F.col("line"), F.lit(-1))
+    return rows.select(
+        "path", F.lit(0).cast("bigint").alias("line_no"), "jam_pos", "tiempo", *lt.DEFAULT_COLUMNS,
         first["x"].alias("x1"), first["y"].alias("y1"), last["x"].alias("x2"), last["y"].alias("y2"))
 
 
