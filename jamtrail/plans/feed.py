@@ -231,3 +231,147 @@ SELECT f.path, f.size_bytes AS size,
 FROM feed_files f LEFT JOIN ({_LINE_COUNTS_SQL}) AS l ON f.path = l.path
 WHERE suffix(f.path, '.json') AND (f.size_bytes < 50 OR coalesce(l.bad_lines, 0) > 0)
 """
+
+# The feed's rules in SQL, as composable common table expressions: valid lines
+# (listed '.json' files of 50 bytes or more without a bad line), snapshots
+# with their parsed time, jam observations and lifetimes.
+_BLANK_RE = "'[ \\t\\r\\n\\f\\v]*'"
+_TIME_RE = "'[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?'"
+_INT_RE = "'\\s*[+-]?[0-9]+\\s*'"
+
+
+def _sql_double(expr: str) -> str:
+    return f"TRY_CAST({expr} AS DOUBLE)"
+
+
+def _sql_long(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, {_INT_RE}) THEN TRY_CAST({expr} AS BIGINT) END"
+
+
+_JAM_SQL_FIELDS = {
+    "uuid": "json_extract_string(jam, '$.uuid')",
+    "city": "json_extract_string(jam, '$.city')",
+    "endNode": "json_extract_string(jam, '$.endNode')",
+    "speed": _sql_double("json_extract_string(jam, '$.speed')"),
+    "speedKMH": _sql_double("json_extract_string(jam, '$.speedKMH')"),
+    **{k: _sql_long(f"json_extract_string(jam, '$.{k}')")
+       for k in ("severity", "level", "length", "roadType", "delay", "updateMillis", "pubMillis")},
+    "x1": _sql_double("json_extract_string(jam, '$.line[0].x')"),
+    "y1": _sql_double("json_extract_string(jam, '$.line[0].y')"),
+    "x2": _sql_double("json_extract_string(jam, '$.line[#-1].x')"),
+    "y2": _sql_double("json_extract_string(jam, '$.line[#-1].y')"),
+}
+
+FEED_CTES_SQL = f"""
+listed AS (SELECT path, min(size_bytes) AS size FROM feed_files WHERE suffix(path, '.json') GROUP BY path),
+flags AS (SELECT path, line_no, text, regexp_full_match(text, {_BLANK_RE}) AS blank,
+                 CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END AS obj
+          FROM feed_lines WHERE suffix(path, '.json')),
+bad AS (SELECT DISTINCT path FROM flags WHERE NOT blank AND NOT obj),
+valid AS (SELECT f.path, f.line_no, f.text FROM flags f JOIN listed l ON f.path = l.path
+          WHERE l.size >= 50 AND NOT f.blank AND f.path NOT IN (SELECT path FROM bad)),
+snaps AS (SELECT path, line_no, text, tiempo_text,
+                 CASE WHEN regexp_full_match(tiempo_text, {_TIME_RE})
+                      THEN TRY_CAST(replace(tiempo_text, 'T', ' ') AS TIMESTAMP) END AS tiempo
+          FROM (SELECT *, json_extract_string(text, '$."tiempo "') AS tiempo_text FROM valid) AS v),
+elems AS (SELECT path, line_no, tiempo, unnest(range(CAST(json_array_length(text, '$.jams') AS BIGINT))) AS jam_pos,
+                 unnest(json_extract(text, '$.jams[*]')) AS jam FROM snaps),
+obs AS (SELECT path, line_no, jam_pos, tiempo,
+               {", ".join(f"{e} AS {k}" for k, e in _JAM_SQL_FIELDS.items())} FROM elems),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY tiempo NULLS LAST, path, line_no, jam_pos) AS rn,
+                  min(tiempo) OVER (PARTITION BY uuid) AS tmin, max(tiempo) OVER (PARTITION BY uuid) AS tmax
+           FROM obs WHERE uuid IS NOT NULL),
+lifetimes AS (SELECT city, speedKMH, uuid, endNode, speed, severity, level, length, roadType, delay,
+                     updateMillis, pubMillis, tmin AS tiempo_min, tmax AS tiempo_max, x1, y1, x2, y2
+              FROM ranked WHERE rn = 1),
+durations AS (SELECT *, (epoch_us(tiempo_max) - epoch_us(tiempo_min)) / 1e6 AS duration_seconds FROM lifetimes)
+"""
+
+
+def _with_feed(select: str) -> str:
+    return f"WITH {FEED_CTES_SQL}\n{select}"
+
+
+JAM_OBSERVATIONS_SQL = _with_feed(
+    "SELECT path, line_no, jam_pos, tiempo, uuid, city, endNode, speed, speedKMH, severity, level, length, "
+    "roadType, delay, updateMillis, pubMillis, x1, y1, x2, y2 FROM obs")
+JAM_LIFETIMES_SQL = _with_feed("SELECT * FROM lifetimes")
+LIFETIMES_CUSTOM_COLUMNS_SQL = _with_feed(
+    "SELECT uuid, city, speedKMH, delay, tiempo_min, tiempo_max, x1, y1, x2, y2 FROM lifetimes")
+SNAPSHOT_INDEX_SQL = _with_feed(
+    "SELECT path, line_no, tiempo, tiempo_text, coalesce(json_array_length(text, '$.jams'), 0) AS jam_count "
+    "FROM snaps")
+SIGHTINGS_PER_JAM_SQL = _with_feed(
+    "SELECT uuid, count(*) AS sightings, count(DISTINCT tiempo) AS distinct_times FROM obs "
+    "WHERE uuid IS NOT NULL GROUP BY uuid")
+JAM_DURATIONS_SQL = _with_feed("SELECT uuid, tiempo_min, tiempo_max, duration_seconds FROM durations")
+DURATION_BY_CITY_SQL = _with_feed(
+    "SELECT city, count(*) AS jams, count(duration_seconds) AS timed_jams, avg(duration_seconds) AS mean_seconds, "
+    "max(duration_seconds) AS max_seconds, count_if(duration_seconds = 0) AS zero_jams FROM durations GROUP BY city")
+DAILY_NEW_JAMS_SQL = _with_feed(
+    "SELECT CAST(tiempo_min AS DATE) AS day, city, count(*) AS new_jams FROM lifetimes "
+    "WHERE tiempo_min IS NOT NULL GROUP BY ALL")
+LONG_RUNNING_JAMS_SQL = _with_feed(
+    "SELECT uuid, city, tiempo_min, tiempo_max, duration_seconds FROM durations WHERE duration_seconds >= 86400")
+LIFETIMES_BY_ROAD_TYPE_SQL = _with_feed(
+    "SELECT roadType, count(*) AS jams, avg(duration_seconds) AS mean_seconds, "
+    "count_if(duration_seconds = 0) AS once_seen FROM durations GROUP BY roadType")
+CLEAN_LIFETIMES_SQL = _with_feed(
+    "SELECT * FROM (SELECT city_c AS city, speedKMH, uuid, endNode_c AS endNode, speed, severity, level, length, "
+    "roadType, delay, updateMillis, pubMillis, tiempo_min, tiempo_max, x1, y1, x2, y2 FROM (SELECT *, "
+    "CASE WHEN city IN (" + ", ".join("'" + t + "'" for t in
+                                      ("NONE", "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
+                                       "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
+                                       "nan", "null")) + ") THEN NULL ELSE city END AS city_c, "
+    "CASE WHEN endNode IN (" + ", ".join("'" + t + "'" for t in
+                                         ("NONE", "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
+                                          "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None",
+                                          "n/a", "nan", "null")) + ") THEN NULL ELSE endNode END AS endNode_c "
+    "FROM lifetimes) AS t) AS c WHERE " + " AND ".join(
+        f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in ("speedKMH", "speed", "x1", "y1", "x2", "y2") else "")
+        for c in LIFETIME_COLUMNS))
+DEDUPLICATED_SIGHTINGS_SQL = _with_feed(
+    "SELECT uuid, tiempo, path, line_no, speedKMH, level, delay, length FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY uuid, tiempo ORDER BY path, line_no, jam_pos) AS k FROM obs "
+    "WHERE uuid IS NOT NULL AND tiempo IS NOT NULL) AS d WHERE k = 1")
+JAM_SPEED_PROFILE_SQL = (
+    DEDUPLICATED_SIGHTINGS_SQL.replace("WITH ", "WITH dedup AS (WITH ", 1) + ")\n"
+    "SELECT uuid, count(*) AS samples, min(f) AS min_kmh, avg(f) AS mean_kmh, max(f) AS max_kmh, "
+    "max(level) AS max_level FROM (SELECT *, CASE WHEN isfinite(speedKMH) THEN speedKMH END AS f FROM dedup) AS s "
+    "GROUP BY uuid")
+HOURLY_ACTIVE_JAMS_SQL = _with_feed(
+    "SELECT s.hour, s.snapshots, coalesce(a.active_jams, 0) AS active_jams FROM "
+    "(SELECT date_trunc('hour', tiempo) AS hour, count(DISTINCT tiempo) AS snapshots FROM snaps "
+    "WHERE tiempo IS NOT NULL GROUP BY 1) AS s LEFT JOIN "
+    "(SELECT date_trunc('hour', tiempo) AS hour, count(DISTINCT uuid) AS active_jams FROM obs "
+    "WHERE tiempo IS NOT NULL AND uuid IS NOT NULL GROUP BY 1) AS a ON s.hour = a.hour")
+SNAPSHOT_GAPS_SQL = _with_feed(
+    "SELECT gap_start, gap_end, gap_seconds FROM (SELECT lag(tiempo) OVER (ORDER BY tiempo) AS gap_start, "
+    "tiempo AS gap_end, (epoch_us(tiempo) - epoch_us(lag(tiempo) OVER (ORDER BY tiempo))) / 1e6 AS gap_seconds "
+    "FROM (SELECT DISTINCT tiempo FROM snaps WHERE tiempo IS NOT NULL) AS t) AS g WHERE gap_seconds > 1800")
+LATE_SNAPSHOTS_SQL = _with_feed(
+    "SELECT path, line_no, tiempo, filed_hour, (epoch_us(filed_hour) - epoch_us(tiempo)) / 1e6 AS lag_seconds "
+    "FROM (SELECT path, line_no, tiempo, TRY_CAST(regexp_replace(path, "
+    "'^feed/(?:retry/)?([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+_([0-9]{2})[.]json$', '\\1-\\2-\\3 \\4:00:00') "
+    "AS TIMESTAMP) AS filed_hour FROM snaps WHERE tiempo IS NOT NULL AND regexp_full_match(path, "
+    "'feed/(?:retry/)?[0-9]{4}/[0-9]{2}/[0-9]{2}/[^/]+_[0-9]{2}[.]json')) AS f "
+    "WHERE (epoch_us(filed_hour) - epoch_us(tiempo)) / 1e6 > 3600")
+DUPLICATE_SNAPSHOTS_SQL = _with_feed(
+    "SELECT path, line_no, first_path, first_line_no FROM (SELECT path, line_no, "
+    "first_value(path) OVER w AS first_path, first_value(line_no) OVER w AS first_line_no, "
+    "row_number() OVER w AS k FROM valid WINDOW w AS (PARTITION BY text ORDER BY path, line_no)) AS d WHERE k > 1")
+CONTINUED_JAMS_SQL = _with_feed(
+    "SELECT p.uuid, p.prior_max, n.tiempo_min AS new_min, "
+    "(epoch_us(n.tiempo_min) - epoch_us(p.prior_max)) / 1e6 AS gap_seconds FROM "
+    "(SELECT uuid, max(tiempo_max) AS prior_max FROM prior_lifetimes WHERE uuid IS NOT NULL GROUP BY uuid) AS p "
+    "JOIN lifetimes n ON p.uuid = n.uuid")
+MERGE_LIFETIMES_SQL = _with_feed(
+    "SELECT city, speedKMH, uuid, endNode, speed, severity, level, length, roadType, delay, updateMillis, "
+    "pubMillis, mn AS tiempo_min, mx AS tiempo_max, x1, y1, x2, y2 FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY uuid ORDER BY tiempo_min NULLS LAST, side) AS k, min(tiempo_min) OVER (PARTITION BY uuid) AS mn, "
+    "max(tiempo_max) OVER (PARTITION BY uuid) AS mx FROM (SELECT *, 0 AS side FROM prior_lifetimes "
+    "WHERE uuid IS NOT NULL UNION ALL SELECT *, 1 AS side FROM lifetimes) AS b) AS r WHERE k = 1")
+SNAPSHOT_COUNTS_SQL = _with_feed(
+    "SELECT CAST(tiempo AS DATE) AS day, count(*) AS snapshot_lines, "
+    "CAST(sum(coalesce(json_array_length(text, '$.jams'), 0)) AS BIGINT) AS jam_elements "
+    "FROM snaps WHERE tiempo IS NOT NULL GROUP BY 1")
