@@ -237,3 +237,61 @@ def jam_field_presence(snapshot_json: DataFrame) -> DataFrame:
     stats = entries.groupBy(F.col("e.key").alias("key_name")).agg(
         F.count(F.lit(1)).alias("present"), F.count("e.value").alias("non_null"))
     return stats.withColumn("share", F.col("present") / F.lit(float(total) if total else None))
+
+
+def jam_sessions(obs: DataFrame, max_gap_seconds: float = 1_800.0) -> DataFrame:
+    """Split each jam's sightings into sessions: runs of distinct snapshot
+    times with no gap longer than ``max_gap_seconds``.
+
+    Gaps are found inside (uuid, day) windows and between a jam's
+    consecutive days through a per-(uuid, day) summary, so even a jam seen
+    in half of all snapshots is never ordered in one task.  Session k runs
+    from the k-th start (first sighting or the time after a long gap) to the
+    k-th end (a time before a long gap, or the last sighting).
+    """
+    times = (obs.where(F.col("uuid").isNotNull() & F.col("tiempo").isNotNull())
+             .select("uuid", "tiempo").distinct().withColumn("day", F.to_date("tiempo")))
+    w = Window.partitionBy("uuid", "day").orderBy("tiempo")
+    within = (times.withColumn("prev", F.lag("tiempo").over(w))
+              .select("uuid", "prev", F.col("tiempo").alias("next")).where(F.col("prev").isNotNull()))
+    days = times.groupBy("uuid", "day").agg(F.min("tiempo").alias("first"), F.max("tiempo").alias("last"))
+    dw = Window.partitionBy("uuid").orderBy("day")
+    across = (days.withColumn("prev", F.lag("last").over(dw))
+              .select("uuid", "prev", F.col("first").alias("next")).where(F.col("prev").isNotNull()))
+    breaks = (within.unionByName(across)
+              .where(seconds_between(F.col("prev"), F.col("next")) > max_gap_seconds))
+    spans = days.groupBy("uuid").agg(F.min("first").alias("tmin"), F.max("last").alias("tmax"))
+    starts = spans.select("uuid", F.col("tmin").alias("t")).unionByName(breaks.select("uuid", F.col("next").alias("t")))
+    ends = spans.select("uuid", F.col("tmax").alias("t")).unionByName(breaks.select("uuid", F.col("prev").alias("t")))
+    # Sessions per jam are few: these windows hold one row per session.
+    sw = Window.partitionBy("uuid").orderBy("t")
+    starts = starts.withColumn("session_no", F.row_number().over(sw)).withColumnRenamed("t", "session_start")
+    ends = ends.withColumn("session_no", F.row_number().over(sw)).withColumnRenamed("t", "session_end")
+    return (starts.join(ends, ["uuid", "session_no"])
+            .withColumn("session_no", F.col("session_no").cast("bigint"))
+            .withColumn("duration_seconds", seconds_between(F.col("session_start"), F.col("session_end"))))
+
+
+def collector_coverage(index: DataFrame) -> DataFrame:
+    """Per collector and day of hourly file: snapshot lines and the number
+    of distinct hours that delivered any."""
+    p = F.col("path")
+    parts = index.where(p.rlike(HOURLY_FILE_PATTERN)).select(
+        F.regexp_extract(p, r"/([^/]+)_[0-9]{2}\.json$", 1).alias("collector"),
+        F.concat_ws("-", F.regexp_extract(p, HOURLY_FILE_PATTERN, 1), F.regexp_extract(p, HOURLY_FILE_PATTERN, 2),
+                    F.regexp_extract(p, HOURLY_FILE_PATTERN, 3)).try_cast("date").alias("day"),
+        F.regexp_extract(p, HOURLY_FILE_PATTERN, 4).cast("int").alias("hour"))
+    return (parts.where(F.col("day").isNotNull()).groupBy("collector", "day")
+            .agg(F.count(F.lit(1)).alias("snapshot_lines"), F.count_distinct("hour").alias("hours")))
+
+
+def city_hourly_congestion(obs: DataFrame) -> DataFrame:
+    """Per city and hour of snapshot time: distinct jams, mean level and mean
+    finite speed of the sightings (a city holding a third of all jams is
+    pre-aggregated per task)."""
+    kmh = F.col("speedKMH")
+    finite = F.when(~F.isnan(kmh) & (F.abs(kmh) != F.lit(float("inf"))), kmh)
+    return (obs.where(F.col("tiempo").isNotNull() & F.col("uuid").isNotNull())
+            .groupBy("city", hour_of(F.col("tiempo")).alias("hour"))
+            .agg(F.count_distinct("uuid").alias("jams"), F.avg("level").alias("mean_level"),
+                 F.avg(finite).alias("mean_kmh")))

@@ -175,6 +175,19 @@ def approx_distinct_jams_total(spark: SparkSession, base: str) -> DataFrame:
     return rp.approx_distinct_jams_total(feed_observations(spark, base))
 
 
+def jam_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sightings split into sessions at gaps over 30 minutes."""
+    return rp.jam_sessions(feed_observations(spark, base))
+
+
+def collector_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return rp.collector_coverage(ob.snapshot_index(valid_feed(spark, base)))
+
+
+def city_hourly_congestion(spark: SparkSession, base: str) -> DataFrame:
+    return rp.city_hourly_congestion(feed_observations(spark, base))
+
+
 # -- lifetime-level reports -----------------------------------------------------
 
 def jam_durations(spark: SparkSession, base: str) -> DataFrame:
@@ -375,3 +388,20 @@ SNAPSHOT_COUNTS_SQL = _with_feed(
     "SELECT CAST(tiempo AS DATE) AS day, count(*) AS snapshot_lines, "
     "CAST(sum(coalesce(json_array_length(text, '$.jams'), 0)) AS BIGINT) AS jam_elements "
     "FROM snaps WHERE tiempo IS NOT NULL GROUP BY 1")
+JAM_SESSIONS_SQL = _with_feed(
+    "SELECT uuid, session_no, min(tiempo) AS session_start, max(tiempo) AS session_end, "
+    "(epoch_us(max(tiempo)) - epoch_us(min(tiempo))) / 1e6 AS duration_seconds FROM ("
+    "SELECT uuid, tiempo, 1 + sum(brk) OVER (PARTITION BY uuid ORDER BY tiempo) AS session_no FROM ("
+    "SELECT uuid, tiempo, CASE WHEN (epoch_us(tiempo) - epoch_us(lag(tiempo) OVER (PARTITION BY uuid ORDER BY tiempo)))"
+    " / 1e6 > 1800 THEN 1 ELSE 0 END AS brk FROM (SELECT DISTINCT uuid, tiempo FROM obs "
+    "WHERE uuid IS NOT NULL AND tiempo IS NOT NULL) AS d) AS b) AS s GROUP BY uuid, session_no")
+COLLECTOR_COVERAGE_SQL = _with_feed(
+    "SELECT regexp_extract(path, '/([^/]+)_[0-9]{2}[.]json$', 1) AS collector, "
+    "TRY_CAST(regexp_replace(path, '^feed/(?:retry/)?([0-9]{4})/([0-9]{2})/([0-9]{2})/.*$', '\\1-\\2-\\3') AS DATE)"
+    " AS day, count(*) AS snapshot_lines, count(DISTINCT regexp_extract(path, '_([0-9]{2})[.]json$', 1)) AS hours "
+    "FROM snaps WHERE regexp_full_match(path, 'feed/(?:retry/)?[0-9]{4}/[0-9]{2}/[0-9]{2}/[^/]+_[0-9]{2}[.]json') "
+    "GROUP BY 1, 2")
+CITY_HOURLY_CONGESTION_SQL = _with_feed(
+    "SELECT city, date_trunc('hour', tiempo) AS hour, count(DISTINCT uuid) AS jams, avg(level) AS mean_level, "
+    "avg(CASE WHEN isfinite(speedKMH) THEN speedKMH END) AS mean_kmh FROM obs "
+    "WHERE tiempo IS NOT NULL AND uuid IS NOT NULL GROUP BY 1, 2")

@@ -147,3 +147,25 @@ def test_duplicate_snapshots_match_model(spark):
     got = {(r.path, r.line_no): (r.first_path, r.first_line_no)
            for r in feed.duplicate_snapshots(spark, base).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_jam_sessions_match_model(spark):
+    base = data_dir("sf0.01")
+    f, ls = load_model_input(spark, base)
+    times = {}
+    for r in model_observations(model_valid_lines(f, ls)):
+        if r["uuid"] is not None and r["tiempo"] is not None:
+            times.setdefault(r["uuid"], set()).add(r["tiempo"])
+    expected = {}
+    for u, ts in times.items():
+        ts = sorted(ts)
+        start, k = ts[0], 1
+        for a, b in zip(ts, ts[1:]):
+            if (b - a).total_seconds() > 1800:
+                expected[(u, k)] = (start, a)
+                start, k = b, k + 1
+        expected[(u, k)] = (start, ts[-1])
+    got = {(r.uuid, r.session_no): (r.session_start, r.session_end)
+           for r in feed.jam_sessions(spark, base).collect()}
+    assert got == expected
+    assert any(k > 1 for _, k in got)
