@@ -18,7 +18,7 @@ def bounded_rows(df: DataFrame, max_rows: int) -> list | None:
 
 
 def filter_by_key_set(df: DataFrame, keys: DataFrame, key: str, keep: bool,
-                      max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                      max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Semi- (``keep=True``) or anti-join ``df`` with a one-column key set.
 
     A key set of at most ``max_broadcast_rows`` rows is materialised once and
@@ -36,7 +36,7 @@ def filter_by_key_set(df: DataFrame, keys: DataFrame, key: str, keep: bool,
     return df.join(F.broadcast(small), key, how)
 
 
-def join_bounded(big: DataFrame, small: DataFrame, on: list[str], max_broadcast_rows: int = 2_000_000,
+def join_bounded(big: DataFrame, small: DataFrame, on: list[str], max_broadcast_rows: int = 1_000_000,
                  how: str = "inner") -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only after its row
     count is measured to be within ``max_broadcast_rows``; otherwise a

@@ -139,7 +139,7 @@ def snapshot_gaps(times: DataFrame, min_gap_seconds: float = 1_800.0) -> DataFra
             .where(F.col("gap_seconds") > min_gap_seconds))
 
 
-def duplicate_snapshots(valid: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def duplicate_snapshots(valid: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Lines whose exact text occurs at an earlier (path, line_no).
 
     Each line is keyed by its SHA-256 digest and length (equal keys mean

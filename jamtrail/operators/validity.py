@@ -121,7 +121,7 @@ def rejected_files(files: DataFrame, lines: DataFrame, patterns: Iterable[str] |
     return rejected_from_verdicts(file_verdicts(files, lines, patterns, min_bytes))
 
 
-def materialize_verdicts(verdicts: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def materialize_verdicts(verdicts: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Compute the verdicts once; a result within ``max_rows`` becomes a
     local table (reusable, broadcastable), a larger one is checkpointed."""
     rows = bounded_rows(verdicts, max_rows)
@@ -131,7 +131,7 @@ def materialize_verdicts(verdicts: DataFrame, max_rows: int = 2_000_000) -> Data
 
 
 def lines_not_in(lines: DataFrame, verdicts: DataFrame, patterns: Iterable[str] | None = None,
-                 max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Non-blank selected lines of files without a verdict."""
     selected = select_files(lines, patterns).where(~is_blank(F.col("text")))
     return filter_by_key_set(selected, verdicts.select("path"), "path", keep=False,
@@ -139,7 +139,7 @@ def lines_not_in(lines: DataFrame, verdicts: DataFrame, patterns: Iterable[str]
 
 
 def valid_lines(files: DataFrame, lines: DataFrame, patterns: Iterable[str] | None = None,
-                min_bytes: int = MIN_FILE_BYTES, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                min_bytes: int = MIN_FILE_BYTES, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """The non-blank lines of the files the lifetime job reads.
 
     Lines are never shuffled: the skipped-file set is broadcast when its

@@ -185,3 +185,44 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"FROM ({UNFILTERED_OBSERVATIONS_SQL}) AS u"
     for c in ("city", "level", "line", "speedKMH", "length", "turnType", "uuid", "endNode", "speed",
               "roadType", "delay", "street", "severity", "pubMillis", "updateMillis", "time"))
+
+_CANDIDATES_SQL = f"""
+    SELECT path, jam_pos,
+           CASE WHEN city IN ({_TOKENS_SQL}) THEN NULL ELSE city END AS city, level,
+           CASE WHEN line IS NULL THEN NULL ELSE to_json(line) END AS line, speedKMH, length,
+           CASE WHEN turnType IN ({_TOKENS_SQL}) THEN NULL ELSE turnType END AS turnType,
+           CASE WHEN uuid IN ({_TOKENS_SQL}) THEN NULL ELSE uuid END AS uuid,
+           CASE WHEN endNode IN ({_TOKENS_SQL}) THEN NULL ELSE endNode END AS endNode, speed, roadType, delay,
+           CASE WHEN street IN ({_TOKENS_SQL}) THEN NULL ELSE street END AS street, severity, pubMillis,
+           updateMillis, CASE WHEN time IN ({_TOKENS_SQL}) THEN NULL ELSE time END AS time
+    FROM ({UNFILTERED_OBSERVATIONS_SQL}) AS u
+"""
+
+NULL_PROFILE_BY_MONTH_SQL = "\nUNION ALL\n".join(
+    f"SELECT regexp_extract(path, '^2024/([^/]+)/', 1) AS folder, '{c}' AS \"column\", count(*) AS rows, "
+    f"avg(CASE WHEN {_missing_sql(c)} THEN 1.0 ELSE 0.0 END) AS null_fraction FROM ({UNFILTERED_OBSERVATIONS_SQL}) AS u "
+    f"GROUP BY 1"
+    for c in ("city", "level", "line", "speedKMH", "length", "turnType", "uuid", "endNode", "speed",
+              "roadType", "delay", "street", "severity", "pubMillis", "updateMillis", "time"))
+
+# The tables' profile drops street and turnType; the rows keep the others.
+CLEAN_OBSERVATIONS_SQL = f"""
+WITH c AS ({_CANDIDATES_SQL}),
+docs AS (SELECT path, coalesce(len(jams), 0) AS n FROM ({_KEPT_DOCS_SQL}) AS k),
+offsets AS (SELECT path, coalesce(sum(n) OVER (ORDER BY path ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                   AS doc_offset FROM docs)
+SELECT o.doc_offset + c.jam_pos AS row_index, city, level, line, speedKMH AS speedkmh, length, uuid,
+       endNode AS endnode, speed, roadType AS roadtype, delay, severity, pubMillis AS pubmillis,
+       updateMillis AS updatemillis, time
+FROM c JOIN offsets o ON c.path = o.path
+WHERE city IS NOT NULL AND level IS NOT NULL AND line IS NOT NULL AND speedKMH IS NOT NULL
+  AND NOT isnan(speedKMH) AND length IS NOT NULL AND uuid IS NOT NULL AND endNode IS NOT NULL
+  AND speed IS NOT NULL AND NOT isnan(speed) AND roadType IS NOT NULL AND delay IS NOT NULL
+  AND severity IS NOT NULL AND pubMillis IS NOT NULL AND updateMillis IS NOT NULL AND time IS NOT NULL
+"""
+
+TRIMMED_SNAPSHOTS_SQL = f"""
+SELECT path, substr(regexp_extract(path, '([^/]*)$', 1), 6, length(regexp_extract(path, '([^/]*)$', 1)) - 10)
+       AS fecha, CAST(len(jams) AS BIGINT) AS jam_count
+FROM ({_KEPT_DOCS_SQL}) AS k
+"""

@@ -405,3 +405,21 @@ CITY_HOURLY_CONGESTION_SQL = _with_feed(
     "SELECT city, date_trunc('hour', tiempo) AS hour, count(DISTINCT uuid) AS jams, avg(level) AS mean_level, "
     "avg(CASE WHEN isfinite(speedKMH) THEN speedKMH END) AS mean_kmh FROM obs "
     "WHERE tiempo IS NOT NULL AND uuid IS NOT NULL GROUP BY 1, 2")
+_CHANGE_COLUMNS = sorted(LIFETIME_COLUMNS)
+MERGE_LIFETIMES_CHANGES_SQL = (
+    MERGE_LIFETIMES_SQL.replace("WITH ", "WITH merged AS (WITH ", 1)
+    + "),\nold AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY uuid) AS k "
+    "FROM prior_lifetimes WHERE uuid IS NOT NULL) AS p WHERE k = 1)\n"
+    "SELECT m.uuid, CASE WHEN o.uuid IS NULL THEN 'insert' WHEN len(ch) = 0 THEN 'unchanged' ELSE 'update' END "
+    "AS action, CASE WHEN o.uuid IS NULL THEN []::VARCHAR[] ELSE ch END AS changed_columns FROM (SELECT m.*, "
+    "list_filter([" + ", ".join(
+        f"CASE WHEN m.{c} IS DISTINCT FROM o.{c} AND NOT (isnan(TRY_CAST(m.{c} AS DOUBLE)) AND "
+        f"isnan(TRY_CAST(o.{c} AS DOUBLE))) THEN '{c}' END" if c in ("speedKMH", "speed", "x1", "y1", "x2", "y2")
+        else f"CASE WHEN m.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _CHANGE_COLUMNS)
+    + "], lambda x: x IS NOT NULL) AS ch, o.uuid AS ouuid FROM merged m LEFT JOIN old o ON m.uuid = o.uuid) AS m "
+    "LEFT JOIN old o ON m.uuid = o.uuid")
+JAM_FIELD_PRESENCE_SQL = _with_feed(
+    "SELECT key_name, count(*) AS present, count_if(json_type(jam, '$.\"' || key_name || '\"') <> 'NULL') "
+    "AS non_null, count(*) / (SELECT count(*) FROM elems WHERE json_type(jam) = 'OBJECT') AS share "
+    "FROM (SELECT jam, unnest(json_keys(jam)) AS key_name FROM elems WHERE json_type(jam) = 'OBJECT') AS k "
+    "GROUP BY key_name")
