@@ -113,3 +113,15 @@ def test_duration_model_is_no_worse_than_the_median(spark):
     assert history[-1][2] <= 1.05 * median_val_error(run)
     ev = run.evaluation().first()
     assert ev.model_mae <= 1.05 * ev.median_mae
+
+
+def test_sharded_training_averages_shards(spark):
+    rows = small_rows(spark, lambda f: f[2] * 4 - f[3])
+    cfg = TrainConfig(epochs=4, rows_per_shard=30, sync_every=2)
+    run = pm.TrainingRun(spark, rows, config=cfg)
+    model = run.train()
+    assert [e for e, _, _ in model.history] == [0, 1, 2, 3]
+    assert all(np.isfinite(a) and np.isfinite(b) for _, a, b in model.history)
+    assert model.history[-1][1] < model.history[0][1] * 1.5
+    scored = run.test_predictions().collect()
+    assert len(scored) == 120 - 96 and all(np.isfinite(r.prediction) for r in scored)
