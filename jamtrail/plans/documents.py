@@ -71,7 +71,7 @@ def trimmed_snapshots(spark: SparkSession, base: str) -> DataFrame:
     kept = dc.kept_documents(snapshot_docs(spark, base), TREE_YEAR)
     trimmed = dc.trim_documents(kept)
     out = f"{new_work_dir(spark, 'trimmed')}/trimmed"
-    trimmed.write.mode("overwrite").json(out)
+    trimmed.write.json(out)
     back = spark.read.schema(trimmed.schema).json(out)
     return back.select("path", "fecha",
                        F.when(F.col("jams").isNull(), F.lit(None)).otherwise(F.size("jams"))

@@ -10,7 +10,6 @@ committed files and the final table is the exact merge of all partials.
 
 from __future__ import annotations
 
-import uuid as uuidlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +19,9 @@ from pyspark.sql import types as T
 
 from jamtrail.operators import lifetimes as lt
 from jamtrail.operators import validity
+from jamtrail.plans.stored_tables import StoredTable
 from jamtrail.schemas import DEFAULT_COLUMNS, LIFETIME_SCHEMA, MIN_FILE_BYTES, lifetime_output_columns
+from jamtrail.session import run_stamp
 from jamtrail.sources.csv import read_csv, write_csv
 
 REJECTED_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
@@ -70,7 +71,8 @@ class ResumableLifetimeJob:
 
     Layout: ``partials/<run>-<batch>/`` (partial lifetimes, parquet),
     ``manifest/<run>-<batch>/`` (the batch's file paths, one parquet file),
-    ``final/`` (the finished lifetime table, written once).
+    ``final/`` (the finished lifetime table, a stored table written once).
+    Every folder is new; nothing written earlier is replaced.
     """
 
     MANIFEST_SCHEMA = T.StructType([T.StructField("batch", T.StringType()),
@@ -102,11 +104,11 @@ class ResumableLifetimeJob:
             return self.spark.createDataFrame([], self.MANIFEST_SCHEMA)
         return self.spark.read.schema(self.MANIFEST_SCHEMA).parquet(f"{self.state_dir}/manifest/*")
 
-    def final_path(self) -> str:
-        return f"{self.state_dir}/final"
+    def final_table(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.state_dir}/final", lifetime_schema_for(self.columns))
 
     def is_finished(self) -> bool:
-        return self._exists("final/_SUCCESS")
+        return self.final_table().current_version() is not None
 
     # -- planning ----------------------------------------------------------
     def plan(self, files: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ class ResumableLifetimeJob:
             return True
         plan = self.plan(files)
         batch_numbers = [r[0] for r in plan.select("batch_no").distinct().orderBy("batch_no").collect()]
-        run_id = uuidlib.uuid4().hex[:8]
+        run_id = run_stamp()
         done = 0
         for b in batch_numbers:
             if max_batches is not None and done >= max_batches:
@@ -143,9 +145,9 @@ class ResumableLifetimeJob:
         batch_listing = files.join(batch_files.select("path"), "path", "left_semi")
         valid = validity.valid_lines(batch_listing, batch_lines, self.patterns, self.min_bytes)
         partial = lt.partial_lifetimes(lt.observations_for(valid, self.columns), self.columns)
-        partial.write.mode("overwrite").parquet(f"{self.state_dir}/partials/{batch_id}")
+        partial.write.parquet(f"{self.state_dir}/partials/{batch_id}")
         (batch_files.select(F.lit(batch_id).alias("batch"), "path").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.state_dir}/manifest/{batch_id}"))
+         .write.parquet(f"{self.state_dir}/manifest/{batch_id}"))
 
     def _finish(self) -> None:
         batches = [r[0] for r in self.committed().select("batch").distinct().collect()]
@@ -154,7 +156,7 @@ class ResumableLifetimeJob:
             table = lt.finish_lifetimes(lt.combine_partials(parts), self.columns)
         else:
             table = self.spark.createDataFrame([], lifetime_schema_for(self.columns))
-        table.write.mode("overwrite").parquet(self.final_path())
+        self.final_table().replace(table)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.final_path())
+        return self.final_table().read()

@@ -19,7 +19,7 @@ from jamtrail.operators import encoding as enc
 from jamtrail.operators.ordering import head
 from jamtrail.plans.feed import feed_lifetimes, prior_lifetimes
 from jamtrail.schemas import LABEL, MODEL_FEATURES
-from jamtrail.session import new_work_dir
+from jamtrail.session import new_work_dir, run_stamp
 
 SEED = 0
 HEAD_ROWS = 2_000
@@ -59,7 +59,7 @@ class TrainingRun:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
         split = mf.assign_split(self.rows, "uuid", self.config.seed)
-        split.write.mode("overwrite").parquet(path)
+        split.write.parquet(path)
         return self.spark.read.parquet(path)
 
     def train(self, checkpoints: bool = False, stop_after_epoch: int | None = None) -> DurationModel | None:
@@ -68,7 +68,7 @@ class TrainingRun:
         ckpt = TrainingCheckpoints(self.spark, f"{self.work}/checkpoints") if checkpoints else None
         model = trainer.fit(split, ckpt, stop_after_epoch)
         if model is not None:
-            model.save(self.spark, f"{self.work}/model")
+            model.save(self.spark, f"{self.work}/model-{run_stamp()}")
             self.model = model
         return model
 

@@ -83,10 +83,10 @@ def run_observation_job(docs: DataFrame, year: str, output: str,
     output = output.rstrip("/")
     if write_steps:
         kept = dc.kept_documents(docs, year)
-        dc.trim_documents(kept).write.mode("overwrite").json(f"{output}/trimmed")
+        dc.trim_documents(kept).write.json(f"{output}/trimmed")
         rows = cl.nested_to_text(dc.unfiltered_observations(kept))
         (rows.withColumn("snapshot", F.col("path")).repartition("snapshot")
-         .write.mode("overwrite").partitionBy("snapshot")
+         .write.partitionBy("snapshot")
          .options(header="true", escape='"').csv(f"{output}/snapshots"))
         write_csv(rows.orderBy(*KEY_COLUMNS), f"{output}/concatenated")
     result = clean_observations(docs, year, threshold)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -72,3 +73,9 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path
+
+
+def run_stamp() -> str:
+    """A name part that orders by creation time and is unique per run, so
+    state written by a new run never replaces (deletes) an older folder."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"

@@ -31,8 +31,9 @@ EXACT_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
-              mode: str = "overwrite") -> None:
-    """Write a headed CSV folder in the given column order."""
+              mode: str = "errorifexists") -> None:
+    """Write a headed CSV folder in the given column order (an existing
+    folder is an error unless ``mode`` says otherwise)."""
     out = df.select(*columns) if columns is not None else df
     out.write.mode(mode).options(**EXACT_OPTIONS).csv(path)
 

@@ -3,7 +3,8 @@
 Which columns survive depends on the missing fractions over the whole
 input, and ``row_index`` on the order of all documents, so each batch only
 stores its kept documents (keyed by batch id, replay-safe) and the cleaned
-table is recomputed from everything stored and replaced atomically.  Once
+table is recomputed from everything stored and replaced atomically.  A
+replayed batch writes a new folder; readers keep the newest per batch id.  Once
 all documents have arrived it equals the batch job's table.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from jamtrail.operators import documents as dc
 from jamtrail.plans import observation_jobs as oj
-from jamtrail.plans.stored_tables import StoredTable
+from jamtrail.plans.stored_tables import StoredTable, batch_folder, read_batches
 from jamtrail.schemas import SPARSE_THRESHOLD
 
 
@@ -36,18 +37,12 @@ class DocumentStream:
         self.threshold = threshold
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        dc.kept_documents(batch, self.year).write.mode("overwrite") \
-            .parquet(f"{self.state_dir}/docs/{batch_id:012d}")
+        dc.kept_documents(batch, self.year).write.parquet(f"{self.state_dir}/docs/{batch_folder(batch_id)}")
         table = self.clean()
         StoredTable(self.spark, f"{self.state_dir}/published/clean", table.schema).replace(table)
 
     def documents(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.schema).parquet(f"{self.state_dir}/docs/*")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], self.schema)
-            raise
+        return read_batches(self.spark, f"{self.state_dir}/docs", self.schema)
 
     def clean(self) -> DataFrame:
         return oj.clean_observations(self.documents(), self.year, self.threshold).table
