@@ -199,17 +199,28 @@ def continued_jams(prior: DataFrame, new: DataFrame) -> DataFrame:
                     seconds_between(F.col("prior_max"), F.col("new_min")).alias("gap_seconds")))
 
 
-def approx_distinct_jams_per_day(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct uuids per day of snapshot time."""
-    return (obs.where(F.col("uuid").isNotNull() & F.col("tiempo").isNotNull())
-            .groupBy(F.to_date("tiempo").alias("day"))
-            .agg(F.approx_count_distinct("uuid", rsd).cast("double").alias("jams_estimate")))
-
-
-def approx_distinct_jams_total(obs: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct uuids in the whole feed."""
-    return (obs.where(F.col("uuid").isNotNull())
-            .agg(F.approx_count_distinct("uuid", rsd).cast("double").alias("jams_estimate")))
+def approx_distinct_jams_per_day(obs: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Distinct uuids per day of snapshot time: a HyperLogLog++ estimate,
+    replaced by the exact count for days whose estimate is below
+    ``exact_below`` (small days are cheap to count and must not be off)."""
+    seen = (obs.where(F.col("uuid").isNotNull() & F.col("tiempo").isNotNull())
+            .select(F.to_date("tiempo").alias("day"), "uuid"))
+    estimates = seen.groupBy("day").agg(F.approx_count_distinct("uuid", rsd).alias("estimate"))
+    small = estimates.where(F.col("estimate") < exact_below).select("day")
+    exact = (join_bounded(seen, small, ["day"]).groupBy("day")
+             .agg(F.count_distinct("uuid").alias("exact")))
+    return (estimates.join(exact, "day", "left")
+            .select("day", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("jams_estimate")))
+
+
+def approx_distinct_jams_total(obs: DataFrame, rsd: float = 0.005, exact_below: int = 1_000) -> DataFrame:
+    """Distinct uuids in the whole feed: a HyperLogLog++ estimate, or the
+    exact count when the estimate is below ``exact_below``."""
+    seen = obs.where(F.col("uuid").isNotNull())
+    estimate = seen.agg(F.approx_count_distinct("uuid", rsd)).first()[0] or 0
+    if estimate < exact_below:
+        return seen.agg(F.count_distinct("uuid").cast("double").alias("jams_estimate"))
+    return seen.sparkSession.createDataFrame([(float(estimate),)], "jams_estimate double")
 
 
 def approx_duration_quantiles(lifetimes: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from feed_model import lifetimes as model_lifetimes
@@ -169,3 +170,36 @@ def test_jam_sessions_match_model(spark):
            for r in feed.jam_sessions(spark, base).collect()}
     assert got == expected
     assert any(k > 1 for _, k in got)
+
+
+def test_approximate_counts_within_bounds(spark):
+    base = data_dir("sf0.01")
+    obs = feed.feed_observations(spark, base).where("uuid is not null")
+    exact_days = {r.day: r.n for r in obs.where("tiempo is not null").selectExpr("to_date(tiempo) AS day", "uuid")
+                  .groupBy("day").agg(F.count_distinct("uuid").alias("n")).collect()}
+    got = {r.day: r.jams_estimate for r in feed.approx_distinct_jams_per_day(spark, base).collect()}
+    assert got.keys() == exact_days.keys()
+    for d, n in exact_days.items():
+        assert (got[d] == n) if n < 20 else abs(got[d] - n) <= 0.05 * n
+    total = obs.select("uuid").distinct().count()
+    est = feed.approx_distinct_jams_total(spark, base).first().jams_estimate
+    assert est == total if total < 100 else abs(est - total) <= 0.02 * total
+
+
+def test_duration_quantiles_rank_bound(spark):
+    import math
+    base = data_dir("sf0.01")
+    d = feed.jam_durations(spark, base).join(feed.feed_lifetimes(spark, base).select("uuid", "city"), "uuid")
+    groups = {}
+    for r in d.where("duration_seconds is not null").collect():
+        groups.setdefault(r.city, []).append(r.duration_seconds)
+    rows = {r.city: r for r in feed.approx_duration_quantiles(spark, base).collect()}
+    assert rows.keys() == groups.keys()
+    for city, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert rows[city].jams == n
+        for pct, got in ((50, rows[city].p50), (90, rows[city].p90), (99, rows[city].p99)):
+            target = math.ceil(pct / 100 * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (city, pct)
