@@ -24,3 +24,18 @@ def test_twenty_rows(spark):
     table = cl.drop_missing_rows(cl.lowercase_columns(cleaned.select("row_index", *kept)))
     assert table.columns == ["row_index", "uuid", "city", "speedkmh", "endnode"]
     assert table.count() == 18
+
+
+def test_sampled_profile_error_bound(spark):
+    import math
+
+    from conftest import data_dir
+    from jamtrail.plans import documents
+
+    base = data_dir("sf0.01")
+    exact = {r.column: r.null_fraction for r in documents.null_profile(spark, base).collect()}
+    sampled = documents.sampled_null_profile(spark, base).collect()
+    assert {r.column for r in sampled} == set(exact)
+    for r in sampled:
+        p, m = exact[r.column], r.sampled_rows
+        assert m > 0 and abs(r.null_fraction - p) <= 3 * math.sqrt(p * (1 - p) / m) + 1 / m

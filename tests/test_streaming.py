@@ -74,3 +74,14 @@ def test_document_stream_equals_batch_cleaning(spark, tmp_dir):
     expected = oj.clean_observations(docs, "2024").table
     assert got.columns == expected.columns
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_publishing_less_often_gives_the_same_final_table(spark, tmp_dir):
+    files = spark.createDataFrame(LISTING, "path string, size_bytes bigint")
+    incoming, state = f"{tmp_dir}/incoming", f"{tmp_dir}/state"
+    for i, group in enumerate(ARRIVALS):
+        spark.createDataFrame(group, FEED_LINES_SCHEMA).coalesce(1).write.parquet(f"{incoming}/part{i}")
+    stream = FeedStream(spark, state, files, ["lifetimes"], publish_every=10)
+    stream.run(read_line_stream(spark, incoming + "/*", max_files_per_trigger=1), f"{state}/checkpoint")
+    lines = spark.createDataFrame([row for g in ARRIVALS for row in g], FEED_LINES_SCHEMA)
+    assert {r.uuid for r in stream.published("lifetimes").collect()} == set(batch_lifetimes(spark, lines, files))
