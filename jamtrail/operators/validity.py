@@ -80,12 +80,6 @@ def file_audit(files: DataFrame, lines: DataFrame, min_bytes: int = MIN_FILE_BYT
     )
 
 
-def malformed_paths(lines: DataFrame) -> DataFrame:
-    """Distinct paths holding at least one bad line."""
-    return (line_flags(lines.select("path", "text")).where(F.col("bad"))
-            .select("path").distinct())
-
-
 def file_verdicts(files: DataFrame, lines: DataFrame, patterns: Iterable[str] | None = None,
                   min_bytes: int = MIN_FILE_BYTES) -> DataFrame:
     """(path, size, reason) for every selected file the lifetime job skips.

@@ -24,11 +24,6 @@ from jamtrail.schemas import DEFAULT_COLUMNS, LIFETIME_SCHEMA, MIN_FILE_BYTES, l
 from jamtrail.session import run_stamp
 from jamtrail.sources.csv import read_csv, write_csv
 
-REJECTED_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
-                                T.StructField("size", T.LongType()),
-                                T.StructField("reason", T.StringType())])
-
-
 def lifetime_schema_for(columns: Sequence[str]) -> T.StructType:
     """Schema of a lifetime table with the given attribute columns."""
     from jamtrail.operators.observations import KNOWN_JAM_KEYS

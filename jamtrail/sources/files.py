@@ -28,8 +28,6 @@ from jamtrail.operators.joins import bounded_rows
 from jamtrail.schemas import DOCUMENT_SCHEMA
 from jamtrail.session import local_path
 
-_POSITION_BITS = 33
-
 # Hadoop options that let local files whose names hold ':' be listed and read.
 LOCAL_NAME_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
                       "fs.file.impl.disable.cache": "true"}

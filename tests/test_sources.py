@@ -5,8 +5,6 @@ import json
 import math
 import os
 
-from pyspark.sql import functions as F
-
 from jamtrail.operators import lifetimes as lt
 from jamtrail.operators import validity as va
 from jamtrail.plans import observation_jobs as oj
