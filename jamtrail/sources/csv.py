@@ -63,19 +63,29 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
                        for f in df.schema.fields])
 
 
+def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+    """Header line -> files, found in one distributed pass: each file's first
+    line is the first row of the split that starts at offset 0."""
+    lines = (spark.read.text(list(paths))
+             .where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("file"), "value",
+                     F.monotonically_increasing_id().alias("_pos")))
+    firsts = lines.groupBy("file").agg(F.min_by("value", "_pos").alias("header"))
+    groups: dict[str, list[str]] = {}
+    for row in firsts.groupBy("header").agg(F.collect_list("file").alias("files")).collect():
+        groups[row["header"]] = sorted(row["files"])
+    return groups
+
+
 def read_csv_by_header(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read CSV files whose headers differ, aligning columns by name.
 
-    Files are grouped by header so each group is one read; the groups are
-    then unioned by name, missing columns becoming null.
+    Files are grouped by header line so each group is one read; the groups
+    are then unioned by name, missing columns becoming null.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        header = tuple(spark.read.options(**EXACT_OPTIONS).csv(p).columns)
-        groups.setdefault(header, []).append(p)
     result = None
-    for files in groups.values():
-        part = read_csv(spark, files if len(files) > 1 else files[0])
+    for _, files in sorted(csv_headers(spark, paths).items()):
+        part = read_csv(spark, files)
         result = part if result is None else result.unionByName(part, allowMissingColumns=True)
     if result is None:
         raise ValueError("no CSV input")

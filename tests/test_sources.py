@@ -87,3 +87,13 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_dir):
     back = read_csv(spark, path, LIFETIME_SCHEMA).collect()
     canon = lambda r: tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r)
     assert sorted(map(canon, back), key=repr) == sorted(map(canon, df.collect()), key=repr)
+
+
+def test_csv_files_with_different_headers_align_by_name(spark, tmp_dir):
+    write(f"{tmp_dir}/csv/one.csv", "a,b\n1,2\n3,4\n")
+    write(f"{tmp_dir}/csv/two.csv", "b,a,c\n5,6,7\n")
+    from jamtrail.sources.csv import read_csv_by_header
+    df = read_csv_by_header(spark, [f"{tmp_dir}/csv/one.csv", f"{tmp_dir}/csv/two.csv"])
+    rows = sorted((r["a"], r["b"], r["c"]) for r in df.collect())
+    assert sorted(df.columns) == ["a", "b", "c"]
+    assert rows == [(1, 2, None), (3, 4, None), (6, 5, 7)]
