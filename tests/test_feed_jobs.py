@@ -203,3 +203,28 @@ def test_duration_quantiles_rank_bound(spark):
             target = math.ceil(pct / 100 * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (city, pct)
+
+
+def test_resume_after_a_stop_inside_a_commit(spark, tmp_dir):
+    from jamtrail.plans.lifetime_jobs import ResumableLifetimeJob
+    from jamtrail.sources.tables import feed_tables
+
+    files, lines = feed_tables(spark, data_dir("sf0.001"))
+    state = f"{tmp_dir}/resume-state"
+    job = ResumableLifetimeJob(spark, state, ["feed/**"], batch_bytes=20_000)
+    assert job.run(files, lines, max_batches=1) is False
+    # A stop after a batch's partials were written but before its manifest
+    # entry: the orphan partials are never read.
+    plan = job.plan(files)
+    first_open = plan.select("batch_no").orderBy("batch_no").first()[0]
+    orphan = lt.partial_lifetimes(lt.observations_for(
+        va.valid_lines(files, lines.join(plan.where(f"batch_no = {first_open}").select("path"), "path", "left_semi"))))
+    orphan.write.parquet(f"{state}/partials/orphan-00000")
+    committed_before = job.committed().count()
+    assert ResumableLifetimeJob(spark, state, ["feed/**"], batch_bytes=20_000).run(files, lines) is True
+    final = {r.uuid: r.asDict() for r in ResumableLifetimeJob(spark, state, ["feed/**"]).result().collect()}
+    once = {r.uuid: r.asDict() for r in lt.jam_lifetimes(va.valid_lines(files, lines, ["feed/**"])).collect()}
+    assert committed_before > 0 and final.keys() == once.keys()
+    for u in once:
+        for c in LIFETIME_COLUMNS:
+            assert same(final[u][c], once[u][c])
