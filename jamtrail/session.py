@@ -44,11 +44,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); only a
     session without one gets a fresh local folder, which is what tests use.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: no context; the setting itself names the folder.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must be set for jobs that write state")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
-        # SparkContext appends a per-application subfolder; its parent is the
-        # configured shared folder.
+        # SparkContext appends a per-application subfolder to the configured
+        # shared folder; work folders go inside it.
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
