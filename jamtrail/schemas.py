@@ -1,4 +1,4 @@
-"""Column contracts, constants and read schemas of the jam feed.
+"""Column layouts, constants and read schemas of the jam feed.
 
 The feed's JSON is loosely typed: numbers sometimes arrive quoted, ``NaN``
 appears as a bare token and ``uuid`` is sometimes a bare integer.  The read
