@@ -60,17 +60,22 @@ def combine_partials(partials: DataFrame) -> DataFrame:
                                         F.min("first").alias("first"))
 
 
-def finish_lifetimes(partials: DataFrame, columns: Iterable[str] = DEFAULT_COLUMNS) -> DataFrame:
+def finish_lifetimes(partials: DataFrame, columns: Iterable[str] = DEFAULT_COLUMNS,
+                     keys: Sequence[str] = ()) -> DataFrame:
     """Flatten partials into the lifetime table: requested columns, then the
-    six appended ones."""
+    six appended ones; extra grouping ``keys`` follow ``uuid``."""
     columns = check_columns(columns)
     out = {c: F.col(f"first.{c}") for c in columns if c != "uuid"}
     out.update({c: F.col(f"first.{c}") for c in ENDPOINTS})
     out["uuid"] = F.col("uuid")
     out["tiempo_min"] = F.col("tiempo_min")
     out["tiempo_max"] = F.col("tiempo_max")
-    names = columns + list(APPENDED_COLUMNS)
-    return partials.select(*[out[c].alias(c) for c in names])
+    names = []
+    for c in columns + list(APPENDED_COLUMNS):
+        names.append(out[c].alias(c))
+        if c == "uuid":
+            names.extend(F.col(k) for k in keys)
+    return partials.select(*names)
 
 
 def lifetimes_from_observations(obs: DataFrame, columns: Iterable[str] = DEFAULT_COLUMNS) -> DataFrame:
@@ -158,3 +163,11 @@ def merge_lifetime_changes(old: DataFrame, new: DataFrame) -> DataFrame:
          .otherwise(F.lit("update")).alias("action"),
         F.when(only_new, F.array().cast("array<string>")).otherwise(changed).alias("changed_columns"),
     )
+
+
+def session_lifetimes(obs_with_sessions: DataFrame, columns: Iterable[str] = DEFAULT_COLUMNS) -> DataFrame:
+    """One lifetime row per (uuid, session_no): the session's first sighting,
+    its time range and endpoints, with ``session_no`` after ``uuid``."""
+    columns = check_columns(columns)
+    partial = partial_lifetimes(obs_with_sessions, columns, by=("uuid", "session_no"))
+    return finish_lifetimes(partial, columns, keys=("session_no",))

@@ -306,3 +306,28 @@ def city_hourly_congestion(obs: DataFrame) -> DataFrame:
             .groupBy("city", hour_of(F.col("tiempo")).alias("hour"))
             .agg(F.count_distinct("uuid").alias("jams"), F.avg("level").alias("mean_level"),
                  F.avg(finite).alias("mean_kmh")))
+
+
+def with_session_numbers(obs: DataFrame, max_gap_seconds: float = 1_800.0) -> DataFrame:
+    """Add ``session_no`` (from 1) to sightings with a uuid and a time: the
+    number of gaps longer than ``max_gap_seconds`` before the sighting's
+    time, plus one.  Gaps inside a day come from (uuid, day) windows; each
+    day's offset (the gaps before it) from a per-uuid window over day
+    summaries, one row per day."""
+    sightings = obs.where(F.col("uuid").isNotNull() & F.col("tiempo").isNotNull())
+    times = sightings.select("uuid", "tiempo").distinct().withColumn("day", F.to_date("tiempo"))
+    w = Window.partitionBy("uuid", "day").orderBy("tiempo")
+    gap_start = seconds_between(F.lag("tiempo").over(w), F.col("tiempo")) > max_gap_seconds
+    within = times.withColumn("_break", F.coalesce(gap_start, F.lit(False)).cast("int"))
+    within = within.withColumn("_in_day", F.sum("_break").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    days = within.groupBy("uuid", "day").agg(F.min("tiempo").alias("first"), F.max("tiempo").alias("last"),
+                                             F.sum("_break").alias("breaks"))
+    dw = Window.partitionBy("uuid").orderBy("day")
+    crossing = (seconds_between(F.lag("last").over(dw), F.col("first")) > max_gap_seconds).cast("int")
+    days = days.withColumn("_cross", F.coalesce(crossing, F.lit(0)))
+    days = days.withColumn("_offset", F.sum(F.col("breaks") + F.col("_cross"))
+                           .over(dw.rowsBetween(Window.unboundedPreceding, 0)) - F.col("breaks"))
+    numbered = (within.join(days.select("uuid", "day", "_offset"), ["uuid", "day"])
+                .select("uuid", "tiempo", (F.col("_offset") + F.col("_in_day") + 1).cast("bigint")
+                        .alias("session_no")))
+    return sightings.join(numbered, ["uuid", "tiempo"])

@@ -180,6 +180,12 @@ def jam_sessions(spark: SparkSession, base: str) -> DataFrame:
     return rp.jam_sessions(feed_observations(spark, base))
 
 
+def jam_session_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    """Lifetime rows per session: a jam split at gaps over 30 minutes."""
+    obs = lt.observations_for(valid_feed(spark, base))
+    return lt.session_lifetimes(rp.with_session_numbers(obs))
+
+
 def collector_coverage(spark: SparkSession, base: str) -> DataFrame:
     return rp.collector_coverage(ob.snapshot_index(valid_feed(spark, base)))
 
@@ -423,3 +429,14 @@ JAM_FIELD_PRESENCE_SQL = _with_feed(
     "AS non_null, count(*) / (SELECT count(*) FROM elems WHERE json_type(jam) = 'OBJECT') AS share "
     "FROM (SELECT jam, unnest(json_keys(jam)) AS key_name FROM elems WHERE json_type(jam) = 'OBJECT') AS k "
     "GROUP BY key_name")
+JAM_SESSION_LIFETIMES_SQL = _with_feed(
+    "SELECT city, speedKMH, uuid, session_no, endNode, speed, severity, level, length, roadType, delay, updateMillis, "
+    "pubMillis, tmin AS tiempo_min, tmax AS tiempo_max, x1, y1, x2, y2 FROM (SELECT o.*, s.session_no, "
+    "row_number() OVER (PARTITION BY o.uuid, s.session_no ORDER BY o.tiempo, o.path, o.line_no, o.jam_pos) AS rn, "
+    "min(o.tiempo) OVER (PARTITION BY o.uuid, s.session_no) AS tmin, "
+    "max(o.tiempo) OVER (PARTITION BY o.uuid, s.session_no) AS tmax FROM obs o JOIN ("
+    "SELECT uuid, tiempo, 1 + sum(brk) OVER (PARTITION BY uuid ORDER BY tiempo) AS session_no FROM ("
+    "SELECT uuid, tiempo, CASE WHEN (epoch_us(tiempo) - epoch_us(lag(tiempo) OVER (PARTITION BY uuid ORDER BY tiempo)))"
+    " / 1e6 > 1800 THEN 1 ELSE 0 END AS brk FROM (SELECT DISTINCT uuid, tiempo FROM obs "
+    "WHERE uuid IS NOT NULL AND tiempo IS NOT NULL) AS d) AS b) AS s ON o.uuid = s.uuid AND o.tiempo = s.tiempo) AS r "
+    "WHERE rn = 1")
