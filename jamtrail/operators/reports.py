@@ -331,3 +331,16 @@ def with_session_numbers(obs: DataFrame, max_gap_seconds: float = 1_800.0) -> Da
                 .select("uuid", "tiempo", (F.col("_offset") + F.col("_in_day") + 1).cast("bigint")
                         .alias("session_no")))
     return sightings.join(numbered, ["uuid", "tiempo"])
+
+
+def road_segment_hotspots(obs: DataFrame, cells_per_degree: int = 1_000) -> DataFrame:
+    """Recurring congestion spots: sightings grouped by the grid cell of the
+    jam's first line point (1/``cells_per_degree`` degree, about 100 m at
+    the default).  Per cell: distinct jams, sightings, mean level.  A hash
+    aggregate; a busy cell is pre-reduced per task."""
+    scale = F.lit(float(cells_per_degree))
+    return (obs.where(F.col("uuid").isNotNull() & F.col("x1").isNotNull() & F.col("y1").isNotNull()
+                      & ~F.isnan("x1") & ~F.isnan("y1"))
+            .groupBy(F.floor(F.col("x1") * scale).alias("cell_x"), F.floor(F.col("y1") * scale).alias("cell_y"))
+            .agg(F.count_distinct("uuid").alias("jams"), F.count(F.lit(1)).alias("sightings"),
+                 F.avg("level").alias("mean_level")))

@@ -186,6 +186,10 @@ def jam_session_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     return lt.session_lifetimes(rp.with_session_numbers(obs))
 
 
+def road_segment_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    return rp.road_segment_hotspots(feed_observations(spark, base))
+
+
 def collector_coverage(spark: SparkSession, base: str) -> DataFrame:
     return rp.collector_coverage(ob.snapshot_index(valid_feed(spark, base)))
 
@@ -440,3 +444,7 @@ JAM_SESSION_LIFETIMES_SQL = _with_feed(
     " / 1e6 > 1800 THEN 1 ELSE 0 END AS brk FROM (SELECT DISTINCT uuid, tiempo FROM obs "
     "WHERE uuid IS NOT NULL AND tiempo IS NOT NULL) AS d) AS b) AS s ON o.uuid = s.uuid AND o.tiempo = s.tiempo) AS r "
     "WHERE rn = 1")
+ROAD_SEGMENT_HOTSPOTS_SQL = _with_feed(
+    "SELECT CAST(floor(x1 * 1000.0) AS BIGINT) AS cell_x, CAST(floor(y1 * 1000.0) AS BIGINT) AS cell_y, "
+    "count(DISTINCT uuid) AS jams, count(*) AS sightings, avg(level) AS mean_level FROM obs "
+    "WHERE uuid IS NOT NULL AND x1 IS NOT NULL AND y1 IS NOT NULL AND NOT isnan(x1) AND NOT isnan(y1) GROUP BY 1, 2")
