@@ -344,3 +344,16 @@ def road_segment_hotspots(obs: DataFrame, cells_per_degree: int = 1_000) -> Data
             .groupBy(F.floor(F.col("x1") * scale).alias("cell_x"), F.floor(F.col("y1") * scale).alias("cell_y"))
             .agg(F.count_distinct("uuid").alias("jams"), F.count(F.lit(1)).alias("sightings"),
                  F.avg("level").alias("mean_level")))
+
+
+def hotspot_trend(obs: DataFrame, cells_per_degree: int = 1_000) -> DataFrame:
+    """Distinct jams per grid cell of the first line point and per week
+    (starting Monday) of snapshot time, to see spots grow or fade."""
+    scale = F.lit(float(cells_per_degree))
+    day = F.to_date("tiempo")
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
+    return (obs.where(F.col("uuid").isNotNull() & F.col("tiempo").isNotNull() & F.col("x1").isNotNull()
+                      & F.col("y1").isNotNull() & ~F.isnan("x1") & ~F.isnan("y1"))
+            .groupBy(F.floor(F.col("x1") * scale).alias("cell_x"), F.floor(F.col("y1") * scale).alias("cell_y"),
+                     week.alias("week"))
+            .agg(F.count_distinct("uuid").alias("jams")))

@@ -190,6 +190,10 @@ def road_segment_hotspots(spark: SparkSession, base: str) -> DataFrame:
     return rp.road_segment_hotspots(feed_observations(spark, base))
 
 
+def hotspot_trend(spark: SparkSession, base: str) -> DataFrame:
+    return rp.hotspot_trend(feed_observations(spark, base))
+
+
 def collector_coverage(spark: SparkSession, base: str) -> DataFrame:
     return rp.collector_coverage(ob.snapshot_index(valid_feed(spark, base)))
 
@@ -448,3 +452,8 @@ ROAD_SEGMENT_HOTSPOTS_SQL = _with_feed(
     "SELECT CAST(floor(x1 * 1000.0) AS BIGINT) AS cell_x, CAST(floor(y1 * 1000.0) AS BIGINT) AS cell_y, "
     "count(DISTINCT uuid) AS jams, count(*) AS sightings, avg(level) AS mean_level FROM obs "
     "WHERE uuid IS NOT NULL AND x1 IS NOT NULL AND y1 IS NOT NULL AND NOT isnan(x1) AND NOT isnan(y1) GROUP BY 1, 2")
+HOTSPOT_TREND_SQL = _with_feed(
+    "SELECT CAST(floor(x1 * 1000.0) AS BIGINT) AS cell_x, CAST(floor(y1 * 1000.0) AS BIGINT) AS cell_y, "
+    "CAST(date_trunc('week', CAST(tiempo AS DATE)) AS DATE) AS week, count(DISTINCT uuid) AS jams FROM obs "
+    "WHERE uuid IS NOT NULL AND tiempo IS NOT NULL AND x1 IS NOT NULL AND y1 IS NOT NULL AND NOT isnan(x1) "
+    "AND NOT isnan(y1) GROUP BY 1, 2, 3")
