@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jamtrail.session import new_work_dir
 
@@ -27,6 +28,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def extended(df: DataFrame, fields: str) -> StructType:
+    """The schema of ``df`` and further fields."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node but the root itself; the root is the smallest node of its component.
 

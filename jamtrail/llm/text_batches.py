@@ -23,9 +23,9 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def word_bytes(separators: Iterable[int], lower_case: bool) -> np.ndarray:
-    """A map of bytes to word bytes: 0 for separators, optionally A-Z to a-z."""
+    """A map of bytes to word bytes: 0 for separators, among them the space, and optionally A-Z to a-z."""
     table = np.arange(256, dtype=np.uint8)
-    table[0] = 1
+    table[0] = 0x20
     if lower_case:
         table[ord("A"):ord("Z") + 1] += 32
     table[list(separators)] = 0
@@ -119,13 +119,16 @@ class Words:
 
     def run_hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """64-bit hashes of the runs from word ``first`` to word ``last``, both included."""
+        return self.span_hashes(self.starts[first], self.ends[last])
+
+    def span_hashes(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """64-bit hashes of spans of ``data``."""
         size = len(self.data)
         if self._prefix is None:
             self._prefix = np.zeros(size + 1, np.uint64)
             np.cumsum(_VALUES[self.data] * _power_table("up", _BASE, size), out=self._prefix[1:])
-        begin = self.starts[first]
         inverse = _power_table("down", pow(_BASE, -1, 2**64), size + 1)
-        return mix((self._prefix[self.ends[last]] - self._prefix[begin]) * inverse[begin])
+        return mix((self._prefix[end] - self._prefix[begin]) * inverse[begin])
 
     def windows(self, count: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """First and last words of all runs of ``count`` words within a text.
