@@ -52,6 +52,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int =
             start = stop
 
 
+def word_groups(texts: pa.Array, byte_map: np.ndarray) -> Iterator[Words]:
+    """The words of many texts, slice by slice."""
+    for batch in text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
+        yield Words(batch.column("text"), byte_map)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
