@@ -28,7 +28,7 @@ from jamtrail.llm.tables import extended, stored
 from jamtrail.llm.text_batches import SPACED, Words, text_slices, word_bytes
 
 #: Words whose token ids a task remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 700_000
 
 _MARKS = ".,;:!?*$%&#"
 _LOWER = word_bytes([], True)
@@ -105,7 +105,7 @@ class WordTokenizer:
 def _piece_maker(shared, capacity: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(shared.value, end_id)
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text"):
             tokens, sizes = tokenizer.encode(batch.column("text"))
             pieces = -(-sizes // capacity)
             row = np.repeat(np.arange(batch.num_rows), pieces)
