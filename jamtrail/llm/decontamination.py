@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jamtrail.llm.tables import free_name
 from jamtrail.llm.text_batches import ALPHANUMERIC, Words, text_slices
 
 #: Bytes of item texts whose runs one scan looks for.
@@ -155,14 +156,14 @@ def hit_words(findings: str = "findings"):
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents in which no passage of the benchmark occurs, with their columns."""
-    mark = _free_name(docs)
+    mark = free_name(docs, "findings")
     found = find_passages(docs, benchmark, text, findings=mark, **options)
     return found.where(F.size(f"{mark}.runs") == 0).drop(mark)
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """All documents, their texts without the hit runs of words."""
-    mark = _free_name(docs)
+    mark = free_name(docs, "findings")
     found = find_passages(docs, benchmark, text, findings=mark, **options)
 
     @F.pandas_udf("string")
@@ -180,13 +181,6 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", *
     return found.withColumn(text, clean.otherwise(F.col(text))).drop(mark)
 
 
-def _free_name(docs: DataFrame) -> str:
-    name = "findings"
-    while name in {c.lower() for c in docs.columns}:
-        name += "_"
-    return name
-
-
 def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     """How much of each document stands in the benchmark, and a digest of the items found in it."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamtrail.llm.tables import extended, stored
+from jamtrail.llm.tables import extended, free_name, stored
 from jamtrail.llm.text_batches import mix, text_slices
 
 WHITE = b" \t\n\v\f\r"
@@ -226,48 +226,47 @@ class LineIndex:
             counts = counts.groupBy("key").agg(F.max_by(F.struct("n_docs", "first_doc"), "batch").alias("newest")).select("key", "newest.*")
         return counts.where("n_docs > 1").select("key", "n_docs", "first_doc")
 
-    def deduplicate(self, docs: DataFrame) -> DataFrame:
+    def deduplicate(self, docs: DataFrame, column: str = "lines") -> DataFrame:
         """``docs`` with the shared lines left only in the smallest ``doc_id`` that holds them.
 
         ``docs`` must have been inserted.  Its text comes back without the other
         lines; the struct ``lines`` tells how many there were (``total``) and how
         many went (``dropped``).  A null or empty text has one empty line and
-        stays as it is.  An earlier column ``lines`` is replaced.
+        stays as it is.  An earlier column of that name is replaced.
         """
         size = self.filters.agg(F.sum(F.aggregate("tables", F.lit(0), lambda n, t: n + F.octet_length(t)))).first()[0] or 0
         passes = None
         if size <= FILTER_BYTES:
             passes = self.spark.sparkContext.broadcast({r["shard"]: [bytes(t) for t in r["tables"]] for r in self.filters.collect()})
+        plain = docs.drop(column)
+        gone_from, gone = free_name(plain, "gone_from"), free_name(plain, "gone_keys")
         drops = (self._keys(docs, passes).join(self.shared_lines(), "key").where("doc_id <> first_doc")
-                 .groupBy("doc_id").agg(F.collect_set("key").alias("dropped_keys")).withColumnRenamed("doc_id", "dropped_id"))
+                 .groupBy(F.col("doc_id").alias(gone_from)).agg(F.collect_set("key").alias(gone)))
         min_chars = self.min_chars
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, "text"):
                 texts, total, dropped = [], [], []
-                for text, keys in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("dropped_keys").to_pylist(), strict=True):
+                for text, keys in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column(gone).to_pylist(), strict=True):
                     lines = (text or b"").split(b"\n")
-                    gone = set(keys or ())
-                    kept = [line for line in lines if line_key(line, min_chars) not in gone] if gone else lines
+                    kept = [line for line in lines if line_key(line, min_chars) not in keys] if keys else lines
                     texts.append(text if len(kept) == len(lines) else b"\n".join(kept))
                     total.append(len(lines))
                     dropped.append(len(lines) - len(kept))
                 told = pa.StructArray.from_arrays([pa.array(total, pa.int64()), pa.array(dropped, pa.int64())], names=["total", "dropped"])
-                columns = {name: batch.column(name) for name in batch.schema.names if name != "dropped_keys"}
+                columns = {name: batch.column(name) for name in batch.schema.names if name != gone}
                 columns["text"] = pa.array(texts, pa.binary()).cast(batch.schema.field("text").type)
-                yield pa.RecordBatch.from_arrays([*columns.values(), told], names=[*columns, "lines"])
+                yield pa.RecordBatch.from_arrays([*columns.values(), told], names=[*columns, column])
 
-        plain = docs.drop("lines")
-        joined = plain.join(drops, plain["doc_id"] == drops["dropped_id"], "left").drop("dropped_id")
-        schema = extended(plain, "lines struct<total:bigint,dropped:bigint>")
-        return joined.mapInArrow(cut, schema)
+        joined = plain.join(drops, plain["doc_id"] == drops[gone_from], "left").drop(gone_from)
+        return joined.mapInArrow(cut, extended(plain, f"{column} struct<total:bigint,dropped:bigint>"))
 
 
-def drop_shared_lines(docs: DataFrame) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, column: str = "lines") -> DataFrame:
     """``docs`` with each line that several of them share left only in the first; see ``LineIndex``."""
     index = LineIndex(docs.sparkSession)
     index.insert(docs)
-    return index.deduplicate(docs)
+    return index.deduplicate(docs, column)
 
 
 def line_deduplication(spark: SparkSession, base: str) -> DataFrame:

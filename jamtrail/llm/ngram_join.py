@@ -219,10 +219,10 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     """
     found = similar_texts(docs, id_column, text, **options).where("first_of_group").groupBy("id", "text_key").agg(
         F.count("*").alias("rows"))
-    key, rows = free_name(docs, "text_key"), free_name(docs, "rows")
-    found = found.select(F.col("id").alias("kept_id"), F.col("text_key").alias("kept_key"), F.col("rows").alias(rows))
+    key, rows, kept_id, kept_key = (free_name(docs, name) for name in ("text_key", "rows", "kept_id", "kept_key"))
+    found = found.select(F.col("id").alias(kept_id), F.col("text_key").alias(kept_key), F.col("rows").alias(rows))
     keyed = docs.withColumn(key, F.xxhash64(text))
-    kept = keyed.join(found, keyed[id_column].eqNullSafe(found["kept_id"]) & (keyed[key] == found["kept_key"])).drop("kept_id", "kept_key")
+    kept = keyed.join(found, keyed[id_column].eqNullSafe(found[kept_id]) & (keyed[key] == found[kept_key]))
     worded = F.col(text).rlike("[0-9A-Za-z\\x{80}-\\x{10FFFF}]")
     once = kept.where((F.col(rows) == 1) | ~F.coalesce(worded, F.lit(False)))
     repeated = kept.where((F.col(rows) > 1) & worded).dropDuplicates([id_column, key])
