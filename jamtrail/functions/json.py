@@ -1,8 +1,7 @@
 """JSON validity and lenient scalar casts.
 
-Feed values are read as text (see ``schemas.FEED_LINE_SCHEMA``).  A quoted
-number reads as that number, a bare ``NaN`` stays NaN and any other value of
-the wrong type becomes null.
+A quoted number reads as that number, a bare ``NaN`` stays NaN and any other
+value of the wrong type becomes null.
 """
 
 from __future__ import annotations
@@ -10,36 +9,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Options for the validity parse: strict JSON except that bare NaN (and the
-# other non-numeric number tokens) are accepted.
-_STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false",
-           "allowNonNumericNumbers": "true", "mode": "PERMISSIVE",
-           "columnNameOfCorruptRecord": "_corrupt_record"}
+_WHITE = " \t\r\n\f\u000b"
 
 
 def is_blank(text: Column) -> Column:
     """True for an empty or whitespace-only line."""
-    return F.trim(text, F.lit(" \t\r\n\f\u000b")) == F.lit("")
+    return F.trim(text, F.lit(_WHITE)) == F.lit("")
 
 
-def json_object_probe(text: Column) -> Column:
-    """A parse that keeps only a corrupt-record column: the parser tokenises
-    the whole value (catching truncation) without building any field, and
-    no field type can mismatch.  Null for blank text."""
-    return F.from_json(text, "struct<_corrupt_record:string>", _STRICT)
+def _is_value(text: Column, allow_nan: bool) -> Column:
+    """True when the text is one object or null, and nothing else.
 
-
-def probe_is_object(probe: Column, text: Column) -> Column:
-    """True when the probe parsed cleanly and the text is braced, which
-    rejects arrays, scalars and trailing junk after a closing brace."""
-    trimmed = F.trim(text, F.lit(" \t\r\n\f\u000b"))
-    return (probe.isNotNull() & probe["_corrupt_record"].isNull()
-            & trimmed.startswith("{") & trimmed.endswith("}"))
+    It is read as the first of two array elements, so text behind it makes the
+    array invalid or longer; no field is built.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<_none:string>>",
+                           {"allowNonNumericNumbers": str(allow_nan).lower(), "allowSingleQuotes": "false"})
+    return F.coalesce(F.size(elements) == 2, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object (bare NaN allowed)."""
-    return probe_is_object(json_object_probe(text), text)
+    # The parser takes infinities wherever it takes NaN; lines that may hold one are read strictly.
+    strict = _is_value(F.replace(text, F.lit("NaN"), F.lit("0")), False)
+    value = F.when(text.rlike("INF|Infinity"), strict).otherwise(_is_value(text, True))
+    return F.trim(text, F.lit(_WHITE)).startswith("{") & value
+
+
+def as_text(value: Column) -> Column:
+    """A variant as text if it is a string."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
+def as_identifier(value: Column) -> Column:
+    """A variant as text if it is a string or a decimal number."""
+    return F.when(F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL)"), F.variant_get(value, "$", "string"))
 
 
 def _unquote(value: Column) -> Column:
@@ -50,7 +54,10 @@ def _unquote(value: Column) -> Column:
 
 def as_double(value: Column) -> Column:
     """A text cell as double: numbers and quoted numbers parse, NaN stays NaN."""
-    return _try_cast(_unquote(value), "double")
+    plain = _unquote(value)
+    # Casts alone would also take words such as "12d" or "Infinity".
+    numeric = F.translate(plain, "0123456789+-.eE ", "").isin("", "NaN")
+    return F.when(numeric, _try_cast(plain, "double"))
 
 
 def as_long(value: Column) -> Column:

@@ -16,23 +16,28 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamtrail.operators.observations import KNOWN_JAM_KEYS, observations
+from jamtrail.operators.observations import DOCUMENTED_JAM_KEYS, keys_in_use, observations
 from jamtrail.schemas import APPENDED_COLUMNS, DEFAULT_COLUMNS, LIFETIME_COLUMNS
 
 ENDPOINTS = ("x1", "y1", "x2", "y2")
 
 
 def check_columns(columns: Iterable[str]) -> list[str]:
-    """Validate a requested column list before any job runs."""
+    """A requested column list, in which no name may repeat."""
     columns = list(columns)
-    unknown = [c for c in columns if c not in KNOWN_JAM_KEYS]
-    if unknown:
-        raise ValueError(f"unknown jam field(s) requested: {unknown}")
     if len(set(columns)) != len(columns):
         raise ValueError(f"duplicate column in request: {columns}")
     return columns
 
 
+def check_keys(valid_lines: DataFrame, columns: Iterable[str]) -> None:
+    """Raise an error if a requested field is neither documented nor a key of any jam."""
+    new = [c for c in columns if c not in DOCUMENTED_JAM_KEYS]
+    unknown = set(new) - keys_in_use(valid_lines, new) if new else set()
+    if unknown:
+        raise ValueError(f"unknown jam field(s) requested: {sorted(unknown)}")
+
+
 def partial_lifetimes(obs: DataFrame, columns: Iterable[str] = DEFAULT_COLUMNS,
                       by: Sequence[str] = ("uuid",)) -> DataFrame:
     """Per uuid (or per ``by`` keys, e.g. uuid and path): tiempo_min,

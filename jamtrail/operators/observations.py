@@ -14,65 +14,70 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jamtrail.functions.geometry import line_endpoints
-from jamtrail.functions.json import as_double, as_long
+from jamtrail.functions.json import as_double, as_identifier, as_long, as_text
 from jamtrail.functions.time import parse_snapshot_time
-from jamtrail.schemas import (FEED_LINE_SCHEMA, JAM_ATTRIBUTE_TYPES, OBSERVATION_COLUMNS, POINT_TEXT,
-                              TIME_KEY)
-
-# Jam keys that may be requested as lifetime columns beyond the typed
-# attributes; all are read as text unless listed with a type here.
-EXTRA_JAM_KEYS = {
-    "country": T.StringType(),
-    "blockingAlertUuid": T.StringType(),
-    "blockDescription": T.StringType(),
-    "id": T.LongType(),
-    "blockExpiration": T.LongType(),
-    "blockingAlertID": T.LongType(),
-    "blockStartTime": T.LongType(),
-    "blockUpdate": T.LongType(),
-}
-
-KNOWN_JAM_KEYS = {**JAM_ATTRIBUTE_TYPES, **EXTRA_JAM_KEYS}
-
-
-def feed_line_schema(extra_keys: Iterable[str] = ()) -> T.StructType:
-    """The read schema, widened with any extra jam keys requested."""
-    extra = [k for k in extra_keys if k not in JAM_ATTRIBUTE_TYPES and k != "line"]
-    if not extra:
-        return FEED_LINE_SCHEMA
-    jam = T.StructType(
-        [T.StructField(name, T.StringType()) for name in JAM_ATTRIBUTE_TYPES]
-        + [T.StructField(name, T.StringType()) for name in extra]
-        + [T.StructField("line", T.ArrayType(POINT_TEXT))])
-    return T.StructType([T.StructField(TIME_KEY, T.StringType()),
-                         T.StructField("jams", T.ArrayType(jam))])
-
-
-def typed_jam_field(jam_field, name: str):
-    """A jam text field cast to its documented type."""
-    kind = KNOWN_JAM_KEYS.get(name, T.StringType())
+from jamtrail.schemas import CHECKED_TEXTS, DOCUMENT_SCHEMA, JAM_ATTRIBUTE_TYPES, OBSERVATION_COLUMNS, POINT_TEXT, TIME_KEY
+
+# Jam keys that the feed documents; any may be absent from an archive.
+DOCUMENTED_JAM_KEYS = frozenset(DOCUMENT_SCHEMA["jams"].dataType.elementType.names) | frozenset(JAM_ATTRIBUTE_TYPES)
+
+_NAN = {"allowNonNumericNumbers": "true"}
+
+
+def jam_schema(names: Iterable[str]) -> T.StructType:
+    """The read schema of one jam: the named fields and the polyline, as text if it is named itself."""
+    kinds = {n: T.VariantType() if n in CHECKED_TEXTS else T.StringType() for n in names}
+    kinds.setdefault("line", T.ArrayType(POINT_TEXT))
+    return T.StructType([T.StructField(n, kind) for n, kind in kinds.items()])
+
+
+def typed_jam_field(jam, name: str):
+    """A jam field cast to its documented type; fields beyond the lifetime
+    columns are text, nested ones compact JSON."""
+    value = jam.getField(name)
+    kind = JAM_ATTRIBUTE_TYPES.get(name)
+    if name in CHECKED_TEXTS:
+        return as_identifier(value) if name == "uuid" else as_text(value)
     if isinstance(kind, T.DoubleType):
-        return as_double(jam_field)
+        return as_double(value)
     if isinstance(kind, T.LongType):
-        return as_long(jam_field)
-    return jam_field
-
-
-def parse_snapshots(lines: DataFrame, extra_keys: Iterable[str] = ()) -> DataFrame:
-    """One row per line: path, line_no, tiempo_text, tiempo, jams."""
-    # The parse is its own projected column: several fields are read from it,
-    # and the optimizer keeps an expensive expression that is used more than
-    # once in its own projection instead of inlining (re-parsing) it.
-    parsed = lines.select("path", "line_no",
-                          F.from_json(F.col("text"), feed_line_schema(extra_keys),
-                                      {"allowNonNumericNumbers": "true"}).alias("_snapshot"))
+        return as_long(value)
+    return value
+
+
+def parse_snapshots(lines: DataFrame, names: Iterable[str] = ("uuid",)) -> DataFrame:
+    """One row per line: path, line_no, tiempo_text, tiempo, jams (with the named fields)."""
+    jam = jam_schema(names)
+    schema = T.StructType([T.StructField(TIME_KEY, T.StringType()), T.StructField("jams", T.ArrayType(jam))])
+    # One element that isn't an object makes the parser give up the whole
+    # array; such arrays are read element by element.
+    elements = F.from_json("text", "struct<jams:array<variant>>", _NAN)["jams"]
+    loose = F.transform(elements, lambda e: F.from_json(F.to_json(e), jam, _NAN))
+    snapshot = F.transform(F.array(F.from_json("text", schema, _NAN)),
+                           lambda s: F.struct(s[TIME_KEY].alias("tiempo_text"), F.coalesce(s["jams"], loose).alias("jams")))
+    # The optimizer moves no filter below a generator, so each line is parsed once.
+    parsed = lines.select("path", "line_no", F.explode_outer(snapshot).alias("_snapshot"))
     snap = F.col("_snapshot")
-    return parsed.select(
-        "path", "line_no",
-        snap[TIME_KEY].alias("tiempo_text"),
-        parse_snapshot_time(snap[TIME_KEY]).alias("tiempo"),
-        snap["jams"].alias("jams"),
-    )
+    return parsed.select("path", "line_no", snap["tiempo_text"].alias("tiempo_text"),
+                         parse_snapshot_time(snap["tiempo_text"]).alias("tiempo"), snap["jams"].alias("jams"))
+
+
+def snapshot_uuids(snapshots: DataFrame) -> DataFrame:
+    """path, line_no, tiempo and the uuids of each snapshot's jams."""
+    return snapshots.select("path", "line_no", "tiempo",
+                            F.transform("jams", lambda jam: typed_jam_field(jam, "uuid")).alias("uuids"))
+
+
+def keys_in_use(lines: DataFrame, names: Iterable[str]) -> set[str]:
+    """Those of the names that some jam of the lines has as a key."""
+    jams = F.from_json("text", "struct<jams:array<map<string,string>>>", _NAN)["jams"]
+    names = list(names)
+
+    def held_by_any(name: str):
+        return F.bool_or(F.exists(jams, lambda jam: F.map_contains_key(jam, name)))
+
+    held = lines.agg(*[held_by_any(name).alias(f"key{i}") for i, name in enumerate(names)]).first()
+    return {n for n, found in zip(names, held, strict=True) if found}
 
 
 def snapshot_index(valid: DataFrame) -> DataFrame:
@@ -107,11 +112,11 @@ def observations(valid: DataFrame, attributes: Iterable[str] | None = None) -> D
     names = list(attributes) if attributes is not None else [
         c for c in OBSERVATION_COLUMNS
         if c not in ("path", "line_no", "jam_pos", "tiempo", "x1", "y1", "x2", "y2")]
-    exploded = explode_jams(parse_snapshots(valid, extra_keys=names))
+    exploded = explode_jams(parse_snapshots(valid, names))
     jam = F.col("jam")
-    cols = [typed_jam_field(jam[name], name).alias(name) for name in names]
-    return exploded.select("path", "line_no", "jam_pos", "tiempo", *cols,
-                           *line_endpoints(jam["line"]))
+    cols = [typed_jam_field(jam, name).alias(name) for name in names]
+    line = F.from_json(jam["line"], T.ArrayType(POINT_TEXT), _NAN) if "line" in names else jam["line"]
+    return exploded.select("path", "line_no", "jam_pos", "tiempo", *cols, *line_endpoints(line))
 
 
 def jam_observations(valid: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamtrail.functions.json import is_blank, json_object_probe, probe_is_object
+from jamtrail.functions.json import is_blank, is_json_object
 from jamtrail.functions.text import matches_any_glob
 from jamtrail.operators.joins import bounded_rows, filter_by_key_set
 from jamtrail.schemas import MIN_FILE_BYTES
@@ -39,10 +39,7 @@ def line_flags(lines: DataFrame) -> DataFrame:
     """Adds ``blank`` (empty or whitespace-only) and ``bad`` (neither blank
     nor a JSON object) to each line."""
     blank = is_blank(F.col("text"))
-    probed = lines.withColumn("_probe", json_object_probe(F.col("text")))
-    return (probed.withColumn("blank", blank)
-            .withColumn("bad", ~blank & ~probe_is_object(F.col("_probe"), F.col("text")))
-            .drop("_probe"))
+    return lines.withColumns({"blank": blank, "bad": ~blank & ~is_json_object(F.col("text"))})
 
 
 def file_line_counts(lines: DataFrame) -> DataFrame:

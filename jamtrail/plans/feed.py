@@ -24,7 +24,7 @@ from jamtrail.sources.tables import feed_tables, read_table
 
 # Globs selecting the whole archive; they overlap (hourly files match two of
 # them) and one matches nothing, which must leave results unchanged.
-ARCHIVE_GLOBS = ("feed/**/*.json", "feed/*/*/*/*.json", "feed/live/*.json", "archive/none/*.json")
+ARCHIVE_GLOBS = ("**/*.json", "feed/*/*/*/*.json", "feed/live/*.json", "archive/none/*.txt")
 
 CUSTOM_COLUMNS = ("uuid", "city", "speedKMH", "delay")
 
@@ -66,6 +66,15 @@ def lifetimes_custom_columns(spark: SparkSession, base: str) -> DataFrame:
     return read_lifetimes_csv(spark, f"{work}/lifetimes.csv", CUSTOM_COLUMNS)
 
 
+def lifetimes_any_jam_field(spark: SparkSession, base: str) -> DataFrame:
+    """The lifetime job with keys beyond the usual columns, a nested one among them."""
+    files, lines = feed_tables(spark, base)
+    columns = ["uuid", "street", "segments", "blockDescription"]
+    work = new_work_dir(spark, "lifetimes-fields")
+    run_lifetime_job(files, lines, ARCHIVE_GLOBS, f"{work}/lifetimes.csv", columns=columns)
+    return read_lifetimes_csv(spark, f"{work}/lifetimes.csv", columns)
+
+
 def jam_lifetimes_resume(spark: SparkSession, base: str) -> DataFrame:
     """Build lifetimes in file batches, stop after two commits, then restart
     with the same arguments and run to the end."""
@@ -144,8 +153,7 @@ def sightings_per_jam(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_active_jams(spark: SparkSession, base: str) -> DataFrame:
-    snaps = ob.parse_snapshots(valid_feed(spark, base))
-    return rp.hourly_active_jams(snaps.select("tiempo", F.col("jams.uuid").alias("uuids")))
+    return rp.hourly_active_jams(ob.snapshot_uuids(ob.parse_snapshots(valid_feed(spark, base))))
 
 
 def snapshot_gaps(spark: SparkSession, base: str) -> DataFrame:
@@ -275,10 +283,14 @@ def _sql_long(expr: str) -> str:
     return f"CASE WHEN regexp_full_match({expr}, {_INT_RE}) THEN TRY_CAST({expr} AS BIGINT) END"
 
 
+def _sql_text(key: str, types: str = "'VARCHAR'") -> str:
+    return f"CASE WHEN json_type(jam, '$.{key}') IN ({types}) THEN json_extract_string(jam, '$.{key}') END"
+
+
 _JAM_SQL_FIELDS = {
-    "uuid": "json_extract_string(jam, '$.uuid')",
-    "city": "json_extract_string(jam, '$.city')",
-    "endNode": "json_extract_string(jam, '$.endNode')",
+    "uuid": _sql_text("uuid", "'VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE'"),
+    "city": _sql_text("city"),
+    "endNode": _sql_text("endNode"),
     "speed": _sql_double("json_extract_string(jam, '$.speed')"),
     "speedKMH": _sql_double("json_extract_string(jam, '$.speedKMH')"),
     **{k: _sql_long(f"json_extract_string(jam, '$.{k}')")

@@ -26,9 +26,8 @@ from jamtrail.sources.csv import read_csv, write_csv
 
 def lifetime_schema_for(columns: Sequence[str]) -> T.StructType:
     """Schema of a lifetime table with the given attribute columns."""
-    from jamtrail.operators.observations import KNOWN_JAM_KEYS
     by_name = {f.name: f for f in LIFETIME_SCHEMA.fields}
-    fields = [by_name.get(c, T.StructField(c, KNOWN_JAM_KEYS[c])) for c in columns]
+    fields = [by_name.get(c, T.StructField(c, T.StringType())) for c in columns]
     return T.StructType(fields + [by_name[c] for c in lt.APPENDED_COLUMNS])
 
 
@@ -44,12 +43,15 @@ def run_lifetime_job(files: DataFrame, lines: DataFrame, patterns: Iterable[str]
     """Compute lifetimes of the files matched by ``patterns`` and write them
     as a headed CSV in column order; optionally report skipped files.
 
-    An unknown column fails here, before anything is read or written.
+    Any key of the archive's jams can be a column.  A column that is neither
+    documented nor such a key fails before anything is written.
     """
     columns = lt.check_columns(columns)
     patterns = list(patterns)
     verdicts = validity.materialize_verdicts(validity.file_verdicts(files, lines, patterns, min_bytes))
-    table = lt.jam_lifetimes(validity.lines_not_in(lines, verdicts, patterns), columns)
+    valid = validity.lines_not_in(lines, verdicts, patterns)
+    lt.check_keys(valid, columns)
+    table = lt.jam_lifetimes(valid, columns)
     write_csv(table, output, lifetime_output_columns(columns))
     if rejected_output is not None:
         write_csv(validity.rejected_from_verdicts(verdicts), rejected_output)

@@ -1,9 +1,9 @@
 """Column layouts, constants and read schemas of the jam feed.
 
 The feed's JSON is loosely typed: numbers sometimes arrive quoted, ``NaN``
-appears as a bare token and ``uuid`` is sometimes a bare integer.  The read
-schema therefore takes every scalar jam field as text and the typed columns
-are derived with lenient casts (see ``functions.json``).
+appears as a bare token and ``uuid`` is sometimes a bare integer.  Jam fields
+are therefore read as text, or with their type where it matters, and the typed
+columns are derived with lenient casts (see ``functions.json``).
 """
 
 from __future__ import annotations
@@ -45,6 +45,9 @@ MODEL_FEATURES = ("speed", "severity", "level", "length", "roadType", "delay", "
                   "x1", "y1", "x2", "y2")
 LABEL = "duracion"
 
+# Jam texts that count as missing unless the feed sends them as text (uuid also as a number).
+CHECKED_TEXTS = ("uuid", "city", "endNode")
+
 # Typed attribute columns of a jam, as read from the feed.
 JAM_ATTRIBUTE_TYPES = {
     "uuid": T.StringType(),
@@ -59,22 +62,10 @@ JAM_ATTRIBUTE_TYPES = {
     "delay": T.LongType(),
     "updateMillis": T.LongType(),
     "pubMillis": T.LongType(),
-    "street": T.StringType(),
-    "turnType": T.StringType(),
 }
 
 POINT_TEXT = T.StructType([T.StructField("x", T.StringType()), T.StructField("y", T.StringType())])
 
-# Read schema for one feed line: only the fields any job uses, all scalars as
-# text so that quoted numbers, bare NaN and integer uuids survive the parse.
-FEED_LINE_SCHEMA = T.StructType([
-    T.StructField(TIME_KEY, T.StringType()),
-    T.StructField("jams", T.ArrayType(T.StructType(
-        [T.StructField(name, T.StringType()) for name in JAM_ATTRIBUTE_TYPES]
-        + [T.StructField("line", T.ArrayType(POINT_TEXT))]
-    ))),
-])
-
 LIFETIME_SCHEMA = T.StructType(
     [T.StructField(name, JAM_ATTRIBUTE_TYPES[name]) for name in DEFAULT_COLUMNS]
     + [T.StructField("tiempo_min", T.TimestampNTZType()),

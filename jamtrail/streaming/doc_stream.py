@@ -19,12 +19,13 @@ from jamtrail.plans.stored_tables import StoredTable, batch_folder, read_batches
 from jamtrail.schemas import SPARSE_THRESHOLD
 
 
-def read_document_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                         file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", file_glob)
+def read_document_stream(spark: SparkSession, path: str, schema: T.StructType,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of documents from the Parquet files at ``path`` (a folder or a pattern)."""
+    reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    return reader.load(path)
 
 
 class DocumentStream:

@@ -20,8 +20,13 @@ def is_blank(text: str) -> bool:
 
 
 def parse_object(text: str):
+    def constant(name):
+        if name != "NaN":
+            raise ValueError(name)
+        return math.nan
+
     try:
-        value = json.loads(text)
+        value = json.loads(text, parse_constant=constant)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
@@ -41,7 +46,7 @@ def as_double(v):
         return None
     if isinstance(v, (int, float)):
         return float(v)
-    if isinstance(v, str):
+    if isinstance(v, str) and re.fullmatch(r"[-+.0-9eE ]+|NaN", v):
         try:
             return float(v.strip())
         except ValueError:
@@ -61,15 +66,13 @@ def as_long(v):
 
 
 def as_text(v):
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
+    return v if isinstance(v, str) else None
+
+
+def as_identifier(v):
+    if isinstance(v, int) and not isinstance(v, bool):
         return str(v)
-    return None
+    return as_text(v)
 
 
 def valid_lines(files, lines, min_bytes=50):
@@ -91,7 +94,7 @@ def observations(valid):
             jam = jam if isinstance(jam, dict) else {}
             row = {"path": path, "line_no": line_no, "jam_pos": pos, "tiempo": t}
             for k in TEXT_FIELDS:
-                row[k] = as_text(jam.get(k))
+                row[k] = as_identifier(jam.get(k)) if k == "uuid" else as_text(jam.get(k))
             for k in DOUBLE_FIELDS:
                 row[k] = as_double(jam.get(k))
             for k in LONG_FIELDS:

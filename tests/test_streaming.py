@@ -85,3 +85,13 @@ def test_publishing_less_often_gives_the_same_final_table(spark, tmp_dir):
     stream.run(read_line_stream(spark, incoming + "/*", max_files_per_trigger=1), f"{state}/checkpoint")
     lines = spark.createDataFrame([row for g in ARRIVALS for row in g], FEED_LINES_SCHEMA)
     assert {r.uuid for r in stream.published("lifetimes").collect()} == set(batch_lifetimes(spark, lines, files))
+
+
+def test_a_batch_of_one_bad_line_takes_its_file_back(spark, tmp_dir):
+    files = spark.createDataFrame(LISTING, "path string, size_bytes bigint")
+    incoming, state = f"{tmp_dir}/incoming", f"{tmp_dir}/state"
+    for i, group in enumerate([ARRIVALS[0], [("feed/b.json", 2, "{")]]):
+        spark.createDataFrame(group, FEED_LINES_SCHEMA).coalesce(1).write.parquet(f"{incoming}/part{i}")
+        stream = FeedStream(spark, state, files, ["lifetimes"])
+        stream.run(read_line_stream(spark, incoming + "/*", max_files_per_trigger=1), f"{state}/checkpoint")
+        assert {r.uuid for r in stream.published("lifetimes").collect()} == ({"A", "B"} if i == 0 else {"A"})
