@@ -31,8 +31,8 @@ from jamtrail.llm.tables import connected_components, free_name, stored
 from jamtrail.llm.text_batches import ALPHANUMERIC, Words, mix, text_slices
 
 #: A cluster is cut into blocks of about this many texts and n-grams.
-BLOCK_TEXTS = 500
-BLOCK_GRAMS = 1_000_000
+BLOCK_TEXTS = 300
+BLOCK_GRAMS = 300_000
 
 
 def choose_bands(similarity: float, recall: float, hashes: int) -> tuple[int, int]:
@@ -106,7 +106,7 @@ def _linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     order = np.argsort(gram, kind="stable")
     gram, owner = gram[order], owner[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    width = 4096
+    width = 2048
     for start in range(0, int(gram[-1]) + 1 if len(gram) else 0, width):
         lo, hi = np.searchsorted(gram, [start, start + width])
         held = np.zeros((len(sets), width), np.float32)

@@ -28,7 +28,7 @@ from jamtrail.llm.tables import extended, stored
 from jamtrail.llm.text_batches import SPACED, Words, text_slices, word_bytes
 
 #: Words whose token ids a task remembers.
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 1_000_000
 
 _MARKS = ".,;:!?*$%&#"
 _LOWER = word_bytes([], True)
@@ -89,7 +89,8 @@ class WordTokenizer:
         kinds, first, kind = np.unique(words.span_hashes(words.starts, words.ends), return_index=True, return_inverse=True)
         if len(self.hashes) > KNOWN_WORDS:
             self._forget()
-        new = ~np.isin(kinds, self.hashes, assume_unique=True)
+        place = np.searchsorted(self.hashes, kinds)
+        new = np.append(self.hashes, np.uint64(0))[place] != kinds
         text = np.searchsorted(words.bounds, first[new], side="right") - 1
         spans = [(offsets[t] + a, offsets[t] + b) for t, (a, b) in zip(text, map(words.raw_range, first[new], text), strict=True)]
         self._learn(kinds[new], [spaced[a:b].tobytes().decode() for a, b in spans])

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are taken in slices of about this many bytes, which bounds the memory of the arrays made from them.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20240301).integers(1, 2**63, 256, dtype=np.uint64)
@@ -50,6 +50,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int =
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Python workers are kept for later tasks, but their free memory needn't be.
+    pa.default_memory_pool().release_unused()
 
 
 def word_groups(texts: pa.Array, byte_map: np.ndarray) -> Iterator[Words]:
