@@ -93,12 +93,13 @@ def assign_split(df: DataFrame, key: str = "uuid", seed: int = 0, train_frac: fl
 
 def exact_median(df: DataFrame, column: str) -> float | None:
     """The median (mean of the two middle values for an even count), found
-    by a distributed rank rather than by gathering the values."""
-    vals = df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
-    n = vals.count()
-    if n == 0:
+    by a distributed rank of the distinct values, so that a value that many
+    rows share is one row to sort."""
+    values = df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = exclusive_prefix_sum(values, ["_v"], "_n", "_before")
+    n = ranked.agg(F.sum("_n")).first()[0]
+    if not n:
         return None
-    lo, hi = (n - 1) // 2, n // 2
-    ranked = exclusive_prefix_sum(vals, ["_v"], F.lit(1), "_r")
-    picked = ranked.where(F.col("_r").isin(lo, hi)).agg(F.avg("_v")).first()[0]
-    return float(picked)
+    held = [(F.col("_before") <= rank) & (F.col("_before") + F.col("_n") > rank) for rank in ((n - 1) // 2, n // 2)]
+    middle = ranked.agg(*[F.max(F.when(here, F.col("_v"))) for here in held]).first()
+    return float(middle[0] + middle[1]) / 2

@@ -283,6 +283,46 @@ def jam_sessions(obs: DataFrame, max_gap_seconds: float = 1_800.0) -> DataFrame:
             .withColumn("duration_seconds", seconds_between(F.col("session_start"), F.col("session_end"))))
 
 
+def jam_reappearance_intervals(sessions: DataFrame) -> DataFrame:
+    """Per jam the number of its sessions, the days on which they start, and
+    the spread of the gaps between them, to tell recurring congestion from
+    one-off events.  ``sessions`` are those of ``jam_sessions``."""
+    in_order = Window.partitionBy("uuid").orderBy("session_no")
+    gap = seconds_between(F.lag("session_end").over(in_order), F.col("session_start"))
+    quartiles = F.percentile("gap", [0.25, 0.5, 0.75])
+    spread = sessions.withColumn("gap", gap).groupBy("uuid").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct(F.to_date("session_start")).alias("start_days"),
+        F.min("gap").alias("min_gap"), quartiles.alias("q"), F.max("gap").alias("max_gap"))
+    return spread.select("uuid", "sessions", "start_days", "min_gap", F.col("q")[0].alias("q1_gap"),
+                         F.col("q")[1].alias("median_gap"), F.col("q")[2].alias("q3_gap"), "max_gap")
+
+
+def congestion_vs_usual(obs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each city's mean queue length per hour beside the median of that
+    weekday and hour, to find unusual congestion.
+
+    Copies of a sighting count once.  Hours with snapshots in which a city had
+    no jam count as 0 in its median; the values of one weekday and hour are as
+    many as the archive has weeks.
+    """
+    first = F.min(F.struct("path", "line_no", "jam_pos", "city", "length")).alias("s")
+    sightings = (obs.where(F.col("uuid").isNotNull() & F.col("tiempo").isNotNull()).groupBy("uuid", "tiempo").agg(first)
+                 .where(F.col("s.city") != "NONE"))
+    hours = (snapshots.where(F.col("tiempo").isNotNull()).groupBy(hour_of(F.col("tiempo")).alias("hour"))
+             .agg(F.count_distinct("tiempo").alias("times")))
+    slot = [F.dayofweek("hour").alias("weekday"), F.hour("hour").alias("hour_of_day")]
+    slots = hours.groupBy(*slot).agg(F.count(F.lit(1)).alias("n"))
+    metres = F.sum(F.coalesce(F.col("s.length"), F.lit(0)))
+    cities = (sightings.groupBy(F.col("s.city").alias("city"), hour_of(F.col("tiempo")).alias("hour")).agg(metres.alias("metres"))
+              .join(hours, "hour").select("city", "hour", (F.col("metres") / 1000 / F.col("times")).alias("km"), *slot))
+    usual = cities.groupBy("city", "weekday", "hour_of_day").agg(F.collect_list("km").alias("seen")).join(slots, ["weekday", "hour_of_day"])
+    all_km = F.sort_array(F.concat("seen", F.array_repeat(F.lit(0.0), (F.col("n") - F.size("seen")).cast("int"))))
+    usual = usual.withColumn("all_km", all_km).select(
+        "city", "weekday", "hour_of_day",
+        ((F.get("all_km", F.expr("int((n - 1) div 2)")) + F.get("all_km", F.expr("int(n div 2)"))) / 2).alias("usual_km"))
+    return cities.join(usual, ["city", "weekday", "hour_of_day"]).select("city", "hour", "km", "usual_km")
+
+
 def collector_coverage(index: DataFrame) -> DataFrame:
     """Per collector and day of hourly file: snapshot lines and the number
     of distinct hours that delivered any."""

@@ -117,8 +117,10 @@ def merge_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     table.replace(prior_lifetimes(spark, base).where(F.col("uuid").isNotNull()))
     feed_lifetimes(spark, base).write.parquet(f"{work}/new")
     new = spark.read.schema(LIFETIME_SCHEMA).parquet(f"{work}/new")
-    table.replace(lt.merge_lifetimes(table.read(), new))
-    table.replace(lt.merge_lifetimes(table.read(), new))
+    for _ in range(2):
+        # The note names the merged input, so merging it again costs nothing.
+        if table.current_meta() != f"{work}/new":
+            table.replace(lt.merge_lifetimes(table.read(), new), f"{work}/new")
     return table.read()
 
 
@@ -194,6 +196,17 @@ def jam_session_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     return lt.session_lifetimes(rp.with_session_numbers(obs))
 
 
+def jam_reappearance_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """How regularly each jam comes back after more than 30 minutes away."""
+    return rp.jam_reappearance_intervals(rp.jam_sessions(feed_observations(spark, base)))
+
+
+def congestion_vs_usual(spark: SparkSession, base: str) -> DataFrame:
+    """Queue length per city and hour beside what is usual at that weekday and hour."""
+    valid = valid_feed(spark, base)
+    return rp.congestion_vs_usual(ob.jam_observations(valid), ob.snapshot_index(valid))
+
+
 def road_segment_hotspots(spark: SparkSession, base: str) -> DataFrame:
     return rp.road_segment_hotspots(feed_observations(spark, base))
 

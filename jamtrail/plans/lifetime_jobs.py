@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from jamtrail.operators import lifetimes as lt
 from jamtrail.operators import validity
+from jamtrail.operators.ordering import exclusive_prefix_sum
 from jamtrail.plans.stored_tables import StoredTable
 from jamtrail.schemas import DEFAULT_COLUMNS, LIFETIME_SCHEMA, MIN_FILE_BYTES, lifetime_output_columns
 from jamtrail.session import run_stamp
@@ -108,13 +109,18 @@ class ResumableLifetimeJob:
         return self.final_table().current_version() is not None
 
     # -- planning ----------------------------------------------------------
-    def plan(self, files: DataFrame) -> DataFrame:
-        """Remaining readable files with a batch number: (path, size_bytes, batch_no)."""
-        listed = validity.select_files(files, self.patterns).select("path", "size_bytes").distinct()
+    def plan(self, files: DataFrame) -> tuple[DataFrame, list[tuple[str, str]]]:
+        """Remaining readable files (path, size_bytes), and the first and last path of each batch.
+
+        A batch is a range of paths with about ``batch_bytes`` of files, so its
+        lines are found by a condition on the path alone.
+        """
+        listed = validity.select_files(files, self.patterns).groupBy("path").agg(F.max("size_bytes").alias("size_bytes"))
         remaining = listed.join(self.committed().select("path"), "path", "left_anti")
-        total = remaining.agg(F.sum("size_bytes")).first()[0] or 0
-        n = max(1, -(-int(total) // self.batch_bytes))
-        return remaining.withColumn("batch_no", F.pmod(F.xxhash64("path"), F.lit(n)))
+        before = exclusive_prefix_sum(remaining, ["path"], F.col("size_bytes"), "before")
+        batches = before.groupBy(F.expr(f"before div {self.batch_bytes}").alias("batch")).agg(
+            F.min("path").alias("first"), F.max("path").alias("last")).orderBy("batch").collect()
+        return remaining, [(b["first"], b["last"]) for b in batches]
 
     # -- running -----------------------------------------------------------
     def run(self, files: DataFrame, lines: DataFrame, max_batches: int | None = None) -> bool:
@@ -124,23 +130,20 @@ class ResumableLifetimeJob:
         """
         if self.is_finished():
             return True
-        plan = self.plan(files)
-        batch_numbers = [r[0] for r in plan.select("batch_no").distinct().orderBy("batch_no").collect()]
+        remaining, ranges = self.plan(files)
         run_id = run_stamp()
-        done = 0
-        for b in batch_numbers:
-            if max_batches is not None and done >= max_batches:
+        for number, (first, last) in enumerate(ranges):
+            if max_batches is not None and number >= max_batches:
                 return False
-            batch_files = plan.where(F.col("batch_no") == b).select("path", "size_bytes")
-            self._commit_batch(f"{run_id}-{b:05d}", batch_files, files, lines)
-            done += 1
+            here = F.col("path").between(first, last)
+            self._commit_batch(f"{run_id}-{number:05d}", remaining.where(here), lines.where(here))
         self._finish()
         return True
 
-    def _commit_batch(self, batch_id: str, batch_files: DataFrame, files: DataFrame, lines: DataFrame) -> None:
-        batch_lines = lines.join(batch_files.select("path"), "path", "left_semi")
-        batch_listing = files.join(batch_files.select("path"), "path", "left_semi")
-        valid = validity.valid_lines(batch_listing, batch_lines, self.patterns, self.min_bytes)
+    def _commit_batch(self, batch_id: str, batch_files: DataFrame, batch_lines: DataFrame) -> None:
+        # Files of the range that were committed before are missing from the listing, so their lines are left out.
+        verdicts = validity.materialize_verdicts(validity.file_verdicts(batch_files, batch_lines, self.patterns, self.min_bytes))
+        valid = validity.lines_not_in(batch_lines, verdicts, self.patterns)
         partial = lt.partial_lifetimes(lt.observations_for(valid, self.columns), self.columns)
         partial.write.parquet(f"{self.state_dir}/partials/{batch_id}")
         (batch_files.select(F.lit(batch_id).alias("batch"), "path").coalesce(1)

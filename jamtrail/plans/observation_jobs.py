@@ -4,10 +4,11 @@ Steps, all as DataFrame writes under an output folder:
 
 1. ``trimmed/``     each kept document without envelope and noisy jam
                     fields, stamped with ``fecha`` (JSON, one record each);
-2. ``snapshots/``   one headed CSV of jams per snapshot (partitioned by path);
-3. ``concatenated/`` all jam rows in (path, position) order as one CSV table;
-4. ``null_profile/`` the missing fraction of every candidate column;
-5. ``clean/``       the final table: sparse columns and incomplete rows
+2. ``rows/``        all jam rows, which the later steps read;
+3. ``snapshots/``   one headed CSV of jams per snapshot (partitioned by path);
+4. ``concatenated/`` all jam rows in (path, position) order as one CSV table;
+5. ``null_profile/`` the missing fraction of every candidate column;
+6. ``clean/``       the final table: sparse columns and incomplete rows
                     dropped, names lower-cased, ``row_index`` kept.
 
 ``row_index`` is each row's position among all jam rows ordered by path and
@@ -28,7 +29,7 @@ from jamtrail.operators import documents as dc
 from jamtrail.operators.joins import join_bounded
 from jamtrail.operators.ordering import exclusive_prefix_sum
 from jamtrail.schemas import MISSING_TOKENS, SPARSE_THRESHOLD
-from jamtrail.sources.csv import read_csv, write_csv
+from jamtrail.sources.csv import EXACT_OPTIONS, read_csv, write_csv
 
 KEY_COLUMNS = ("path", "jam_pos")
 
@@ -63,13 +64,17 @@ class CleanResult:
     dropped_columns: list[str]
 
 
-def clean_observations(docs: DataFrame, year: str, threshold: float = SPARSE_THRESHOLD) -> CleanResult:
+def clean_observations(docs: DataFrame, year: str, threshold: float = SPARSE_THRESHOLD,
+                       rows: DataFrame | None = None) -> CleanResult:
     """Profile, drop sparse columns (missing fraction >= threshold), lower-case
-    names and drop incomplete rows.  One profiling action; lazy otherwise."""
-    rows = candidate_rows(docs, year)
+    names and drop incomplete rows.  One profiling action; lazy otherwise.
+    ``rows`` may give the documents' ``candidate_rows`` if they exist already."""
+    rows = candidate_rows(docs, year) if rows is None else rows
     columns = candidate_columns(rows)
     profile = cl.null_profile(rows, columns)
-    dropped = cl.sparse_columns(profile.collect(), threshold)
+    shares = profile.collect()
+    profile = docs.sparkSession.createDataFrame(shares, profile.schema)
+    dropped = cl.sparse_columns(shares, threshold)
     kept = [c for c in columns if c not in dropped]
     indexed = with_row_index(rows, docs, year)
     table = cl.lowercase_columns(indexed.select("row_index", *kept))
@@ -81,15 +86,18 @@ def run_observation_job(docs: DataFrame, year: str, output: str,
                         threshold: float = SPARSE_THRESHOLD, write_steps: bool = True) -> CleanResult:
     """Run every step and write its output under ``output``."""
     output = output.rstrip("/")
+    rows = None
     if write_steps:
         kept = dc.kept_documents(docs, year)
         dc.trim_documents(kept).write.json(f"{output}/trimmed")
-        rows = cl.nested_to_text(dc.unfiltered_observations(kept))
-        (rows.withColumn("snapshot", F.col("path")).repartition("snapshot")
-         .write.partitionBy("snapshot")
-         .options(header="true", escape='"').csv(f"{output}/snapshots"))
-        write_csv(rows.orderBy(*KEY_COLUMNS), f"{output}/concatenated")
-    result = clean_observations(docs, year, threshold)
+        flat = cl.nested_to_text(dc.unfiltered_observations(kept))
+        flat.write.parquet(f"{output}/rows")
+        flat = docs.sparkSession.read.schema(flat.schema).parquet(f"{output}/rows")
+        (flat.withColumn("snapshot", F.col("path")).repartition("snapshot")
+         .write.partitionBy("snapshot").options(**EXACT_OPTIONS).csv(f"{output}/snapshots"))
+        write_csv(flat.orderBy(*KEY_COLUMNS), f"{output}/concatenated")
+        rows = cl.sentinel_to_null(flat, MISSING_TOKENS, skip=KEY_COLUMNS)
+    result = clean_observations(docs, year, threshold, rows)
     write_csv(result.profile, f"{output}/null_profile")
     write_csv(result.table.orderBy("row_index"), f"{output}/clean")
     return result

@@ -46,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, set up if missing.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); only a
-    session without one gets a fresh local folder, which is what tests use.
+    local session without one gets a fresh local folder, as in tests.
     """
     try:
         sc = spark.sparkContext
@@ -63,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="jamtrail-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

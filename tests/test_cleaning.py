@@ -1,8 +1,12 @@
-"""Null cleaning on a hand-built twenty-row table."""
+"""Null cleaning on a hand-built twenty-row table, and the files of the observation job."""
 
+from conftest import data_dir
 from pyspark.sql import functions as F
 
 from jamtrail.operators import cleaning as cl
+from jamtrail.plans import observation_jobs as oj
+from jamtrail.sources.csv import EXACT_OPTIONS
+from jamtrail.sources.tables import read_table
 
 
 def test_twenty_rows(spark):
@@ -39,3 +43,12 @@ def test_sampled_profile_error_bound(spark):
     for r in sampled:
         p, m = exact[r.column], r.sampled_rows
         assert m > 0 and abs(r.null_fraction - p) <= 3 * math.sqrt(p * (1 - p) / m) + 1 / m
+
+
+def test_snapshot_files_keep_padded_text(spark, tmp_dir):
+    docs = read_table(spark, data_dir("sf0.001"), "snapshot_docs")
+    padded = docs.withColumn("jams", F.transform("jams", lambda jam: jam.withField("street", F.lit("  a street  "))))
+    oj.run_observation_job(padded, "2024", tmp_dir + "/out")
+    for step in ("snapshots", "concatenated"):
+        rows = spark.read.options(**EXACT_OPTIONS).csv(f"{tmp_dir}/out/{step}").select("street").distinct().collect()
+        assert [r.street for r in rows] == ["  a street  "]

@@ -14,6 +14,7 @@ from jamtrail.operators import lifetimes as lt
 from jamtrail.operators import observations as ob
 from jamtrail.operators import validity as va
 from jamtrail.plans import feed
+from jamtrail.plans.lifetime_jobs import ResumableLifetimeJob
 from jamtrail.schemas import LIFETIME_COLUMNS
 from jamtrail.sources.tables import feed_tables
 
@@ -92,6 +93,16 @@ def test_resume_equals_one_pass(spark):
             assert same(resumed[u][c], once[u][c]), (u, c)
 
 
+def test_batches_are_path_ranges_that_reach_the_scan(spark, tmp_dir):
+    files, lines = feed_tables(spark, data_dir("sf0.01"))
+    total = files.agg(F.sum("size_bytes")).first()[0]
+    remaining, ranges = ResumableLifetimeJob(spark, tmp_dir, ["**"], batch_bytes=total // 4).plan(files)
+    assert 3 <= len(ranges) <= 5 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert remaining.where(F.col("path").between(ranges[0][0], ranges[-1][1])).count() == remaining.count()
+    plan = lines.where(F.col("path").between(*ranges[0]))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(path," in plan and "LessThanOrEqual(path," in plan
+
+
 def test_globs_overlap_and_unmatched(spark):
     files, lines = feed_tables(spark, data_dir("sf0.001"))
     a = lt.jam_lifetimes(va.valid_lines(files, lines, ["feed/**"])).collect()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from jamtrail.model import features as mf
 from jamtrail.model import mlp
-from jamtrail.model.training import TrainConfig
+from jamtrail.model.training import TrainConfig, predict
+from jamtrail.operators import encoding as enc
 from jamtrail.plans import models as pm
 from jamtrail.schemas import LABEL
 
@@ -97,8 +98,9 @@ def median_val_error(run):
     return split.where("share = 'validation'").agg(F.avg(F.abs(F.col(LABEL) - F.lit(med)))).first()[0]
 
 
-def test_learns_a_label_that_depends_on_the_features(spark):
-    rows = pm.model_rows(pm.prior_lifetimes(spark, data_dir("sf0.1"))).withColumn(
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_learns_a_label_that_depends_on_the_features(spark, scale):
+    rows = pm.model_rows(pm.prior_lifetimes(spark, data_dir(scale))).withColumn(
         LABEL, F.lit(3.0) * F.col("speed") + F.abs(F.col("delay")))
     run = pm.TrainingRun(spark, rows)
     history = run.train().history
@@ -106,8 +108,9 @@ def test_learns_a_label_that_depends_on_the_features(spark):
     assert history[-1][2] < 0.5 * median_val_error(run)
 
 
-def test_duration_model_is_no_worse_than_the_median(spark):
-    run = pm.TrainingRun(spark, pm.model_rows(pm.prior_lifetimes(spark, data_dir("sf0.01"))))
+@pytest.mark.parametrize(("scale", "shards"), [("sf0.01", 1), ("sf0.1", 1), ("sf0.01", 4)])
+def test_duration_model_is_no_worse_than_the_median(spark, scale, shards):
+    run = pm.TrainingRun(spark, pm.model_rows(pm.prior_lifetimes(spark, data_dir(scale))), config=TrainConfig(shards=shards))
     history = run.train().history
     assert len(history) == 100
     assert history[-1][2] <= 1.05 * median_val_error(run)
@@ -117,7 +120,7 @@ def test_duration_model_is_no_worse_than_the_median(spark):
 
 def test_sharded_training_averages_shards(spark):
     rows = small_rows(spark, lambda f: f[2] * 4 - f[3])
-    cfg = TrainConfig(epochs=4, rows_per_shard=30, sync_every=2)
+    cfg = TrainConfig(epochs=4, shards=4)
     run = pm.TrainingRun(spark, rows, config=cfg)
     model = run.train()
     assert [e for e, _, _ in model.history] == [0, 1, 2, 3]
@@ -125,3 +128,32 @@ def test_sharded_training_averages_shards(spark):
     assert model.history[-1][1] < model.history[0][1] * 1.5
     scored = run.test_predictions().collect()
     assert len(scored) == 120 - 96 and all(np.isfinite(r.prediction) for r in scored)
+
+
+def test_history_of_several_shards_describes_the_saved_model(spark):
+    rows = small_rows(spark, lambda f: f[2] * 4 - f[3])
+    run = pm.TrainingRun(spark, rows, config=TrainConfig(epochs=2, shards=3))
+    model = run.train()
+    scored = predict(model, run.split().where("share = 'validation'"))
+    error = scored.agg(F.avg(F.abs(F.col("prediction") - F.col(LABEL)))).first()[0]
+    assert model.history[-1][2] == pytest.approx(error)
+
+
+def test_median_of_a_value_that_most_rows_share(spark):
+    df = spark.createDataFrame([(0.0,)] * 501 + [(float(k),) for k in range(1, 500)], "v double")
+    assert mf.exact_median(df, "v") == 0.0
+
+
+def test_one_hot_keeps_values_apart_that_differ_in_case(spark):
+    df = spark.createDataFrame([("a", "Puebla"), ("b", "PUEBLA"), ("c", None), ("d", "x.y `z`")], "uuid string, city string")
+    out = enc.one_hot_encode(df, ["city"])
+    names = enc.indicator_columns(out, ["city"])
+    rows = {r[0]: list(r)[1:] for r in out.collect()}
+    assert len(names) == 3 and sum(rows["c"]) == 0
+    assert all(sum(rows[u]) == 1 for u in "abd") and len({tuple(v) for v in rows.values()}) == 4
+
+
+@pytest.mark.parametrize("query", ["duration_model_one_hot", "duration_model_ordinal", "duration_model_first_2000", "duration_model_from_feed"])
+def test_model_variants_report_every_epoch(spark, query):
+    history = getattr(pm, query)(spark, data_dir("sf0.001")).orderBy("epoch").collect()
+    assert [r.epoch for r in history] == list(range(100)) and all(np.isfinite(r.loss) for r in history)
