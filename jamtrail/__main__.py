@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     lt.add_argument("--columns", nargs="+", default=list(DEFAULT_COLUMNS))
     ob = sub.add_parser("observations", help="clean observations of a one-document tree")
     ob.add_argument("year_folder")
+    ob.add_argument("--corrupt", choices=["fail", "skip"], default="fail", help="what a corrupt document does")
     ob.add_argument("--output", required=True)
     tr = sub.add_parser("train", help="train the duration model on a lifetime CSV")
     tr.add_argument("lifetimes")
@@ -49,7 +50,7 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         from jamtrail.plans.observation_jobs import run_observation_job
         from jamtrail.sources.files import scan_snapshot_tree
         year = args.year_folder.rstrip("/").rsplit("/", 1)[-1]
-        run_observation_job(scan_snapshot_tree(spark, args.year_folder), year, args.output)
+        run_observation_job(scan_snapshot_tree(spark, args.year_folder, corrupt=args.corrupt), year, args.output)
     else:
         from jamtrail.model.training import TrainConfig
         from jamtrail.plans.lifetime_jobs import read_lifetimes_csv

@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 
 from jamtrail.functions.text import matches_any_glob
 from jamtrail.operators.joins import bounded_rows
-from jamtrail.schemas import DOCUMENT_SCHEMA
+from jamtrail.functions.json import is_json_object
+from jamtrail.schemas import DOCUMENT_SCHEMA, MIN_FILE_BYTES
 from jamtrail.session import local_path
 
 # Hadoop options that let local files whose names hold ':' be listed and read.
@@ -113,7 +114,8 @@ def scan_feed(spark: SparkSession, root: str, patterns: Iterable[str] | None = N
     return listing, number_lines(raw)
 
 
-def scan_snapshot_tree(spark: SparkSession, root: str, schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
+def scan_snapshot_tree(spark: SparkSession, root: str, schema: T.StructType = DOCUMENT_SCHEMA,
+                       corrupt: str = "fail") -> DataFrame:
     """Every ``*.json`` document under the year folder ``root`` as one row:
     path (relative to the year folder's parent), size_bytes and the
     document's fields.  Depth and size rules are applied by the jobs.
@@ -121,13 +123,23 @@ def scan_snapshot_tree(spark: SparkSession, root: str, schema: T.StructType = DO
     Files are listed and loaded with the binary-file source, which accepts
     names holding a time such as ``data_2024-01-01 08:00:00.json``, and each
     document is parsed with ``from_json`` (whole documents are small).
+
+    ``corrupt`` says what a document does that isn't one JSON object: ``fail``
+    stops the job and names it, ``skip`` leaves it out.  Files too small to
+    hold a snapshot are never corrupt.
     """
+    if corrupt not in ("fail", "skip"):
+        raise ValueError(f"corrupt must be 'fail' or 'skip', not {corrupt!r}")
     year = root.rstrip("/").rsplit("/", 1)[-1]
     parent = root.rstrip("/")[: -len(year)].rstrip("/") or "/"
     files = (spark.read.format("binaryFile").options(**LOCAL_NAME_OPTIONS)
              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(root))
-    parsed = files.select(_relative(F.col("path"), parent).alias("path"),
-                          F.col("length").alias("size_bytes"),
-                          F.from_json(F.col("content").cast("string"), schema,
-                                      {"allowNonNumericNumbers": "true"}).alias("_doc"))
+    text = F.col("content").cast("string")
+    good = (F.col("length") < MIN_FILE_BYTES) | is_json_object(text)
+    document = F.from_json(text, schema, {"allowNonNumericNumbers": "true"})
+    if corrupt == "skip":
+        files = files.where(good)
+    else:
+        document = F.when(good, document).otherwise(F.raise_error(F.concat(F.lit("corrupt document: "), "path")))
+    parsed = files.select(_relative(F.col("path"), parent).alias("path"), F.col("length").alias("size_bytes"), document.alias("_doc"))
     return parsed.select("path", "size_bytes", *[F.col("_doc")[f.name].alias(f.name) for f in schema.fields])

@@ -5,6 +5,8 @@ import json
 import math
 import os
 
+import pytest
+
 from jamtrail.operators import lifetimes as lt
 from jamtrail.operators import validity as va
 from jamtrail.plans import observation_jobs as oj
@@ -72,6 +74,19 @@ def test_scan_snapshot_tree_reads_one_level_with_time_in_name(spark, tmp_dir):
     assert sorted(r.row_index for r in rows) == [0, 1]
 
 
+def test_corrupt_documents_fail_or_are_left_out(spark, tmp_dir):
+    # Made-up documents: one good, one cut short, one too small to count.
+    folder = f"{tmp_dir}/2024/05"
+    os.makedirs(folder)
+    for name, text in (("a", '{"jams": [{"uuid": "A"}], "startTime": "2024-05-01 08:00:00:000"}'), ("b", '{"jams": [{"uuid": "B"}], "startTime": "2024-05-01 08:0'), ("c", "{")):
+        with open(f"{folder}/{name}.json", "w") as file:
+            file.write(text)
+    rows = scan_snapshot_tree(spark, f"{tmp_dir}/2024", corrupt="skip").collect()
+    assert sorted(r.path for r in rows) == ["2024/05/a.json", "2024/05/c.json"]
+    with pytest.raises(Exception, match="corrupt document.*b.json"):
+        scan_snapshot_tree(spark, f"{tmp_dir}/2024").collect()
+
+
 def test_csv_round_trip_keeps_every_value(spark, tmp_dir):
     # Made-up lifetime rows with awkward text, NaN, nulls and microseconds.
     texts = [" lead", "trail ", 'quo"te', "com,ma", "new\nline", "", "ñandú", None]
