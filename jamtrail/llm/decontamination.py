@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jamtrail.llm.tables import free_name
-from jamtrail.llm.text_batches import ALPHANUMERIC, Words, text_slices
+from jamtrail.llm.text_batches import ALPHANUMERIC, Words, text_slices, tidy
 
 #: Bytes of item texts whose runs one scan looks for.
 BLOCK_BYTES = 8 << 20
@@ -145,7 +145,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         shared = spark.sparkContext.broadcast(ItemRuns([r.id for r in rows], [r.text for r in rows], window))
         fields = [f for f in out.schema.fields if f.name != findings]
-        out = out.mapInArrow(_scanner(shared, text, findings), T.StructType([*fields, T.StructField(findings, FINDINGS)]))
+        out = out.mapInArrow(tidy(_scanner(shared, text, findings)), T.StructType([*fields, T.StructField(findings, FINDINGS)]))
     return out
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamtrail.llm.tables import extended, free_name, stored
-from jamtrail.llm.text_batches import mix, text_slices
+from jamtrail.llm.text_batches import mix, text_slices, tidy
 
 WHITE = b" \t\n\v\f\r"
 #: Filters go to all tasks up to this size; beyond it every line is looked up in the exact tables.
@@ -172,7 +172,7 @@ class LineIndex:
                 yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema.field("doc_id").type), pa.array(keys, pa.binary())], names=["doc_id", "key"])
 
         kind = docs.schema["doc_id"].dataType.simpleString()
-        return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(split, f"doc_id {kind}, key binary")
+        return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(tidy(split), f"doc_id {kind}, key binary")
 
     def insert(self, docs: DataFrame) -> None:
         """Count the lines of new documents (columns ``doc_id`` and ``text``)."""
@@ -259,7 +259,7 @@ class LineIndex:
                 yield pa.RecordBatch.from_arrays([*columns.values(), told], names=[*columns, column])
 
         joined = plain.join(drops, plain["doc_id"] == drops[gone_from], "left").drop(gone_from)
-        return joined.mapInArrow(cut, extended(plain, f"{column} struct<total:bigint,dropped:bigint>"))
+        return joined.mapInArrow(tidy(cut), extended(plain, f"{column} struct<total:bigint,dropped:bigint>"))
 
 
 def drop_shared_lines(docs: DataFrame, column: str = "lines") -> DataFrame:

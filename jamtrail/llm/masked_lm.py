@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamtrail.llm.tables import extended, stored
-from jamtrail.llm.text_batches import ALPHANUMERIC, Words, text_slices
+from jamtrail.llm.text_batches import ALPHANUMERIC, Words, text_slices, tidy
 
 #: Words are predicted by group and then within the group, so that a step costs the sum and not the product.
 GROUPS = 32
@@ -58,7 +58,7 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         if held:
             yield pa.RecordBatch.from_arrays([*map(pa.array, combined(held))], names=["word", "n"])
 
-    return docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(text).mapInArrow(tidy(count), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class WindowNetwork:
@@ -183,7 +183,7 @@ def fit_network(docs: DataFrame, text: str = "text", rounds: int = 1, batch_word
                 yield pa.RecordBatch.from_pydict({"chunk": range(len(chunks)), "part": [task] * len(chunks), "sums": chunks, "n": [seen] * len(chunks)},
                                                  pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("sums", pa.binary()), ("n", pa.int64())]))
 
-        trained = stored(docs.select(text).mapInArrow(train, fields), "trained-parts")
+        trained = stored(docs.select(text).mapInArrow(tidy(train), fields), "trained-parts")
         # Sums over 64 tasks at a time keep every group small, however many tasks there are.
         while trained.agg(F.countDistinct("part")).first()[0] > 1:
             trained = stored(trained.groupBy("chunk", F.expr("part div 64").alias("parts")).applyInPandas(_sum_chunks, fields), "trained-parts")
@@ -214,7 +214,7 @@ def score_fluency(docs: DataFrame, network: WindowNetwork, text: str = "text", c
             yield pa.RecordBatch.from_arrays([*batch.columns, result], names=[*batch.schema.names, column])
 
     plain = docs.drop(column)
-    return plain.mapInArrow(score, extended(plain, f"{column} struct<n_words:bigint,log_likelihood:double>"))
+    return plain.mapInArrow(tidy(score), extended(plain, f"{column} struct<n_words:bigint,log_likelihood:double>"))
 
 
 def document_fluency(spark: SparkSession, base: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamtrail.llm.tables import connected_components, free_name, stored
-from jamtrail.llm.text_batches import ALPHANUMERIC, Words, mix, text_slices
+from jamtrail.llm.text_batches import ALPHANUMERIC, Words, mix, text_slices, tidy
 
 #: A cluster is cut into blocks of about this many texts and n-grams.
 BLOCK_TEXTS = 300
@@ -177,7 +177,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     bands, rows = choose_bands(similarity, recall, hashes)
     texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    signed = stored(texts.mapInArrow(_signer(n, bands, rows), f"id {kind}, text_key long, grams binary, n_grams long, bands array<long>"), "signatures")
+    signed = stored(texts.mapInArrow(tidy(_signer(n, bands, rows)), f"id {kind}, text_key long, grams binary, n_grams long, bands array<long>"), "signatures")
     classes = stored(signed.where("grams is not null").groupBy("grams").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "text_key")).alias("first"),
         F.max("n_grams").alias("n_grams"), F.first("bands").alias("bands")), "classes")
@@ -196,7 +196,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     pairs = (texts.join(members, same).select("grams", "copies", "cluster", "block", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("grams", "copies", "cluster", "block", "text", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")))
     met = pairs.repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
-    verified = stored(met.mapInArrow(_verifier(n, similarity), "grams binary, linked long, root binary"), "links")
+    verified = stored(met.mapInArrow(tidy(_verifier(n, similarity)), "grams binary, linked long, root binary"), "links")
 
     links = verified.groupBy("grams").agg(F.sum("linked").alias("linked"))
     roots = connected_components(verified.select(F.col("grams").alias("a"), F.col("root").alias("b")))

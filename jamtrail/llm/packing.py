@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from jamtrail.llm.tables import extended, stored
-from jamtrail.llm.text_batches import SPACED, Words, text_slices, word_bytes
+from jamtrail.llm.text_batches import SPACED, Words, text_slices, tidy, word_bytes
 
 #: Words whose token ids a task remembers.
 KNOWN_WORDS = 1_000_000
@@ -133,7 +133,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        _piece_maker(shared, capacity, end_id), f"doc_id {kind}, piece long, start long, length long, ids binary")
+        tidy(_piece_maker(shared, capacity, end_id)), f"doc_id {kind}, piece long, start long, length long, ids binary")
 
 
 def full_patterns(counts: np.ndarray, capacity: int) -> np.ndarray:
@@ -262,7 +262,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     The pieces of a sequence follow each other without gaps from offset 0.
     """
     spark = pieces.sparkSession
-    numbered = stored(pieces.mapInArrow(_numbered, extended(pieces, "task int, task_rank long")), "pieces")
+    numbered = stored(pieces.mapInArrow(tidy(_numbered), extended(pieces, "task int, task_rank long")), "pieces")
     per_task = numbered.groupBy("task", "length").agg(F.count("*").alias("n"))
     counts = np.zeros(capacity + 1, np.int64)
     for row in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect():
@@ -278,7 +278,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)],
                                              names=[*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    return ranked.mapInArrow(place, extended(pieces, "sequence_id long, offset long"))
+    return ranked.mapInArrow(tidy(place), extended(pieces, "sequence_id long, offset long"))
 
 
 def default_tokenizer() -> str:

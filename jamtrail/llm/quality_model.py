@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from jamtrail.llm.samples import hash_share, labelled_sample
 from jamtrail.llm.tables import extended
-from jamtrail.llm.text_batches import SPACED, Words, text_slices
+from jamtrail.llm.text_batches import SPACED, Words, text_slices, tidy
 
 _BITS = 17
 _SIZES = (3, 4)
@@ -139,7 +139,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", colu
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, column])
 
     plain = docs.drop(column)
-    return plain.mapInArrow(score, extended(plain, f"{column} double"))
+    return plain.mapInArrow(tidy(score), extended(plain, f"{column} double"))
 
 
 def held_out_quality(doc_id: str = "doc_id") -> Column:

@@ -8,7 +8,8 @@ few NumPy operations per byte instead of Python objects per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,23 @@ SPACED = word_bytes([0x20, *range(0x09, 0x0E)], False)
 SPACED_LOWER = word_bytes([0x20, *range(0x09, 0x0E)], True)
 
 
+def tidy(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``function``, after which the process returns its free memory to the system.
+
+    Spark keeps idle Python workers for later tasks; several of them would
+    otherwise hold the memory of their largest batches meanwhile.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _powers.clear()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+        if trim:
+            trim(0)
+
+    return run
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in order, in slices of at most ``max_bytes`` of text or one row."""
     for batch in batches:
@@ -50,8 +68,6 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int =
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
-    # Python workers are kept for later tasks, but their free memory needn't be.
-    pa.default_memory_pool().release_unused()
 
 
 def word_groups(texts: pa.Array, byte_map: np.ndarray) -> Iterator[Words]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jamtrail.llm.samples import hash_share, labelled_sample
 from jamtrail.llm.tables import extended
-from jamtrail.llm.text_batches import ALPHANUMERIC, Words, mix, text_slices, word_groups
+from jamtrail.llm.text_batches import ALPHANUMERIC, Words, mix, text_slices, tidy, word_groups
 
 _BITS = 18
 _PREFIXES = (4, 5, 6)
@@ -225,7 +225,7 @@ def score_toxicity(docs: DataFrame, field: ToxicField, text: str = "text", colum
             yield pa.RecordBatch.from_arrays([*batch.columns, result], names=[*batch.schema.names, column])
 
     plain = docs.drop(column)
-    return plain.mapInArrow(score, extended(
+    return plain.mapInArrow(tidy(score), extended(
         plain, f"{column} struct<score:double,passages:array<struct<start:bigint,end:bigint>>>"))
 
 
