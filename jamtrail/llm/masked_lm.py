@@ -6,13 +6,18 @@ is the document's pseudo-likelihood: fluent text has a high mean, word salad a
 low one.
 
 Word counts over the whole corpus choose the vocabulary and give the network its
-starting point, the frequency of each word.  Every task then trains on its own
-part of the corpus, all parts are used, and the weights are averaged.
+starting point, the frequency of each word.  The vocabulary grows with the
+distinct words: frequent words have ids of their own, rarer ones share some, and
+of the probability of a shared id each word has the part that its count has in
+the count of the id.  Every task then trains on its own part of the corpus, all
+parts are used, and the weights are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,15 +29,27 @@ from pyspark.sql import functions as F
 from jamtrail.llm.tables import extended, stored
 from jamtrail.llm.text_batches import ALPHANUMERIC, Words, text_slices, tidy
 
-#: Words are predicted by group and then within the group, so that a step costs the sum and not the product.
-GROUPS = 32
-SIZE = GROUPS * GROUPS
-#: The last ids are shared by all words that are not frequent, by hash.
-SHARED = 256
+#: A scan looks up the counts of about this many words at most, which bounds what a task holds of them.
+WORDS_AT_ONCE = 1 << 23
 _OFFSETS = (-2, -1, 1, 2)
 _CHUNK = 1 << 14
 
 
+def group_count(distinct: int) -> int:
+    """Groups of ids, and ids in each group, for so many distinct words.
+
+    Words are predicted by group and then within the group, so that a step costs
+    the sum and not the product.  The ids grow with the root of the distinct
+    words, as most of those are too rare to learn weights from.
+    """
+    return max(32, ceil((64 * distinct) ** 0.25))
+
+
+def shared_ids(groups: int) -> int:
+    """The last ids, which all words that are not frequent share by hash."""
+    return groups * groups // 4
+
+
 def _hashes(words: Words) -> np.ndarray:
     return words.span_hashes(words.starts, words.ends).view(np.int64)
 
@@ -65,68 +82,77 @@ class WindowNetwork:
     """Predicts a word id from the ids around it."""
 
     def __init__(self, frequent: np.ndarray, counts: np.ndarray, width: int = 16):
-        """``frequent`` are the hashes of the words with ids of their own, ``counts`` the occurrences of all ids."""
+        """``frequent`` are the hashes of the words with ids of their own, ``counts`` the occurrences of all ids by group."""
         self.order = np.argsort(frequent)
         self.frequent = frequent[self.order]
+        self.groups, self.size = len(counts), counts.size
+        self.first_shared = self.size - shared_ids(self.groups)
+        #: Log-share that a word seen once has in its shared id; all words that were never seen count as one such word.
+        self.single = -np.log(counts.ravel()[self.first_shared:] + 1.0)
         random = np.random.default_rng(17)
-        share = (counts + 1.0).reshape(GROUPS, GROUPS)
+        share = counts + 1.0
+        # The last row of "groups" and "words" is the bias.  Outputs are logarithms to base 2, whose powers cost half.
         self.weights = {
-            "inputs": random.normal(0, 0.1, (len(_OFFSETS), SIZE + 1, width)).astype(np.float32),
-            "groups": np.zeros((width, GROUPS), np.float32),
-            "group_bias": np.log(share.sum(axis=1) / share.sum()).astype(np.float32),
-            "words": np.zeros((GROUPS, width, GROUPS), np.float32),
-            "word_bias": np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32),
+            "inputs": random.normal(0, 0.1, (len(_OFFSETS), self.size + 1, width)).astype(np.float32),
+            "groups": np.zeros((width + 1, self.groups), np.float32),
+            "words": np.zeros((self.groups, width + 1, self.groups), np.float32),
         }
-        self.weights["inputs"][:, SIZE] = 0
+        self.weights["inputs"][:, self.size] = 0
+        self.weights["groups"][-1] = np.log2(share.sum(axis=1) / share.sum())
+        self.weights["words"][:, -1] = np.log2(share / share.sum(axis=1, keepdims=True))
 
-    def ids(self, words: Words) -> np.ndarray:
-        hashes = _hashes(words)
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        shared = self.first_shared + hashes % (self.size - self.first_shared)
         if not len(self.frequent):
-            return SIZE - SHARED + hashes % SHARED
+            return shared
         place = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
-        return np.where(self.frequent[place] == hashes, self.order[place], SIZE - SHARED + hashes % SHARED)
+        return np.where(self.frequent[place] == hashes, self.order[place], shared)
 
-    @staticmethod
-    def contexts(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The ids around each word; places beyond its text have the number ``SIZE``."""
+    def contexts(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The ids around each word; places beyond its text have the number ``size``."""
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        out = np.full((len(_OFFSETS), len(ids)), SIZE, np.int32)
+        out = np.full((len(_OFFSETS), len(ids)), self.size, np.int32)
         for around, offset in zip(out, _OFFSETS, strict=True):
             here, there = (slice(-offset, None), slice(None, offset)) if offset < 0 else (slice(None, -offset), slice(offset, None))
-            around[here] = np.where(text[here] == text[there], ids[there], SIZE)
+            around[here] = np.where(text[here] == text[there], ids[there], self.size)
         return out
 
     def step(self, ids: np.ndarray, contexts: np.ndarray, squares: dict[str, np.ndarray] | None = None, rate: float = 0.05) -> np.ndarray:
         """Log-probabilities of the ids; with ``squares``, also one gradient step."""
         w = self.weights
-        hidden = np.tanh(sum(table[around] for table, around in zip(w["inputs"], contexts, strict=True)))
-        rows, group, word = np.arange(len(ids)), ids // GROUPS, ids % GROUPS
-        by_group = _softmax(hidden @ w["groups"] + w["group_bias"])
-        logs = np.log(by_group[rows, group])
-        order = np.argsort(group, kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(GROUPS + 1))
-        back = np.zeros_like(hidden)
+        order = np.argsort((ids // self.groups).astype(np.int16), kind="stable")
+        (group, word), contexts = np.divmod(ids[order], self.groups), contexts[:, order]
+        hidden = np.ones((len(ids), w["groups"].shape[0]), np.float32)
+        hidden[:, :-1] = np.tanh(sum(table.take(around, axis=0) for table, around in zip(w["inputs"], contexts, strict=True)))
+        by_group = hidden @ w["groups"]
+        logs = _predict(by_group, group, bool(squares))
+        bounds = np.searchsorted(group, np.arange(self.groups + 1))
         slopes = {name: np.zeros_like(value) for name, value in w.items()} if squares else {}
+        back = by_group @ w["groups"].T if squares else None
         for g in np.flatnonzero(np.diff(bounds)):
-            own = order[bounds[g]:bounds[g + 1]]
-            within = _softmax(hidden[own] @ w["words"][g] + w["word_bias"][g])
-            logs[own] += np.log(within[np.arange(len(own)), word[own]])
+            own = slice(bounds[g], bounds[g + 1])
+            within = hidden[own] @ w["words"][g]
+            logs[own] += _predict(within, word[own], bool(squares))
             if squares:
-                within[np.arange(len(own)), word[own]] -= 1
-                slopes["words"][g], slopes["word_bias"][g] = hidden[own].T @ within, within.sum(axis=0)
-                back[own] = within @ w["words"][g].T
+                slopes["words"][g] = hidden[own].T @ within
+                back[own] += within @ w["words"][g].T
         if squares:
-            by_group[rows, group] -= 1
-            slopes["groups"], slopes["group_bias"] = hidden.T @ by_group, by_group.sum(axis=0)
-            back = (back + by_group @ w["groups"].T) * (1 - hidden ** 2)
+            slopes["groups"] = hidden.T @ by_group
+            back = (back * (1 - hidden ** 2))[:, :-1]
+            columns = np.arange(back.shape[1])
             for slope, around in zip(slopes["inputs"], contexts, strict=True):
-                slope[:] = np.stack([np.bincount(around, b, SIZE + 1) for b in back.T], axis=1)
-                slope[SIZE] = 0
+                places = around[:, None] * back.shape[1] + columns
+                slope[:] = np.bincount(places.ravel(), back.ravel(), slope.size).reshape(slope.shape)
+                slope[self.size] = 0
             for name, slope in slopes.items():
                 slope /= len(ids)
                 squares[name] += slope ** 2
-                w[name] -= rate * slope / np.sqrt(squares[name])
-        return logs
+                slope /= np.sqrt(squares[name])
+                slope *= rate
+                w[name] -= slope
+        out = np.empty(len(ids))
+        out[order] = logs * np.log(2)
+        return out
 
     def flat(self) -> np.ndarray:
         return np.concatenate([value.ravel() for value in self.weights.values()])
@@ -136,29 +162,45 @@ class WindowNetwork:
             self.weights[name], flat = flat[:value.size].reshape(value.shape).astype(np.float32), flat[value.size:]
 
 
-def _softmax(outputs: np.ndarray) -> np.ndarray:
-    powers = np.exp(np.minimum(outputs, 80, out=outputs), out=outputs)
-    powers /= powers.sum(axis=1, keepdims=True)
-    return np.maximum(powers, 1e-12)
+def _predict(outputs: np.ndarray, right: np.ndarray, slopes: bool) -> np.ndarray:
+    """Logarithms to base 2 of the probabilities of the right columns; with ``slopes``, those replace the outputs."""
+    rows = np.arange(len(right))
+    np.clip(outputs, -100, 100, out=outputs)
+    logs = outputs[rows, right]
+    np.exp2(outputs, out=outputs)
+    total = outputs.sum(axis=1)
+    if slopes:
+        outputs /= total[:, None]
+        outputs[rows, right] -= 1
+    return logs - np.log2(total)
+
 
+def _average_chunks(rows: pd.DataFrame) -> pd.DataFrame:
+    mean = np.average([np.frombuffer(v, np.float32) for v in rows["weights"]], axis=0, weights=rows["n"])
+    return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "part": rows["part"].iloc[:1] // 64, "weights": [mean.astype(np.float32).tobytes()], "n": [rows["n"].sum()]})
 
-def _sum_chunks(rows: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum([np.frombuffer(v, np.float64) for v in rows["sums"]], axis=0)
-    return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "part": rows["part"].iloc[:1] // 64, "sums": [total.tobytes()], "n": [rows["n"].sum()]})
 
+class FluencyModel(NamedTuple):
+    """A network, and ``(word, n)`` for the hashes of the words it was trained on."""
+    network: WindowNetwork
+    counts: DataFrame
 
-def fit_network(docs: DataFrame, text: str = "text", rounds: int = 1, batch_words: int = 16384) -> WindowNetwork:
+
+def fit_network(docs: DataFrame, text: str = "text", rounds: int = 1, batch_words: int = 16384) -> FluencyModel:
     """A network trained on all words of all texts, in steps that grow up to ``batch_words``."""
     counts = stored(word_counts(docs, text), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(SIZE - SHARED).collect()
+    groups = group_count(counts.count())
+    shared = shared_ids(groups)
+    first_shared = groups * groups - shared
+    top = counts.orderBy(F.desc("n"), "word").limit(first_shared).collect()
     frequent = np.array([r["word"] for r in top], np.int64)
-    occurrences = np.zeros(SIZE, np.int64)
-    for row in counts.groupBy(F.pmod("word", F.lit(SHARED)).alias("id")).agg(F.sum("n").alias("n")).collect():
-        occurrences[SIZE - SHARED + row["id"]] = row["n"]
+    occurrences = np.zeros(groups * groups, np.int64)
+    for row in counts.groupBy(F.pmod("word", F.lit(shared)).alias("id")).agg(F.sum("n").alias("n")).collect():
+        occurrences[first_shared + row["id"]] = row["n"]
     occurrences[:len(top)] = [r["n"] for r in top]
-    np.subtract.at(occurrences, SIZE - SHARED + frequent % SHARED, occurrences[:len(top)])
-    network = WindowNetwork(frequent, occurrences)
-    fields = "chunk long, part long, sums binary, n long"
+    np.subtract.at(occurrences, first_shared + frequent % shared, occurrences[:len(top)])
+    network = WindowNetwork(frequent, occurrences.reshape(groups, groups))
+    fields = "chunk long, part long, weights binary, n long"
     for _ in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(network)
 
@@ -169,7 +211,7 @@ def fit_network(docs: DataFrame, text: str = "text", rounds: int = 1, batch_word
             random = np.random.default_rng(19)
             for batch in text_slices(batches, text):
                 words = Words(batch.column(text), ALPHANUMERIC)
-                ids = own.ids(words)
+                ids = own.ids(_hashes(words))
                 contexts = own.contexts(ids, words.bounds)
                 order = random.permutation(len(ids))
                 while len(order):
@@ -177,44 +219,80 @@ def fit_network(docs: DataFrame, text: str = "text", rounds: int = 1, batch_word
                     own.step(ids[part], contexts[:, part], squares)
                     seen += len(part)
             if seen:
-                flat = own.flat().astype(np.float64) * seen
+                flat = own.flat()
                 chunks = [flat[k:k + _CHUNK].tobytes() for k in range(0, len(flat), _CHUNK)]
                 task = TaskContext.get().partitionId()
-                yield pa.RecordBatch.from_pydict({"chunk": range(len(chunks)), "part": [task] * len(chunks), "sums": chunks, "n": [seen] * len(chunks)},
-                                                 pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("sums", pa.binary()), ("n", pa.int64())]))
+                yield pa.RecordBatch.from_pydict({"chunk": range(len(chunks)), "part": [task] * len(chunks), "weights": chunks, "n": [seen] * len(chunks)},
+                                                 pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("weights", pa.binary()), ("n", pa.int64())]))
 
         trained = stored(docs.select(text).mapInArrow(tidy(train), fields), "trained-parts")
-        # Sums over 64 tasks at a time keep every group small, however many tasks there are.
+        # Means over 64 tasks at a time keep every group small, however many tasks there are.
         while trained.agg(F.countDistinct("part")).first()[0] > 1:
-            trained = stored(trained.groupBy("chunk", F.expr("part div 64").alias("parts")).applyInPandas(_sum_chunks, fields), "trained-parts")
+            trained = stored(trained.groupBy("chunk", F.expr("part div 64").alias("parts")).applyInPandas(_average_chunks, fields), "trained-parts")
         rows = trained.orderBy("chunk").collect()
         if rows:
-            network.load(np.concatenate([np.frombuffer(r["sums"], np.float64) / r["n"] for r in rows]))
-    return network
+            network.load(np.concatenate([np.frombuffer(r["weights"], np.float32) for r in rows]))
+    return FluencyModel(network, counts)
+
+
+class RepeatedWords:
+    """Adds, to the log-shares of words seen once, the logarithms of the counts of those seen more often."""
+
+    def __init__(self, rows: pa.Table):
+        words = rows.column("word").to_numpy()
+        order = np.argsort(words)
+        self.words, self.logs = words[order], np.log(rows.column("n").to_numpy()[order]).astype(np.float32)
 
+    def log_counts(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.zeros(len(hashes))
+        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[place] == hashes, self.logs[place], 0.0)
 
-def score_fluency(docs: DataFrame, network: WindowNetwork, text: str = "text", column: str = "fluency") -> DataFrame:
+
+def score_fluency(docs: DataFrame, model: FluencyModel, text: str = "text", column: str = "fluency", words_at_once: int = WORDS_AT_ONCE) -> DataFrame:
     """``docs`` with a struct ``fluency``: ``n_words``, and ``log_likelihood``, the sum over the words of each whole text.
 
     A null text or one without words has 0 in both.  An earlier column of that
-    name is replaced.
+    name is replaced.  Where more than ``words_at_once`` words repeat, further
+    scans add the counts of the rest.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    context = docs.sparkSession.sparkContext
+    network = context.broadcast(model.network)
+    repeated = model.counts.where("n > 1")
+    scans = repeated.count() // words_at_once + 1
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text):
-            words = Words(batch.column(text), ALPHANUMERIC)
-            ids = shared.value.ids(words)
-            contexts, logs = shared.value.contexts(ids, words.bounds), np.zeros(len(ids))
-            for start in range(0, len(ids), 1 << 15):
-                part = slice(start, start + (1 << 15))
-                logs[part] = shared.value.step(ids[part], contexts[:, part])
-            sums = np.diff(np.concatenate([[0], np.cumsum(logs)])[words.bounds])
-            result = pa.StructArray.from_arrays([pa.array(words.counts, pa.int64()), pa.array(sums)], names=["n_words", "log_likelihood"])
-            yield pa.RecordBatch.from_arrays([*batch.columns, result], names=[*batch.schema.names, column])
+    def scorer(counts, first: bool):
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches, text):
+                words = Words(batch.column(text), ALPHANUMERIC)
+                hashes = _hashes(words)
+                ids = network.value.ids(hashes)
+                logs, shared = np.zeros(len(ids)), np.flatnonzero(ids >= network.value.first_shared)
+                if first:
+                    contexts = network.value.contexts(ids, words.bounds)
+                    for start in range(0, len(ids), 1 << 15):
+                        part = slice(start, start + (1 << 15))
+                        logs[part] = network.value.step(ids[part], contexts[:, part])
+                    logs[shared] += network.value.single[ids[shared] - network.value.first_shared]
+                logs[shared] += counts.value.log_counts(hashes[shared])
+                sums = np.diff(np.concatenate([[0], np.cumsum(logs)])[words.bounds])
+                kept = batch
+                if not first:
+                    sums += batch.column(column).field("log_likelihood").to_numpy()
+                    kept = batch.drop_columns([column])
+                result = pa.StructArray.from_arrays([pa.array(words.counts, pa.int64()), pa.array(sums)], names=["n_words", "log_likelihood"])
+                yield pa.RecordBatch.from_arrays([*kept.columns, result], names=[*kept.schema.names, column])
+        return score
 
     plain = docs.drop(column)
-    return plain.mapInArrow(tidy(score), extended(plain, f"{column} struct<n_words:bigint,log_likelihood:double>"))
+    schema = extended(plain, f"{column} struct<n_words:bigint,log_likelihood:double>")
+    out = plain
+    for scan in range(scans):
+        counts = context.broadcast(RepeatedWords(repeated.where(F.pmod("word", F.lit(scans)) == scan).toArrow()))
+        # Stored between scans, so that no task holds the counts of two.
+        out = (stored(out, "fluency") if scan else out).mapInArrow(tidy(scorer(counts, not scan)), schema)
+    return out
 
 
 def document_fluency(spark: SparkSession, base: str) -> DataFrame:

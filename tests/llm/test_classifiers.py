@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from jamtrail.llm.masked_lm import fit_network, score_fluency
 from jamtrail.llm.quality_model import fit_quality_model, score_quality
@@ -80,3 +81,25 @@ def test_shuffled_words_are_less_fluent(spark):
     nothing = score_fluency(documents(spark, ODD_TEXTS[:3]), network).collect()
     assert {(r.fluency.n_words, r.fluency.log_likelihood) for r in nothing} == {(0, 0.0)}
     assert score_fluency(documents(spark, rows).limit(0), fit_network(documents(spark, rows).limit(0))).count() == 0
+
+
+def test_every_word_has_its_own_part_of_the_probability(spark):
+    chosen = random.Random(9)
+    rare = [f"r{k}" for k in range(3000)]
+    # Made-up words: half of them occur once, the others four times.
+    own = [w for k, w in enumerate(rare) for _ in range(1 + 3 * (k % 2))]
+    chosen.shuffle(own)
+    rows = [(k, " ".join(own[k::50])) for k in range(50)]
+    model = fit_network(documents(spark, rows))
+    lone = documents(spark, [(k, w) for k, w in enumerate([*rare, "unseen"])])
+    scores = {r.doc_id: r.fluency.log_likelihood for r in score_fluency(lone, model).collect()}
+    total = sum(np.exp(scores[k]) for k in range(3000))
+    assert 0.9 < total < 1, "the probabilities of all words at one place add up to one, less what unseen words have"
+    assert np.mean([scores[k] for k in range(1, 3000, 2)]) > np.mean([scores[k] for k in range(0, 3000, 2)]) + 1
+    several = {r.doc_id: r.fluency.log_likelihood for r in score_fluency(lone, model, words_at_once=400).collect()}
+    assert several == {k: pytest.approx(v) for k, v in scores.items()}
+
+
+def test_vocabulary_grows_with_the_distinct_words(spark):
+    few, many = (fit_network(documents(spark, [(k, " ".join(f"w{k * 1000 + j}" for j in range(1000))) for k in range(n)])) for n in (2, 60))
+    assert len(many.network.frequent) > 1.5 * len(few.network.frequent)
