@@ -54,11 +54,11 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     else:
         from jamtrail.model.training import TrainConfig
         from jamtrail.plans.lifetime_jobs import read_lifetimes_csv
-        from jamtrail.plans.models import TrainingRun, first_lifetimes, model_rows
+        from jamtrail.plans.models import SHARDS, TrainingRun, first_lifetimes, model_rows
         lifetimes = read_lifetimes_csv(spark, args.lifetimes)
         if args.limit:
             lifetimes = first_lifetimes(lifetimes, args.limit)
-        run = TrainingRun(spark, model_rows(lifetimes), config=TrainConfig(epochs=args.epochs),
+        run = TrainingRun(spark, model_rows(lifetimes), config=TrainConfig(epochs=args.epochs, shards=SHARDS),
                           work=args.output)
         run.train()
         run.history().orderBy("epoch").coalesce(1).write.csv(f"{args.output.rstrip('/')}/history", header=True)

@@ -22,6 +22,8 @@ from jamtrail.schemas import LABEL, MODEL_FEATURES
 from jamtrail.session import new_work_dir, run_stamp
 
 SEED = 0
+#: Tasks that train a model at once, at every table size.
+SHARDS = 4
 HEAD_ROWS = 2_000
 RESUME_STOP_EPOCH = 39
 
@@ -44,7 +46,7 @@ class TrainingRun:
         self.spark = spark
         self.features = list(features)
         self.label = label
-        self.config = config or TrainConfig(seed=SEED)
+        self.config = config or TrainConfig(seed=SEED, shards=SHARDS)
         self.work = work or new_work_dir(spark, "duration-model")
         self.rows = rows
         self.model: DurationModel | None = None

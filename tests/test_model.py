@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from jamtrail.model import features as mf
 from jamtrail.model import mlp
-from jamtrail.model.training import TrainConfig, predict
+from jamtrail.model.training import DurationTrainer, TrainConfig, predict
 from jamtrail.operators import encoding as enc
 from jamtrail.plans import models as pm
 from jamtrail.schemas import LABEL
@@ -139,6 +139,21 @@ def test_history_of_several_shards_describes_the_saved_model(spark):
     assert model.history[-1][2] == pytest.approx(error)
 
 
+def test_training_runs_use_several_shards_and_all_their_blocks(spark):
+    rows = small_rows(spark, lambda f: f[2] * 4 - f[3])
+    run = pm.TrainingRun(spark, rows)
+    run.config.epochs = 2
+    prepared = DurationTrainer(spark, run.features, run.label, run.config).prepare(run.split())[0]
+    assert prepared.select("shard").distinct().count() > 1
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        history = run.train().history
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    scored = predict(run.model, run.split().where("share = 'validation'"))
+    assert history[-1][2] == pytest.approx(scored.agg(F.avg(F.abs(F.col("prediction") - F.col(LABEL)))).first()[0])
+
+
 def test_median_of_a_value_that_most_rows_share(spark):
     df = spark.createDataFrame([(0.0,)] * 501 + [(float(k),) for k in range(1, 500)], "v double")
     assert mf.exact_median(df, "v") == 0.0
