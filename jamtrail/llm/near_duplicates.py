@@ -8,12 +8,11 @@
 2. The signature is cut into bands.  Classes that agree in a band share a
    bucket.  Each bucket gets a star: its smallest class is compared with the
    others, on the full sets, never all with all.
-3. What a star has linked is one component.  A bucket that still holds several
-   components gets more stars, 16 times as many in each round, whose centres lie
-   outside its largest component; pairs of one component are left out.  A bucket
-   is done when it is one component or all its pairs across components have been
-   compared.  So every similar pair that shares a band ends in one component,
-   and a group of n copies costs about n comparisons.
+3. What the stars have linked is one component.  Only in a bucket that still
+   holds several components may a similar pair have been missed.  Such a
+   bucket's sets meet in one task, or block by block if there are many, where a
+   matrix product compares them; it gives back one link per set, not the pairs.
+   So every similar pair that shares a band ends in one component.
 """
 
 from __future__ import annotations
@@ -26,12 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamtrail.llm.ngram_join import choose_bands
+from jamtrail.llm.ngram_join import choose_bands, linked_pairs, linked_roots
 from jamtrail.llm.tables import connected_components, stored
 from jamtrail.llm.text_batches import SPACED_LOWER, Words, mix, text_slices, tidy
 
 #: Comparisons with one centre that one task makes.
 STAR_EDGES = 1000
+#: A bucket that a star has not settled is cut into blocks of about this many sets and n-grams.
+BLOCK_SETS = 1500
+BLOCK_GRAMS = 1_500_000
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -99,24 +101,15 @@ def _gram_sets(n: int):
     return collect
 
 
-def _stars(places: DataFrame, round_number: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of a star's centre and a class of another component, and the buckets that need a further round.
+def _stars(places: DataFrame) -> DataFrame:
+    """Pairs of each bucket's smallest class ``a`` and another one ``b``.
 
-    ``places`` has a row for each ``band`` and class (``grams``, ``n_grams``) with
-    the ``root`` of its component.
+    ``places`` has a row for each ``band`` and class (``grams``, ``n_grams``).
     """
-    parts = places.groupBy("band", "root").agg(F.count("*").alias("n"))
-    buckets = parts.groupBy("band").agg(
-        F.max_by("root", F.struct("n", "root")).alias("main"), (F.sum("n") - F.max("n")).alias("others"), F.sum("n").alias("size")).where("others > 0")
-    around = places.join(buckets, "band")
-    cell = F.pmod(F.xxhash64("grams"), F.lit(16 ** min(round_number, 15)))
-    centres = around.where("root <> main").groupBy("band", cell.alias("cell")).agg(
-        F.min(F.struct("grams", "root", "n_grams")).alias("centre"), F.first("others").alias("others"), F.first("size").alias("size"))
-    pairs = (places.join(centres.select("band", "centre", "size"), "band").where("root <> centre.root")
-             .select(F.col("centre.grams").alias("a"), F.col("centre.n_grams").alias("n_a"), F.col("grams").alias("b"), F.col("n_grams").alias("n_b"),
-                     F.pmod(F.xxhash64("grams"), F.ceil(F.col("size") / STAR_EDGES)).alias("part")))
-    open_buckets = centres.groupBy("band").agg(F.count("*").alias("n"), F.first("others").alias("others")).where("n < others").select("band")
-    return pairs, open_buckets
+    centres = places.groupBy("band").agg(F.min(F.struct("grams", "n_grams")).alias("centre"), F.count("*").alias("size"))
+    return places.join(centres, "band").where("grams <> centre.grams").select(
+        F.col("centre.grams").alias("a"), F.col("centre.n_grams").alias("n_a"), F.col("grams").alias("b"), F.col("n_grams").alias("n_b"),
+        F.pmod(F.xxhash64("grams"), F.ceil(F.col("size") / STAR_EDGES)).alias("part"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -130,6 +123,26 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.withColumn("common", common).where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
+def _missed(places: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links within the buckets that hold several components (``root`` of each class)."""
+    buckets = places.groupBy("band").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("grams")).alias("held"), F.sum("n_grams").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+    # A star has compared both classes of a pair; buckets of several bands that hold the same classes count once.
+    buckets = buckets.where("low <> high and n > 2").groupBy("n", "held", "size").agg(F.min("band").alias("band"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("size") / BLOCK_GRAMS)).cast("int")
+    dealt = places.join(buckets.select("band", blocks.alias("blocks")), "band").withColumn("block", F.pmod(F.xxhash64("grams"), F.col("blocks")).cast("int"))
+    dealt = dealt.select("band", "grams", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    met = dealt.select("band", "grams", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")).join(sets, "grams")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        own = rows.column("own").combine_chunks()
+        bounds, values = own.offsets.to_numpy(), own.values.to_numpy()
+        roots = linked_roots(linked_pairs([values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], similarity))
+        return pa.table({"a": rows.column("grams"), "b": rows.column("grams").take(pa.array(roots))}).filter(pa.array(roots != np.arange(len(roots))))
+
+    return met.groupBy("band", "left", "right").applyInArrow(compare, "a binary, b binary")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", n: int = 2, percent: int = 80,
                     recall: float = 0.9999, bins: int = 288) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``n_grams``, ``component_id``, ``kept``.
@@ -158,21 +171,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     # A repeated row brings its text once for each time.
     sets = stored(chosen.dropDuplicates(["grams"]).mapInArrow(tidy(_gram_sets(n)), "grams binary, own array<long>"), "gram-sets")
 
-    links, components = None, None
-    open_places, round_number = places.withColumn("root", F.col("grams")), 0
-    while not open_places.isEmpty():
-        pairs, open_buckets = _stars(open_places, round_number)
-        found = stored(_similar(pairs, sets, percent), "links")
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        rooted = open_places.drop("root").join(open_buckets, "band").join(components.withColumnRenamed("node", "grams"), "grams", "left")
-        open_places = stored(rooted.withColumn("root", F.coalesce("root", "grams")), "buckets")
-        round_number += 1
-
-    labelled = classes.select("grams", "low")
-    if components is not None:
-        rooted = labelled.join(components.withColumnRenamed("node", "grams"), "grams", "left").withColumn("root", F.coalesce("root", "grams"))
-        labelled = rooted.select("grams", "root").join(rooted.groupBy("root").agg(F.min("low").alias("low")), "root").select("grams", "low")
+    def rooted(rows: DataFrame, links: DataFrame) -> DataFrame:
+        components = connected_components(links).withColumnRenamed("node", "grams")
+        return rows.join(components, "grams", "left").withColumn("root", F.coalesce("root", "grams"))
+
+    links = stored(_similar(_stars(places), sets, percent), "links")
+    links = links.union(stored(_missed(rooted(places, links), sets, percent / 100), "links"))
+    labelled = rooted(classes.select("grams", "low"), links)
+    labelled = labelled.select("grams", "root").join(labelled.groupBy("root").agg(F.min("low").alias("low")), "root").select("grams", "low")
     out = signed.select("id", "n_grams", "grams").join(labelled, "grams", "left")
     component = F.when(F.col("grams").isNull(), F.col("id")).otherwise(F.col("low"))
     return out.select("id", "n_grams", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))

@@ -84,7 +84,7 @@ def _signer(n: int, bands: int, rows: int):
     return sign
 
 
-def _components(linked: np.ndarray) -> np.ndarray:
+def linked_roots(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the first row of its component."""
     labels = np.arange(len(linked))
     while True:
@@ -95,7 +95,7 @@ def _components(linked: np.ndarray) -> np.ndarray:
         labels = lower
 
 
-def _linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+def linked_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     """Which pairs of n-gram sets are at least so similar."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -127,13 +127,13 @@ def _verifier(n: int, similarity: float):
             first, last = words.windows(n, short=True)
             grams, bounds = words.run_hashes(first, last), np.searchsorted(first, words.bounds)
             sets += [np.unique(grams[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        links = _linked(sets, similarity)
+        links = linked_pairs(sets, similarity)
         block = rows.column("block").to_numpy()
         if rows.column("left")[0].as_py() != rows.column("right")[0].as_py():
             links &= block[:, None] != block[None, :]
         grams = rows.column("grams").to_pylist()
         return {"grams": grams, "linked": (links @ rows.column("copies").to_numpy()).tolist(),
-                "root": [grams[k] for k in _components(links)]}
+                "root": [grams[k] for k in linked_roots(links)]}
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from jamtrail.llm import near_duplicates as nd
 from rows import ODD_TEXTS, documents, prose
@@ -46,7 +47,9 @@ def result(df):
     return sorted(((r.id, r.n_grams, r.component_id) for r in rows), key=str)
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [1500, 7])
+def test_groups_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(nd, "BLOCK_SETS", block)
     base = prose(9, 400)
     rows = [*ODD_TEXTS, (None, base), (None, base), (50, "One two"), (51, "one TWO\n"), (52, "two one"), (53, "a b c d e f g h i j k"), (54, "a b c d e f g h i j k l")]
     # Many copies are alike to some others only, so that stars around single ones miss links.
@@ -72,9 +75,7 @@ def test_tables_without_texts(spark):
 
 def test_stars_bound_the_pairs_of_a_group(spark):
     copies = [(band, b"%04d" % k, 10) for band in range(5) for k in range(300)]
-    places = spark.createDataFrame(copies, "band long, grams binary, n_grams long").selectExpr("*", "grams AS root")
-    pairs, _ = nd._stars(places, 0)
-    assert pairs.count() == 5 * 299
+    assert nd._stars(spark.createDataFrame(copies, "band long, grams binary, n_grams long")).count() == 5 * 299
 
 
 def test_signatures_estimate_the_similarity():
