@@ -226,10 +226,9 @@ def test_resume_after_a_stop_inside_a_commit(spark, tmp_dir):
     assert job.run(files, lines, max_batches=1) is False
     # A stop after a batch's partials were written but before its manifest
     # entry: the orphan partials are never read.
-    plan = job.plan(files)
-    first_open = plan.select("batch_no").orderBy("batch_no").first()[0]
-    orphan = lt.partial_lifetimes(lt.observations_for(
-        va.valid_lines(files, lines.join(plan.where(f"batch_no = {first_open}").select("path"), "path", "left_semi"))))
+    remaining, ranges = job.plan(files)
+    here = F.col("path").between(*ranges[0])
+    orphan = lt.partial_lifetimes(lt.observations_for(va.valid_lines(remaining.where(here), lines.where(here))))
     orphan.write.parquet(f"{state}/partials/orphan-00000")
     committed_before = job.committed().count()
     assert ResumableLifetimeJob(spark, state, ["feed/**"], batch_bytes=20_000).run(files, lines) is True

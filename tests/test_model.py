@@ -75,7 +75,7 @@ def small_rows(spark, label_fn):
 
 def test_same_seed_gives_same_history(spark):
     rows = small_rows(spark, lambda f: abs(f[0]) * 10)
-    cfg = TrainConfig(epochs=3)
+    cfg = TrainConfig(epochs=3, shards=4)
     h1 = pm.TrainingRun(spark, rows, config=cfg).train().history
     h2 = pm.TrainingRun(spark, rows, config=cfg).train().history
     assert h1 == h2 and [e for e, _, _ in h1] == [0, 1, 2]
@@ -83,7 +83,7 @@ def test_same_seed_gives_same_history(spark):
 
 def test_resumed_training_equals_unbroken_run(spark, tmp_dir):
     rows = small_rows(spark, lambda f: f[1] * 5 + 2)
-    cfg = TrainConfig(epochs=6)
+    cfg = TrainConfig(epochs=6, shards=4)
     unbroken = pm.TrainingRun(spark, rows, config=cfg).train().history
     work = f"{tmp_dir}/resume"
     stopped = pm.TrainingRun(spark, rows, config=cfg, work=work).train(checkpoints=True, stop_after_epoch=2)
