@@ -19,21 +19,25 @@ from jamtrail.schemas import LABEL, MODEL_FEATURES
 
 STD_FLOOR = 1e-7
 
+REMAINING_FEATURES = ("speedKMH", "level", "delay", "length", "tiempo", "elapsed")
+REMAINING_LABEL = "log_remaining"
+
 
 def _finite(c):
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def duration_features(lifetimes: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """uuid, the eleven features (double), any ``extra`` numeric columns and
-    ``duracion``, for the model rows of a lifetime table."""
+def duration_features(lifetimes: DataFrame, extra: Sequence[str] = (), kept: Sequence[str] = ()) -> DataFrame:
+    """uuid, the eleven features (double), any ``extra`` numeric columns,
+    ``duracion`` and the ``kept`` columns as they are, for the model rows of a
+    lifetime table."""
     cols = {name: F.col(name).cast("double") for name in MODEL_FEATURES}
     cols["tiempo_min"] = epoch_seconds(F.col("tiempo_min"))
     for name in extra:
         cols[name] = qcol(name).cast("double")
     label = seconds_between(F.col("tiempo_min"), F.col("tiempo_max"))
     out = lifetimes.select("uuid", *[c.alias(n) for n, c in cols.items()], label.alias(LABEL),
-                           F.col("tiempo_max"))
+                           F.col("tiempo_max"), *kept)
     ok = F.col("uuid").isNotNull() & F.col("tiempo_max").isNotNull()
     for name in list(cols) + [LABEL]:
         ok = ok & _finite(qcol(name))
@@ -91,6 +95,28 @@ def assign_split(df: DataFrame, key: str = "uuid", seed: int = 0, train_frac: fl
     return ranked.withColumn("share", share)
 
 
+def assign_group_split(df: DataFrame, group: str = "uuid", seed: int = 0) -> DataFrame:
+    """``assign_split`` of the groups: all rows of one group fall in the same share."""
+    return df.join(assign_split(df.select(group).distinct(), group, seed), group)
+
+
+def remaining_features(sightings: DataFrame) -> DataFrame:
+    """One row per complete sighting (``uuid``, ``tiempo``): its features and how much longer the jam is seen.
+
+    ``elapsed`` counts the seconds since the jam's first sighting; the label is
+    ``ln(1 + seconds)`` until its last one.  Both count incomplete sightings too.
+    """
+    spans = sightings.groupBy("uuid").agg(F.min("tiempo").alias("first_seen"), F.max("tiempo").alias("last_seen"))
+    rows = sightings.join(spans, "uuid").select(
+        "uuid", *[F.col(c).cast("double").alias(c) for c in ("speedKMH", "level", "delay", "length")], epoch_seconds(F.col("tiempo")).alias("tiempo"),
+        seconds_between(F.col("first_seen"), F.col("tiempo")).cast("double").alias("elapsed"),
+        F.log1p(seconds_between(F.col("tiempo"), F.col("last_seen")).cast("double")).alias(REMAINING_LABEL))
+    complete = _finite(F.col(REMAINING_LABEL))
+    for name in REMAINING_FEATURES:
+        complete = complete & _finite(F.col(name))
+    return rows.where(complete)
+
+
 def exact_median(df: DataFrame, column: str) -> float | None:
     """The median (mean of the two middle values for an even count), found
     by a distributed rank of the distinct values, so that a value that many

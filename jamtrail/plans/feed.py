@@ -15,9 +15,11 @@ from jamtrail.operators import lifetimes as lt
 from jamtrail.operators import observations as ob
 from jamtrail.operators import reports as rp
 from jamtrail.operators import validity as va
+from jamtrail.operators.survival import duration_survival as duration_survival_table
 from jamtrail.plans.lifetime_jobs import (ResumableLifetimeJob, read_lifetimes_csv, run_lifetime_job)
+from jamtrail.plans.observation_jobs import run_raw_document_job
 from jamtrail.plans.stored_tables import StoredTable
-from jamtrail.schemas import LIFETIME_COLUMNS, LIFETIME_SCHEMA
+from jamtrail.schemas import LIFETIME_COLUMNS, LIFETIME_SCHEMA, MIN_FILE_BYTES
 from jamtrail.session import new_work_dir
 from jamtrail.sources.csv import read_csv, write_csv
 from jamtrail.sources.tables import feed_tables, read_table
@@ -75,6 +77,13 @@ def lifetimes_any_jam_field(spark: SparkSession, base: str) -> DataFrame:
     return read_lifetimes_csv(spark, f"{work}/lifetimes.csv", columns)
 
 
+def raw_document_observations(spark: SparkSession, base: str) -> DataFrame:
+    """Every jam with all its keys, each line of the feed's files taken as one document; corrupt ones are set aside."""
+    lines = read_table(spark, base, "feed_lines")
+    documents = va.select_files(lines).where(F.octet_length("text") >= MIN_FILE_BYTES)
+    return run_raw_document_job(documents, f"{new_work_dir(spark, 'raw-documents')}/jams", corrupt="skip")[0]
+
+
 def jam_lifetimes_resume(spark: SparkSession, base: str) -> DataFrame:
     """Build lifetimes in file batches, stop after two commits, then restart
     with the same arguments and run to the end."""
@@ -245,6 +254,12 @@ def lifetimes_by_road_type(spark: SparkSession, base: str) -> DataFrame:
     return rp.lifetimes_by_road_type(feed_lifetimes(spark, base))
 
 
+def duration_survival(spark: SparkSession, base: str) -> DataFrame:
+    """Share of jams per road type that outlasts each duration, with jams cut off by a silent feed as unfinished."""
+    valid = valid_feed(spark, base)
+    return duration_survival_table(lt.jam_lifetimes(valid), ob.snapshot_index(valid))
+
+
 def clean_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     return rp.clean_lifetimes(feed_lifetimes(spark, base))
 

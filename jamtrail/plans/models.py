@@ -17,7 +17,7 @@ from jamtrail.model.training import (DurationModel, DurationTrainer, TrainConfig
                                      history_frame, predict)
 from jamtrail.operators import encoding as enc
 from jamtrail.operators.ordering import head
-from jamtrail.plans.feed import feed_lifetimes, prior_lifetimes
+from jamtrail.plans.feed import deduplicated_sightings, feed_lifetimes, prior_lifetimes
 from jamtrail.schemas import LABEL, MODEL_FEATURES
 from jamtrail.session import new_work_dir, run_stamp
 
@@ -39,11 +39,16 @@ def first_lifetimes(lifetimes: DataFrame, n: int = HEAD_ROWS) -> DataFrame:
 
 
 class TrainingRun:
-    """Split, standardise and train; artefacts are saved under ``work``."""
+    """Split, standardise and train; artefacts are saved under ``work``.
+
+    ``keys`` tell the rows apart.  If a uuid has several rows, all of them fall in
+    one share.
+    """
 
     def __init__(self, spark: SparkSession, rows: DataFrame, features: Sequence[str] = MODEL_FEATURES,
-                 label: str = LABEL, config: TrainConfig | None = None, work: str | None = None):
+                 label: str = LABEL, config: TrainConfig | None = None, work: str | None = None, keys: Sequence[str] = ("uuid",)):
         self.spark = spark
+        self.keys = list(keys)
         self.features = list(features)
         self.label = label
         self.config = config or TrainConfig(seed=SEED, shards=SHARDS)
@@ -60,13 +65,13 @@ class TrainingRun:
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-        split = mf.assign_split(self.rows, "uuid", self.config.seed)
+        split = (mf.assign_split if self.keys == ["uuid"] else mf.assign_group_split)(self.rows, "uuid", self.config.seed)
         split.write.parquet(path)
         return self.spark.read.parquet(path)
 
     def train(self, checkpoints: bool = False, stop_after_epoch: int | None = None) -> DurationModel | None:
         split = self.split()
-        trainer = DurationTrainer(self.spark, self.features, self.label, self.config)
+        trainer = DurationTrainer(self.spark, self.features, self.label, self.config, self.keys)
         ckpt = TrainingCheckpoints(self.spark, f"{self.work}/checkpoints") if checkpoints else None
         model = trainer.fit(split, ckpt, stop_after_epoch)
         if model is not None:
@@ -91,6 +96,19 @@ class TrainingRun:
             F.avg(F.abs(F.lit(median) - F.col(self.label))).alias("median_mae"))
 
 
+def stored_model(spark: SparkSession, work: str) -> DurationModel:
+    """The newest model that a training run has kept under ``work``."""
+    versions = spark.read.parquet(f"{work.rstrip('/')}/model-*").select("model", F.col("_metadata.file_path").alias("file"))
+    return DurationModel.from_json(versions.agg(F.max_by("model", "file")).first()[0])
+
+
+def forecast_durations(model: DurationModel, lifetimes: DataFrame, known: DataFrame) -> DataFrame:
+    """Predicted and seen durations of the jams whose ``uuid`` isn't ``known``; nothing is trained."""
+    new = lifetimes.join(known.select("uuid").where("uuid is not null").distinct(), "uuid", "left_anti")
+    rows = mf.duration_features(new.withColumn("first_seen", F.col("tiempo_min")), kept=["first_seen"])
+    return predict(model, rows).select("uuid", F.col("first_seen").alias("tiempo_min"), F.col(LABEL).cast("double").alias(LABEL), "prediction")
+
+
 def _train_history(spark, rows, features=MODEL_FEATURES, label=LABEL) -> DataFrame:
     run = TrainingRun(spark, rows, features, label)
     run.train()
@@ -186,6 +204,27 @@ def predict_durations(spark: SparkSession, base: str) -> DataFrame:
     return run.test_predictions().select("uuid", LABEL, "prediction")
 
 
+def forecast_new_jams(spark: SparkSession, base: str) -> DataFrame:
+    """Durations of the feed's new jams by the model of the earlier run's lifetimes."""
+    known = prior_lifetimes(spark, base)
+    run = TrainingRun(spark, model_rows(known))
+    run.train()
+    return forecast_durations(stored_model(spark, run.work), feed_lifetimes(spark, base), known)
+
+
+def remaining_run(spark: SparkSession, base: str) -> TrainingRun:
+    """A training run on all sightings of the feed, for how much longer a jam lasts."""
+    rows = mf.remaining_features(deduplicated_sightings(spark, base))
+    return TrainingRun(spark, rows, mf.REMAINING_FEATURES, mf.REMAINING_LABEL, keys=["uuid", "tiempo"])
+
+
+def remaining_duration_model(spark: SparkSession, base: str) -> DataFrame:
+    """Loss per epoch of the model that says at any sighting how much longer the jam will last."""
+    run = remaining_run(spark, base)
+    run.train()
+    return run.history()
+
+
 def duration_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
     run = TrainingRun(spark, model_rows(prior_lifetimes(spark, base)))
     run.train()

@@ -28,6 +28,7 @@ from jamtrail.operators import cleaning as cl
 from jamtrail.operators import documents as dc
 from jamtrail.operators.joins import join_bounded
 from jamtrail.operators.ordering import exclusive_prefix_sum
+from jamtrail.operators.raw_documents import corrupt_documents, raw_observations
 from jamtrail.schemas import MISSING_TOKENS, SPARSE_THRESHOLD
 from jamtrail.sources.csv import EXACT_OPTIONS, read_csv, write_csv
 
@@ -105,3 +106,15 @@ def run_observation_job(docs: DataFrame, year: str, output: str,
 
 def read_clean_table(spark, output: str, result: CleanResult) -> DataFrame:
     return read_csv(spark, f"{output.rstrip('/')}/clean", result.table.schema)
+
+
+def run_raw_document_job(documents: DataFrame, output: str, corrupt: str = "fail") -> tuple[DataFrame, DataFrame]:
+    """Write every jam of raw documents (``path``, ``line_no``, ``text``) with all its keys, in one pass.
+
+    Returns the jams and the corrupt documents, both read back from ``output``.
+    With ``fail``, a corrupt document is named and nothing is written.
+    """
+    found = raw_observations(documents, corrupt)
+    found.write.parquet(output)
+    stored = documents.sparkSession.read.schema(found.schema).parquet(output)
+    return stored.where("jam_pos is not null"), corrupt_documents(stored)
