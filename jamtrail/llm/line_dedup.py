@@ -2,9 +2,9 @@
 
 The index keeps two things on shared storage.  Exact tables log which document
 holds which line and count the documents of each line.  Sharded cuckoo filters
-hold the lines found in two documents or more; they tell nearly all unique
-lines apart before anything is shuffled, and what passes is confirmed in the
-exact tables.  A deletion lowers the counts and takes lines out of the filters
+hold the lines found in two documents or more.  Each line is looked up in the
+filter of its own shard, which tells nearly all unique lines apart; what passes
+is confirmed in the exact tables.  A deletion lowers the counts and takes lines out of the filters
 again, so the lines of the remaining documents come back.
 
 A line's key is the line without white space at both ends and with A-Z in
@@ -26,8 +26,10 @@ from jamtrail.llm.tables import extended, free_name, stored
 from jamtrail.llm.text_batches import mix, text_slices, tidy
 
 WHITE = b" \t\n\v\f\r"
-#: Filters go to all tasks up to this size; beyond it every line is looked up in the exact tables.
-FILTER_BYTES = 64 << 20
+#: Lines that one shard's filter may hold on average; beyond it there are more shards.
+SHARD_LINES = 200_000
+#: Tasks that look up the lines of one shard, as one line may be in very many documents.
+SHARD_PARTS = 8
 
 
 class CuckooTable:
@@ -149,30 +151,52 @@ class LineIndex:
         self.counts: list[DataFrame] = []
         self.filters: DataFrame | None = None
 
-    def _keys(self, docs: DataFrame, passes=None) -> DataFrame:
-        """``(doc_id, key)`` of the lines; with a filter, of those that pass it."""
+    def _keys(self, docs: DataFrame) -> DataFrame:
+        """``(doc_id, key, shard)`` of the lines."""
         shards, min_chars = self.shards, self.min_chars
 
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filters = passes and {shard: CuckooFilter(tables) for shard, tables in passes.value.items()}
             for batch in text_slices(batches, "text"):
                 ids, keys = [], []
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
                     own = {line_key(line, min_chars) for line in (text or b"").split(b"\n")} - {None}
                     ids += [doc_id] * len(own)
                     keys += own
-                if filters is not None and keys:
-                    hashes, shard = _hash(keys)
-                    shard = shard % np.uint64(shards)
-                    likely = np.zeros(len(keys), np.bool_)
-                    for number in np.unique(shard).tolist():
-                        if number in filters:
-                            likely[at] = filters[number].has(hashes[at := np.flatnonzero(shard == number)])
-                    ids, keys = [ids[k] for k in np.flatnonzero(likely)], [keys[k] for k in np.flatnonzero(likely)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema.field("doc_id").type), pa.array(keys, pa.binary())], names=["doc_id", "key"])
+                shard = (_hash(keys)[1] % np.uint64(shards)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, batch.schema.field("doc_id").type), pa.array(keys, pa.binary()), pa.array(shard)], names=["doc_id", "key", "shard"])
 
         kind = docs.schema["doc_id"].dataType.simpleString()
-        return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(tidy(split), f"doc_id {kind}, key binary")
+        return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(tidy(split), f"doc_id {kind}, key binary, shard long")
+
+    def _likely_shared(self, docs: DataFrame) -> DataFrame:
+        """``(doc_id, key)`` of the lines that pass the filter of their shard.
+
+        Each task gets a shard's filter first and its lines after it, so it holds
+        one filter at a time.
+        """
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, passes = None, None
+            for batch in batches:
+                shards, tables = batch.column("shard").to_numpy(), batch.column("tables")
+                likely = np.zeros(batch.num_rows, np.bool_)
+                cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), batch.num_rows]
+                for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+                    filters = np.flatnonzero(tables.slice(start, stop - start).is_valid().to_numpy(zero_copy_only=False))
+                    if len(filters) and held != shards[start]:
+                        held, passes = shards[start], CuckooFilter(tables[start + int(filters[0])].as_py())
+                    keys = np.setdiff1d(np.arange(start, stop), start + filters)
+                    if len(keys) and held == shards[start]:
+                        likely[keys] = passes.has(_hash(batch.column("key").take(pa.array(keys)).to_pylist())[0])
+                yield batch.select(["doc_id", "key"]).filter(pa.array(likely))
+
+        lines = self._keys(docs)
+        kind = lines.schema["doc_id"].dataType.simpleString()
+        dealt = lines.select("shard", F.pmod(F.xxhash64("doc_id"), F.lit(SHARD_PARTS)).alias("part"), "doc_id", "key", F.lit(None).cast("array<binary>").alias("tables"))
+        filters = self.filters.select("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARD_PARTS - 1).cast("long"))).alias("part"),
+                                      F.lit(None).cast(kind).alias("doc_id"), F.lit(None).cast("binary").alias("key"), "tables")
+        met = dealt.union(filters).repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("tables").isNull())
+        return met.mapInArrow(tidy(look_up), f"doc_id {kind}, key binary")
 
     def insert(self, docs: DataFrame) -> None:
         """Count the lines of new documents (columns ``doc_id`` and ``text``)."""
@@ -183,7 +207,7 @@ class LineIndex:
         self._update(docs, -1)
 
     def _update(self, docs: DataFrame, change: int) -> None:
-        batch = stored(self._keys(docs).distinct().withColumns({"change": F.lit(change), "batch": F.lit(len(self.references))}), "line-references")
+        batch = stored(self._keys(docs).select("doc_id", "key").distinct().withColumns({"change": F.lit(change), "batch": F.lit(len(self.references))}), "line-references")
         touched = batch
         for earlier in self.references:
             touched = touched.union(earlier.join(batch.select("key").distinct(), "key", "left_semi").select(batch.columns))
@@ -195,7 +219,13 @@ class LineIndex:
             F.min(F.when(F.col("now") > 0, F.col("doc_id"))).alias("first_doc"),
         ).withColumn("batch", F.lit(len(self.references) - 1)), "line-counts")
         self.counts.append(counts)
-        self._update_filters(counts.where("(n_docs > 1) <> (n_before > 1)").select("key", (F.col("n_docs") > 1).alias("enters")))
+        changes = counts.where("(n_docs > 1) <> (n_before > 1)").select("key", (F.col("n_docs") > 1).alias("enters"))
+        shared = self.shared_lines()
+        if (needed := -(-shared.count() // SHARD_LINES)) > self.shards:
+            # The filters are built anew for twice the lines that there are.
+            self.shards, self.filters = 2 * needed, None
+            changes = shared.select("key", F.lit(True).alias("enters"))
+        self._update_filters(changes)
 
     def _update_filters(self, changes: DataFrame) -> None:
         shards = self.shards
@@ -234,13 +264,9 @@ class LineIndex:
         many went (``dropped``).  A null or empty text has one empty line and
         stays as it is.  An earlier column of that name is replaced.
         """
-        size = self.filters.agg(F.sum(F.aggregate("tables", F.lit(0), lambda n, t: n + F.octet_length(t)))).first()[0] or 0
-        passes = None
-        if size <= FILTER_BYTES:
-            passes = self.spark.sparkContext.broadcast({r["shard"]: [bytes(t) for t in r["tables"]] for r in self.filters.collect()})
         plain = docs.drop(column)
         gone_from, gone = free_name(plain, "gone_from"), free_name(plain, "gone_keys")
-        drops = (self._keys(docs, passes).join(self.shared_lines(), "key").where("doc_id <> first_doc")
+        drops = (self._likely_shared(docs).join(self.shared_lines(), "key").where("doc_id <> first_doc")
                  .groupBy(F.col("doc_id").alias(gone_from)).agg(F.collect_set("key").alias(gone)))
         min_chars = self.min_chars
 

@@ -1,7 +1,9 @@
 import re
 
 import numpy as np
+import pytest
 
+from jamtrail.llm import line_dedup
 from jamtrail.llm.line_dedup import CuckooFilter, LineIndex, drop_shared_lines
 from rows import ODD_TEXTS, documents, prose
 
@@ -34,11 +36,14 @@ def test_shared_lines_stay_in_the_first_document(spark):
     assert result(drop_shared_lines(documents(spark, ROWS))) == expected(ROWS)
 
 
-def test_deleted_documents_leave_no_trace(spark):
+@pytest.mark.parametrize("shard_lines", [200_000, 1])
+def test_deleted_documents_leave_no_trace(spark, monkeypatch, shard_lines):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", shard_lines)
     first, second = [r for r in ROWS if r[0] % 2], [r for r in ROWS if not r[0] % 2]
-    index = LineIndex(spark, shards=3)
+    index = LineIndex(spark, shards=1)
     index.insert(documents(spark, first))
     index.insert(documents(spark, second))
+    assert (index.shards > 1) == (shard_lines == 1)
     assert result(index.deduplicate(documents(spark, ROWS))) == expected(ROWS)
     index.delete(documents(spark, first))
     assert result(index.deduplicate(documents(spark, second))) == expected(second)
@@ -64,3 +69,11 @@ def test_filter_never_loses_a_key():
     held = CuckooFilter(held.to_bytes())
     assert held.has(keys[15_000:]).all()
     assert held.has(keys[:15_000]).mean() < 0.01
+
+
+def test_only_lines_that_pass_their_filter_are_confirmed(spark):
+    rows = [(k, f"{SHARED}\nthis line is number {k}") for k in range(200)]
+    index = LineIndex(spark)
+    index.insert(documents(spark, rows))
+    likely = index._likely_shared(documents(spark, rows))
+    assert 200 <= likely.count() <= 210
