@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jamtrail.llm.tables import free_name
+from jamtrail.llm.tables import free_name, stored
 from jamtrail.llm.text_batches import ALPHANUMERIC, Words, text_slices, tidy
 
 #: Bytes of item texts whose runs one scan looks for.
@@ -146,6 +146,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
         shared = spark.sparkContext.broadcast(ItemRuns([r.id for r in rows], [r.text for r in rows], window))
         fields = [f for f in out.schema.fields if f.name != findings]
         out = out.mapInArrow(tidy(_scanner(shared, text, findings)), T.StructType([*fields, T.StructField(findings, FINDINGS)]))
+        if block + 1 < blocks:
+            # Written first, so that no task holds two blocks.
+            out = stored(out, "findings")
     return out
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from jamtrail.llm.tables import extended, stored
+from jamtrail.llm.tables import extended, free_name, stored
 from jamtrail.llm.text_batches import SPACED, Words, text_slices, tidy, word_bytes
 
 #: Words whose token ids a task remembers.
@@ -240,41 +240,46 @@ class Places:
         return self.sequence[at] + rank - self.rank[at], self.offset[at]
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the task and the rank of each piece among those of its length in the task."""
-    task, seen = TaskContext.get().partitionId(), np.zeros(0, np.int64)
-    for batch in batches:
-        length = batch.column("length").to_numpy()
-        seen = np.append(seen, np.zeros(max(0, int(length.max(initial=0)) + 1 - len(seen)), np.int64))
-        order = np.argsort(length, kind="stable")
-        ordered = length[order]
-        rank = np.empty(len(length), np.int64)
-        rank[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered)
-        rank += seen[length]
-        seen += np.bincount(length, minlength=len(seen))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(length), task, np.int32)), pa.array(rank)],
-                                         names=[*batch.schema.names, "task", "task_rank"])
+def _numbered(names: list[str]):
+    """Adds the task and the rank of each piece among those of its length in the task, as columns of these names."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get().partitionId(), np.zeros(0, np.int64)
+        for batch in batches:
+            length = batch.column("length").to_numpy()
+            seen = np.append(seen, np.zeros(max(0, int(length.max(initial=0)) + 1 - len(seen)), np.int64))
+            order = np.argsort(length, kind="stable")
+            ordered = length[order]
+            rank = np.empty(len(length), np.int64)
+            rank[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered)
+            rank += seen[length]
+            seen += np.bincount(length, minlength=len(seen))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(length), task, np.int32)), pa.array(rank)],
+                                             names=[*batch.schema.names, *names])
+
+    return number
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, packed by their column ``length`` (1 to ``capacity``).
 
     The pieces of a sequence follow each other without gaps from offset 0.
+    Earlier columns of those names are replaced.
     """
-    spark = pieces.sparkSession
-    numbered = stored(pieces.mapInArrow(tidy(_numbered), extended(pieces, "task int, task_rank long")), "pieces")
-    per_task = numbered.groupBy("task", "length").agg(F.count("*").alias("n"))
+    spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
+    task, task_rank, before = (free_name(pieces, name) for name in ("task", "task_rank", "before"))
+    numbered = stored(pieces.mapInArrow(tidy(_numbered([task, task_rank])), extended(pieces, f"{task} int, {task_rank} long")), "pieces")
+    per_task = numbered.groupBy(task, "length").agg(F.count("*").alias("n"))
     counts = np.zeros(capacity + 1, np.int64)
     for row in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect():
         counts[row["length"]] = row["n"]
     places = spark.sparkContext.broadcast(Places(plan(counts, capacity)))
-    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = numbered.join(per_task.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), ["task", "length"])
-    ranked = ranked.select(*pieces.columns, (F.col("task_rank") + F.col("before")).alias("rank"))
+    earlier = Window.partitionBy("length").orderBy(task).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = numbered.join(per_task.select(task, "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(before)), [task, "length"])
+    ranked = ranked.select(*pieces.columns, (F.col(task_rank) + F.col(before)).alias(free_name(pieces, "rank")))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sequence, offset = places.value.find(batch.column("length").to_numpy(), batch.column("rank").to_numpy())
+            sequence, offset = places.value.find(batch.column("length").to_numpy(), batch.columns[-1].to_numpy())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)],
                                              names=[*batch.schema.names[:-1], "sequence_id", "offset"])
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamtrail.llm.tables import free_name
+
 #: Rules applied to crawled pages: path languages that are kept or left out, by host.
 PAGE_RULES = [
     ("net/", "block"),
@@ -47,8 +49,10 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     ``rules`` has columns ``rule`` (host, slash and further path) and
     ``verdict``.  The longest rule that fits wins, then ``block`` over
     ``allow``; repeated and null rules change nothing.  Each distinct pair of
-    host and path is judged once, however many rows have it.
+    host and path is judged once, however many rows have it.  Earlier columns
+    named ``rule`` and ``verdict`` are replaced.
     """
+    addresses = addresses.drop("rule", "verdict")
     parts = rules.where("rule like '%/%'").select(
         "rule", "verdict", F.substring_index("rule", "/", 1).alias("rule_host"),
         F.expr("substring(rule, instr(rule, '/'))").alias("rule_path")).distinct()
@@ -73,8 +77,8 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     fitting = expanded.withColumn("short", _short(F.col("digest"))).join(parts, "short").where(
         (F.col("digest") == F.col("rule_digest")) & F.startswith("path", "rule_path"))
     order = F.struct(F.length("rule"), "verdict", "rule")
-    best = fitting.groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), order).alias("best"))
-    return addresses.join(best, ["host", "path"], "left").select(*addresses.columns, "best.rule", "best.verdict")
+    best = fitting.groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), order).alias(found := free_name(addresses, "best")))
+    return addresses.join(best, ["host", "path"], "left").select(*addresses.columns, f"{found}.rule", f"{found}.verdict")
 
 
 def judged_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -27,6 +27,9 @@ def test_pieces_hold_the_tokenizers_ids(spark):
 def test_sequences_are_gapless_and_few(spark):
     lengths = np.minimum(np.random.default_rng(4).geometric(0.01, 3000), 256).tolist() + [1] * 3000 + [256] * 50
     pieces = spark.createDataFrame([(k, n) for k, n in enumerate(lengths)], "piece_id long, length long").repartition(7)
+    clashing = pieces.selectExpr("*", "'x' AS task", "1 AS rank", "2 AS before", "3.5 AS sequence_id")
+    assert pack(clashing, 256).columns == [*pieces.columns, "task", "rank", "before", "sequence_id", "offset"]
+    assert pack(clashing, 256).agg({"sequence_id": "max"}).first() == pack(pieces, 256).agg({"sequence_id": "max"}).first()
     rows = pack(pieces, 256).orderBy("sequence_id", "offset").collect()
     assert sorted(r.piece_id for r in rows) == list(range(len(lengths)))
     filled = {}

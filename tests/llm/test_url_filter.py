@@ -34,3 +34,6 @@ def test_verdicts_match_trying_every_rule(spark):
     none = match_rules(pages, spark.createDataFrame([], "rule string, verdict string"))
     assert none.where("rule IS NOT NULL").count() == 0 and none.count() == len(URLS)
     assert match_rules(pages.limit(0), spark.createDataFrame(MORE, "rule string, verdict string")).count() == 0
+    clashing = match_rules(pages.selectExpr("*", "'x' AS best", "'y' AS rule"), spark.createDataFrame(MORE, "rule string, verdict string"))
+    assert clashing.columns == ["rule_no", "host", "path", "best", "rule", "verdict"]
+    assert [r.rule for r in clashing.orderBy("rule_no").collect()] == [expected(url, MORE)[2] for url in URLS]
