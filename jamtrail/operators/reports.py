@@ -283,6 +283,28 @@ def jam_sessions(obs: DataFrame, max_gap_seconds: float = 1_800.0) -> DataFrame:
             .withColumn("duration_seconds", seconds_between(F.col("session_start"), F.col("session_end"))))
 
 
+def jam_growth(sightings: DataFrame) -> DataFrame:
+    """How each jam's length changes from one sighting to the next, to warn of queues that build up fast.
+
+    ``sightings`` hold one row per ``uuid`` and ``tiempo``; those without a length
+    are passed over.  Sightings are ordered within a day, and the first of a day
+    follows the last one of the jam's day before, so that a jam that never ends
+    isn't ordered in one task.
+    """
+    seen = F.struct("tiempo", "length")
+    known = sightings.where("uuid is not null and tiempo is not null and length is not null").select(
+        "uuid", F.to_date("tiempo").alias("day"), "tiempo", "length")
+    last = known.groupBy("uuid", "day").agg(F.max(seen).alias("last"))
+    earlier = last.select("uuid", "day", F.lag("last").over(Window.partitionBy("uuid").orderBy("day")).alias("earlier"))
+    in_day = F.lag(seen).over(Window.partitionBy("uuid", "day").orderBy("tiempo"))
+    pairs = (known.withColumn("in_day", in_day).join(earlier, ["uuid", "day"])
+             .withColumn("previous", F.coalesce("in_day", "earlier")).where("previous is not null"))
+    change = F.col("length") - F.col("previous.length")
+    seconds = seconds_between(F.col("previous.tiempo"), F.col("tiempo"))
+    return pairs.select("uuid", "tiempo", "length", F.col("previous.length").alias("previous_length"), change.alias("change"),
+                        seconds.alias("seconds"), (change * 60 / seconds).alias("metres_per_minute"))
+
+
 def jam_reappearance_intervals(sessions: DataFrame) -> DataFrame:
     """Per jam the number of its sessions, the days on which they start, and
     the spread of the gaps between them, to tell recurring congestion from

@@ -16,6 +16,7 @@ from jamtrail.operators import observations as ob
 from jamtrail.operators import reports as rp
 from jamtrail.operators import validity as va
 from jamtrail.operators.survival import duration_survival as duration_survival_table
+from jamtrail.plans.csv_export import export_new_days, sightings_export
 from jamtrail.plans.lifetime_jobs import (ResumableLifetimeJob, read_lifetimes_csv, run_lifetime_job)
 from jamtrail.plans.observation_jobs import run_raw_document_job
 from jamtrail.plans.stored_tables import StoredTable
@@ -106,6 +107,16 @@ def lifetimes_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return read_csv(spark, path, LIFETIME_SCHEMA)
 
 
+def daily_sightings_export(spark: SparkSession, base: str) -> DataFrame:
+    """The sightings of each day of delivery in one CSV export that grows; days that it holds aren't added again."""
+    files, lines = feed_tables(spark, base)
+    export = sightings_export(spark, new_work_dir(spark, "sightings-export"))
+    middle = files.agg(F.expr("to_date(timestamp_seconds(avg(unix_seconds(timestamp(modified_ts)))))")).first()[0]
+    for before in (middle, None, None):
+        export_new_days(export, files, lines, before)
+    return export.read()
+
+
 def rejected_files(spark: SparkSession, base: str) -> DataFrame:
     files, lines = feed_tables(spark, base)
     return va.rejected_files(files, lines)
@@ -175,6 +186,11 @@ def deduplicated_sightings(spark: SparkSession, base: str) -> DataFrame:
     return rp.deduplicated_sightings(feed_observations(spark, base))
 
 
+def jam_growth(spark: SparkSession, base: str) -> DataFrame:
+    """How each jam's length changes from one sighting to the next."""
+    return rp.jam_growth(rp.deduplicated_sightings(feed_observations(spark, base)))
+
+
 def jam_speed_profile(spark: SparkSession, base: str) -> DataFrame:
     return rp.jam_speed_profile(rp.deduplicated_sightings(feed_observations(spark, base)))
 
@@ -401,6 +417,17 @@ DEDUPLICATED_SIGHTINGS_SQL = _with_feed(
     "SELECT uuid, tiempo, path, line_no, speedKMH, level, delay, length FROM (SELECT *, row_number() OVER "
     "(PARTITION BY uuid, tiempo ORDER BY path, line_no, jam_pos) AS k FROM obs "
     "WHERE uuid IS NOT NULL AND tiempo IS NOT NULL) AS d WHERE k = 1")
+JAM_GROWTH_SQL = (
+    DEDUPLICATED_SIGHTINGS_SQL.replace("WITH ", "WITH dedup AS (WITH ", 1) + ")\n"
+    "SELECT uuid, tiempo, length, previous_length, length - previous_length AS change, seconds, "
+    "(length - previous_length) * 60 / seconds AS metres_per_minute FROM (SELECT uuid, tiempo, length, "
+    "lag(length) OVER w AS previous_length, (epoch_us(tiempo) - epoch_us(lag(tiempo) OVER w)) / 1e6 AS seconds "
+    "FROM dedup WHERE length IS NOT NULL WINDOW w AS (PARTITION BY uuid ORDER BY tiempo)) AS s "
+    "WHERE previous_length IS NOT NULL")
+DAILY_SIGHTINGS_SQL = _with_feed(
+    "SELECT CAST(f.modified_ts AS DATE) AS batch_day, o.path, line_no, jam_pos, tiempo, uuid, city, endNode, speed, speedKMH, "
+    "severity, level, length, roadType, delay, updateMillis, pubMillis, x1, y1, x2, y2 FROM obs o JOIN "
+    "(SELECT path, min(modified_ts) AS modified_ts FROM feed_files GROUP BY path) AS f ON o.path = f.path")
 JAM_SPEED_PROFILE_SQL = (
     DEDUPLICATED_SIGHTINGS_SQL.replace("WITH ", "WITH dedup AS (WITH ", 1) + ")\n"
     "SELECT uuid, count(*) AS samples, min(f) AS min_kmh, avg(f) AS mean_kmh, max(f) AS max_kmh, "

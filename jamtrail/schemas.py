@@ -79,6 +79,10 @@ OBSERVATION_COLUMNS = ("path", "line_no", "jam_pos", "tiempo", "uuid", "city", "
                        "speedKMH", "severity", "level", "length", "roadType", "delay",
                        "updateMillis", "pubMillis", "x1", "y1", "x2", "y2")
 
+_OBSERVATION_TYPES = {**{f.name: f.dataType for f in LIFETIME_SCHEMA.fields}, "path": T.StringType(), "line_no": T.LongType(),
+                      "jam_pos": T.LongType(), "tiempo": T.TimestampNTZType()}
+OBSERVATION_SCHEMA = T.StructType([T.StructField(name, _OBSERVATION_TYPES[name]) for name in OBSERVATION_COLUMNS])
+
 FEED_FILES_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("size_bytes", T.LongType()),

@@ -38,20 +38,16 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
     out.write.mode(mode).options(**EXACT_OPTIONS).csv(path)
 
 
-def append_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Add a batch of rows to a CSV folder (new part files, same header)."""
-    write_csv(df, path, columns, mode="append")
-
-
 # Quoted empty fields are read through this marker, since the parser would
 # otherwise confuse them with the (unquoted, empty) null value.
 _EMPTY_MARKER = "\u0001\u0002empty\u0002\u0001"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV folder; with a schema the values come back exactly
-    (empty text stays distinct from null), without one types are inferred."""
-    reader = (spark.read.options(**EXACT_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None, **options: str) -> DataFrame:
+    """Read headed CSV folders; with a schema the values come back exactly
+    (empty text stays distinct from null), without one types are inferred.
+    Further ``options`` are those of Spark's CSV reader."""
+    reader = (spark.read.options(**EXACT_OPTIONS, **options).option("multiLine", "true").option("mode", "FAILFAST")
               .option("emptyValue", _EMPTY_MARKER))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
