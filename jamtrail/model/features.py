@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamtrail.functions.text import qcol
@@ -23,24 +23,27 @@ REMAINING_FEATURES = ("speedKMH", "level", "delay", "length", "tiempo", "elapsed
 REMAINING_LABEL = "log_remaining"
 
 
-def _finite(c):
+def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def model_columns(extra: Sequence[str] = ()) -> dict[str, Column]:
+    """The eleven features, any ``extra`` numeric columns and ``duracion``, from the columns of a lifetime table."""
+    cols = {name: qcol(name).cast("double") for name in [*MODEL_FEATURES, *extra]}
+    cols["tiempo_min"] = epoch_seconds(F.col("tiempo_min"))
+    cols[LABEL] = seconds_between(F.col("tiempo_min"), F.col("tiempo_max"))
+    return cols
+
+
 def duration_features(lifetimes: DataFrame, extra: Sequence[str] = (), kept: Sequence[str] = ()) -> DataFrame:
     """uuid, the eleven features (double), any ``extra`` numeric columns,
     ``duracion`` and the ``kept`` columns as they are, for the model rows of a
     lifetime table."""
-    cols = {name: F.col(name).cast("double") for name in MODEL_FEATURES}
-    cols["tiempo_min"] = epoch_seconds(F.col("tiempo_min"))
-    for name in extra:
-        cols[name] = qcol(name).cast("double")
-    label = seconds_between(F.col("tiempo_min"), F.col("tiempo_max"))
-    out = lifetimes.select("uuid", *[c.alias(n) for n, c in cols.items()], label.alias(LABEL),
-                           F.col("tiempo_max"), *kept)
+    cols = model_columns(extra)
+    out = lifetimes.select("uuid", *[c.alias(n) for n, c in cols.items()], F.col("tiempo_max"), *kept)
     ok = F.col("uuid").isNotNull() & F.col("tiempo_max").isNotNull()
-    for name in list(cols) + [LABEL]:
-        ok = ok & _finite(qcol(name))
+    for name in cols:
+        ok = ok & is_finite(qcol(name))
     return out.where(ok).drop("tiempo_max")
 
 
@@ -111,9 +114,9 @@ def remaining_features(sightings: DataFrame) -> DataFrame:
         "uuid", *[F.col(c).cast("double").alias(c) for c in ("speedKMH", "level", "delay", "length")], epoch_seconds(F.col("tiempo")).alias("tiempo"),
         seconds_between(F.col("first_seen"), F.col("tiempo")).cast("double").alias("elapsed"),
         F.log1p(seconds_between(F.col("tiempo"), F.col("last_seen")).cast("double")).alias(REMAINING_LABEL))
-    complete = _finite(F.col(REMAINING_LABEL))
+    complete = is_finite(F.col(REMAINING_LABEL))
     for name in REMAINING_FEATURES:
-        complete = complete & _finite(F.col(name))
+        complete = complete & is_finite(F.col(name))
     return rows.where(complete)
 
 

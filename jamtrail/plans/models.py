@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamtrail.model import features as mf
+from jamtrail.model.drift import feature_drift
 from jamtrail.model.training import (DurationModel, DurationTrainer, TrainConfig, TrainingCheckpoints,
                                      history_frame, predict)
 from jamtrail.operators import encoding as enc
@@ -102,9 +103,14 @@ def stored_model(spark: SparkSession, work: str) -> DurationModel:
     return DurationModel.from_json(versions.agg(F.max_by("model", "file")).first()[0])
 
 
+def new_jams(lifetimes: DataFrame, known: DataFrame) -> DataFrame:
+    """The lifetimes whose ``uuid`` isn't among the ``known`` ones."""
+    return lifetimes.join(known.select("uuid").where("uuid is not null").distinct(), "uuid", "left_anti")
+
+
 def forecast_durations(model: DurationModel, lifetimes: DataFrame, known: DataFrame) -> DataFrame:
     """Predicted and seen durations of the jams whose ``uuid`` isn't ``known``; nothing is trained."""
-    new = lifetimes.join(known.select("uuid").where("uuid is not null").distinct(), "uuid", "left_anti")
+    new = new_jams(lifetimes, known)
     rows = mf.duration_features(new.withColumn("first_seen", F.col("tiempo_min")), kept=["first_seen"])
     return predict(model, rows).select("uuid", F.col("first_seen").alias("tiempo_min"), F.col(LABEL).cast("double").alias(LABEL), "prediction")
 
@@ -212,6 +218,12 @@ def forecast_new_jams(spark: SparkSession, base: str) -> DataFrame:
     return forecast_durations(stored_model(spark, run.work), feed_lifetimes(spark, base), known)
 
 
+def training_data_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far the feed's new jams are, feature by feature, from the lifetimes that the duration model learns from."""
+    known = prior_lifetimes(spark, base)
+    return feature_drift(known.where("uuid is not null"), new_jams(feed_lifetimes(spark, base), known))
+
+
 def remaining_run(spark: SparkSession, base: str) -> TrainingRun:
     """A training run on all sightings of the feed, for how much longer a jam lasts."""
     rows = mf.remaining_features(deduplicated_sightings(spark, base))
