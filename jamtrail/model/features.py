@@ -98,9 +98,9 @@ def assign_split(df: DataFrame, key: str = "uuid", seed: int = 0, train_frac: fl
     return ranked.withColumn("share", share)
 
 
-def assign_group_split(df: DataFrame, group: str = "uuid", seed: int = 0) -> DataFrame:
+def assign_group_split(df: DataFrame, group: str = "uuid", seed: int = 0, train_frac: float = 0.8) -> DataFrame:
     """``assign_split`` of the groups: all rows of one group fall in the same share."""
-    return df.join(assign_split(df.select(group).distinct(), group, seed), group)
+    return df.join(assign_split(df.select(group).distinct(), group, seed, train_frac), group)
 
 
 def remaining_features(sightings: DataFrame) -> DataFrame:

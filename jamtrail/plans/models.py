@@ -43,11 +43,12 @@ class TrainingRun:
     """Split, standardise and train; artefacts are saved under ``work``.
 
     ``keys`` tell the rows apart.  If a uuid has several rows, all of them fall in
-    one share.
+    one share.  ``train_frac`` of the rows are fitted or validate; the rest is for tests.
     """
 
     def __init__(self, spark: SparkSession, rows: DataFrame, features: Sequence[str] = MODEL_FEATURES,
-                 label: str = LABEL, config: TrainConfig | None = None, work: str | None = None, keys: Sequence[str] = ("uuid",)):
+                 label: str = LABEL, config: TrainConfig | None = None, work: str | None = None, keys: Sequence[str] = ("uuid",),
+                 train_frac: float = 0.8):
         self.spark = spark
         self.keys = list(keys)
         self.features = list(features)
@@ -55,6 +56,7 @@ class TrainingRun:
         self.config = config or TrainConfig(seed=SEED, shards=SHARDS)
         self.work = work or new_work_dir(spark, "duration-model")
         self.rows = rows
+        self.train_frac = train_frac
         self.model: DurationModel | None = None
 
     def split(self) -> DataFrame:
@@ -66,7 +68,7 @@ class TrainingRun:
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-        split = (mf.assign_split if self.keys == ["uuid"] else mf.assign_group_split)(self.rows, "uuid", self.config.seed)
+        split = (mf.assign_split if self.keys == ["uuid"] else mf.assign_group_split)(self.rows, "uuid", self.config.seed, self.train_frac)
         split.write.parquet(path)
         return self.spark.read.parquet(path)
 
@@ -115,6 +117,31 @@ def forecast_durations(model: DurationModel, lifetimes: DataFrame, known: DataFr
     return predict(model, rows).select("uuid", F.col("first_seen").alias("tiempo_min"), F.col(LABEL).cast("double").alias(LABEL), "prediction")
 
 
+def measured_error(model: DurationModel, rows: DataFrame, label: str = LABEL) -> tuple[int, float | None]:
+    """The number of rows and the model's mean absolute error on them, null without rows."""
+    error = F.avg(F.abs(F.col("prediction") - F.col(label)))
+    return tuple(predict(model, rows).agg(F.count(F.lit(1)), error).first())
+
+
+def retrain(run: TrainingRun, new_rows: DataFrame) -> DataFrame:
+    """Train a second model on the rows of a finished run and four fifths of the ``new_rows``, and keep the better one.
+
+    Both are compared on the other new rows, which neither has seen; the result
+    has one row per model.  The newest model under ``run.work`` is the one in use:
+    the second model is added there only if its error is lower.
+    """
+    dealt = mf.assign_split(new_rows, seed=run.config.seed)
+    learnt, unseen = (dealt.where(which).select(*new_rows.columns) for which in ("share <> 'test'", "share = 'test'"))
+    second = TrainingRun(run.spark, run.rows.unionByName(learnt), run.features, run.label, run.config, train_frac=1.0)
+    second.train()
+    (n, earlier), (_, retrained) = (measured_error(model, unseen, run.label) for model in (run.model, second.model))
+    better = earlier is not None and retrained < earlier
+    if better:
+        second.model.save(run.spark, f"{run.work}/model-{run_stamp()}")
+    return run.spark.createDataFrame([("earlier", n, earlier, not better), ("retrained", n, retrained, better)],
+                                     "model string, test_rows long, test_mae double, kept boolean")
+
+
 def _train_history(spark, rows, features=MODEL_FEATURES, label=LABEL) -> DataFrame:
     run = TrainingRun(spark, rows, features, label)
     run.train()
@@ -218,6 +245,14 @@ def forecast_new_jams(spark: SparkSession, base: str) -> DataFrame:
     return forecast_durations(stored_model(spark, run.work), feed_lifetimes(spark, base), known)
 
 
+def duration_model_retraining(spark: SparkSession, base: str) -> DataFrame:
+    """Retrain the duration model with the feed's new jams and keep it if it does better on those set aside."""
+    known = prior_lifetimes(spark, base)
+    run = TrainingRun(spark, model_rows(known))
+    run.train()
+    return retrain(run, model_rows(new_jams(feed_lifetimes(spark, base), known)).checkpoint())
+
+
 def training_data_drift(spark: SparkSession, base: str) -> DataFrame:
     """How far the feed's new jams are, feature by feature, from the lifetimes that the duration model learns from."""
     known = prior_lifetimes(spark, base)

@@ -48,3 +48,26 @@ def test_remaining_duration_model(spark):
         "uuid", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, s) AS tiempo", "speedKMH", "1 AS level", "1 AS delay", "1 AS length")
     row = mf.remaining_features(sightings).collect()
     assert [(r.elapsed, round(math.expm1(r[run.label]))) for r in row] == [(60.0, 40)]
+
+
+def test_retraining_keeps_the_better_model(spark):
+    base = data_dir("sf0.01")
+    known = pm.prior_lifetimes(spark, base)
+    run = pm.TrainingRun(spark, pm.model_rows(known), config=TrainConfig(epochs=25))
+    run.train()
+    new = pm.model_rows(pm.new_jams(feed.feed_lifetimes(spark, base), known)).checkpoint()
+    result = {r.model: r for r in pm.retrain(run, new).collect()}
+    n = new.count()
+    assert {r.test_rows for r in result.values()} == {n - round(0.8 * n)}
+    earlier, retrained = result["earlier"], result["retrained"]
+    assert (earlier.kept, retrained.kept) == ((False, True) if retrained.test_mae < earlier.test_mae else (True, False))
+    in_use = pm.stored_model(spark, run.work)
+    unseen = mf.assign_split(new, seed=run.config.seed).where("share = 'test'")
+    assert math.isclose(pm.measured_error(in_use, unseen)[1], min(earlier.test_mae, retrained.test_mae), rel_tol=1e-9)
+    median = mf.exact_median(pm.model_rows(known).unionByName(new), LABEL)
+    assert retrained.test_mae <= 60 + 1.05 * unseen.agg(F.avg(F.abs(F.col(LABEL) - F.lit(median)))).first()[0]
+
+    # Without new jams there is nothing to compare, and the model in use stays.
+    same = {r.model: (r.test_rows, r.test_mae, r.kept) for r in pm.retrain(run, new.limit(0)).collect()}
+    assert same == {"earlier": (0, None, True), "retrained": (0, None, False)}
+    assert pm.stored_model(spark, run.work).to_json() == in_use.to_json()
