@@ -17,9 +17,9 @@ from jamtrail.operators import reports as rp
 from jamtrail.operators import validity as va
 from jamtrail.operators.survival import duration_survival as duration_survival_table
 from jamtrail.plans.csv_export import export_new_days, sightings_export
-from jamtrail.plans.lifetime_jobs import (ResumableLifetimeJob, read_lifetimes_csv, run_lifetime_job)
+from jamtrail.plans.keyed_table import KeyedTable
+from jamtrail.plans.lifetime_jobs import (ResumableLifetimeJob, read_lifetimes_csv, run_lifetime_job, upsert_lifetimes)
 from jamtrail.plans.observation_jobs import run_raw_document_job
-from jamtrail.plans.stored_tables import StoredTable
 from jamtrail.schemas import LIFETIME_COLUMNS, LIFETIME_SCHEMA, MIN_FILE_BYTES
 from jamtrail.session import new_work_dir
 from jamtrail.sources.csv import read_csv, write_csv
@@ -130,17 +130,17 @@ def feed_file_audit(spark: SparkSession, base: str) -> DataFrame:
 # -- merging with the stored lifetime table -----------------------------------
 
 def merge_lifetimes(spark: SparkSession, base: str) -> DataFrame:
-    """Store the prior table, upsert the feed's lifetimes into it atomically,
-    then upsert the same lifetimes again (a no-op) and return the table."""
+    """Store the prior table, upsert the feed's lifetimes into the parts of it that hold their jams, and return it.
+
+    The upsert runs twice, as after a lost answer; the second changes nothing.
+    """
     work = new_work_dir(spark, "stored-lifetimes")
-    table = StoredTable(spark, f"{work}/table", LIFETIME_SCHEMA)
+    table = KeyedTable(spark, f"{work}/table", LIFETIME_SCHEMA, ["uuid"])
     table.replace(prior_lifetimes(spark, base).where(F.col("uuid").isNotNull()))
     feed_lifetimes(spark, base).write.parquet(f"{work}/new")
     new = spark.read.schema(LIFETIME_SCHEMA).parquet(f"{work}/new")
     for _ in range(2):
-        # The note names the merged input, so merging it again costs nothing.
-        if table.current_meta() != f"{work}/new":
-            table.replace(lt.merge_lifetimes(table.read(), new), f"{work}/new")
+        upsert_lifetimes(table, new, 1)
     return table.read()
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from jamtrail.operators import lifetimes as lt
 from jamtrail.operators import validity
 from jamtrail.operators.ordering import exclusive_prefix_sum
+from jamtrail.plans.keyed_table import KeyedTable
 from jamtrail.plans.stored_tables import StoredTable
 from jamtrail.schemas import DEFAULT_COLUMNS, LIFETIME_SCHEMA, MIN_FILE_BYTES, lifetime_output_columns
 from jamtrail.session import run_stamp
@@ -59,6 +60,13 @@ def run_lifetime_job(files: DataFrame, lines: DataFrame, patterns: Iterable[str]
     return LifetimeJobOutput(output, rejected_output)
 
 
+def upsert_lifetimes(table: KeyedTable, new: DataFrame, run: int) -> None:
+    """Merge lifetimes into the stored table; runs are numbered from 1, and one that the table covers changes nothing."""
+    if (table.covered() or 0) < run:
+        new = new.where("uuid is not null")
+        table.put(new, lt.merge_lifetimes(table.lookup(new), new), run)
+
+
 def read_lifetimes_csv(spark: SparkSession, path: str, columns: Sequence[str] = DEFAULT_COLUMNS) -> DataFrame:
     """Read a lifetime CSV written by the job, with its exact schema."""
     return read_csv(spark, path, lifetime_schema_for(columns))

@@ -4,6 +4,8 @@ import datetime as dt
 
 from jamtrail.operators import lifetimes as lt
 from jamtrail.operators import reports as rp
+from jamtrail.plans.keyed_table import KeyedTable
+from jamtrail.plans.lifetime_jobs import upsert_lifetimes
 from jamtrail.schemas import LIFETIME_SCHEMA
 
 T0 = dt.datetime(2024, 3, 1, 8, 0)
@@ -47,3 +49,15 @@ def test_continued_jams_gap(spark):
                                  row("C", T0, T0)], LIFETIME_SCHEMA)
     rows = rp.continued_jams(prior, new).collect()
     assert [(r.uuid, r.gap_seconds) for r in rows] == [("A", 7200.0)]
+
+
+def test_a_stored_table_takes_each_numbered_upsert_once(spark, tmp_dir):
+    table = KeyedTable(spark, f"{tmp_dir}/lifetimes", LIFETIME_SCHEMA, ["uuid"], rows_per_part=2)
+    old = spark.createDataFrame([row(u, T0, T0, city="old") for u in "ABCDEF"], LIFETIME_SCHEMA)
+    new = spark.createDataFrame([row("A", T0 - dt.timedelta(hours=1), T0, city="new"), row("G", T0, T0, city="new"), row(None, None, None)], LIFETIME_SCHEMA)
+    table.replace(old)
+    upsert_lifetimes(table, new, 1)
+    version = table.pointer()["version"]
+    upsert_lifetimes(table, new, 1)
+    assert table.pointer()["version"] == version
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, lt.merge_lifetimes(old, new).collect()))

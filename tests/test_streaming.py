@@ -6,6 +6,8 @@ import json
 from conftest import data_dir
 from feed_model import same
 from jamtrail.operators import lifetimes as lt
+from jamtrail.operators import observations as ob
+from jamtrail.operators import reports as rp
 from jamtrail.operators import validity as va
 from jamtrail.plans import observation_jobs as oj
 from jamtrail.schemas import FEED_LINES_SCHEMA, LIFETIME_COLUMNS
@@ -95,3 +97,33 @@ def test_a_batch_of_one_bad_line_takes_its_file_back(spark, tmp_dir):
         stream = FeedStream(spark, state, files, ["lifetimes"])
         stream.run(read_line_stream(spark, incoming + "/*", max_files_per_trigger=1), f"{state}/checkpoint")
         assert {r.uuid for r in stream.published("lifetimes").collect()} == ({"A", "B"} if i == 0 else {"A"})
+
+
+def test_a_small_batch_leaves_most_of_the_stored_tables_as_they_are(spark, tmp_dir):
+    names = ["lifetimes", "merged", "hourly_active", "observations", "snapshot_counts"]
+    files = spark.createDataFrame([(f"feed/{i}.json", 500) for i in range(45)], "path string, size_bytes bigint")
+    history = [(f"feed/{i}.json", 1, snap(f"2024-01-{i // 24 + 1:02} {i % 24:02}:00:00", [{"uuid": f"J{i}", "speed": 1.0}, {"uuid": f"K{i}"}]))
+               for i in range(40)]
+    late = [("feed/41.json", 1, snap("2024-01-01 03:30:00", [{"uuid": "J3", "speed": 2.0}])), ("feed/7.json", 2, "{")]
+    earlier = lt.jam_lifetimes(spark.createDataFrame(
+        [("a", 1, snap("2023-12-31 00:00:00", [{"uuid": u, "speed": 5.0}])) for u in ("J7", "J8", "old")], FEED_LINES_SCHEMA))
+    incoming, state = f"{tmp_dir}/incoming", f"{tmp_dir}/state"
+    folders, seen = [], []
+    for i, group in enumerate([history, late]):
+        spark.createDataFrame(group, FEED_LINES_SCHEMA).coalesce(1).write.parquet(f"{incoming}/part{i}")
+        seen += group
+        stream = FeedStream(spark, state, files, names, prior=earlier, rows_per_part=4)
+        stream.run(read_line_stream(spark, incoming + "/*", max_files_per_trigger=1), f"{state}/checkpoint")
+        tables = [stream._partial_state(), stream._merged(), stream._hourly_active(), stream._day_count_state()]
+        folders.append([{p["folder"] for p in table.pointer()["parts"]} for table in tables])
+
+    for before, after in zip(*folders):
+        assert len(before - after) <= 3 < len(before)
+    valid = va.valid_lines(files, spark.createDataFrame(seen, FEED_LINES_SCHEMA))
+    snapshots = ob.snapshot_uuids(ob.parse_snapshots(valid))
+    expected = {"lifetimes": lt.jam_lifetimes(valid), "merged": lt.merge_lifetimes(earlier, lt.jam_lifetimes(valid)),
+                "hourly_active": rp.hourly_active_jams(snapshots), "observations": ob.jam_observations(valid)}
+    for name, table in expected.items():
+        assert sorted(map(str, stream.published(name).select(table.columns).collect())) == sorted(map(str, table.collect())), name
+    merged = {r.uuid: r.speed for r in stream.published("merged").collect()}
+    assert merged["J7"] == 5.0 and merged["old"] == 5.0 and "K7" not in merged
