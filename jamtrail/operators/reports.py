@@ -319,6 +319,22 @@ def jam_reappearance_intervals(sessions: DataFrame) -> DataFrame:
                          F.col("q")[1].alias("median_gap"), F.col("q")[2].alias("q3_gap"), "max_gap")
 
 
+def snapshot_hours(snapshots: DataFrame) -> DataFrame:
+    """Each ``hour`` with snapshots and the number of their distinct ``times``."""
+    return (snapshots.where(F.col("tiempo").isNotNull()).groupBy(hour_of(F.col("tiempo")).alias("hour"))
+            .agg(F.count_distinct("tiempo").alias("times")))
+
+
+def city_queues(obs: DataFrame, hours: DataFrame) -> DataFrame:
+    """Mean queue length in ``km`` per named city and hour with sightings, copies counted once."""
+    first = F.min(F.struct("path", "line_no", "jam_pos", "city", "length")).alias("s")
+    sightings = (obs.where(F.col("uuid").isNotNull() & F.col("tiempo").isNotNull()).groupBy("uuid", "tiempo").agg(first)
+                 .where(F.col("s.city") != "NONE"))
+    metres = F.sum(F.coalesce(F.col("s.length"), F.lit(0)))
+    return (sightings.groupBy(F.col("s.city").alias("city"), hour_of(F.col("tiempo")).alias("hour")).agg(metres.alias("metres"))
+            .join(hours, "hour").select("city", "hour", (F.col("metres") / 1000 / F.col("times")).alias("km")))
+
+
 def congestion_vs_usual(obs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each city's mean queue length per hour beside the median of that
     weekday and hour, to find unusual congestion.
@@ -327,16 +343,10 @@ def congestion_vs_usual(obs: DataFrame, snapshots: DataFrame) -> DataFrame:
     no jam count as 0 in its median; the values of one weekday and hour are as
     many as the archive has weeks.
     """
-    first = F.min(F.struct("path", "line_no", "jam_pos", "city", "length")).alias("s")
-    sightings = (obs.where(F.col("uuid").isNotNull() & F.col("tiempo").isNotNull()).groupBy("uuid", "tiempo").agg(first)
-                 .where(F.col("s.city") != "NONE"))
-    hours = (snapshots.where(F.col("tiempo").isNotNull()).groupBy(hour_of(F.col("tiempo")).alias("hour"))
-             .agg(F.count_distinct("tiempo").alias("times")))
+    hours = snapshot_hours(snapshots)
     slot = [F.dayofweek("hour").alias("weekday"), F.hour("hour").alias("hour_of_day")]
     slots = hours.groupBy(*slot).agg(F.count(F.lit(1)).alias("n"))
-    metres = F.sum(F.coalesce(F.col("s.length"), F.lit(0)))
-    cities = (sightings.groupBy(F.col("s.city").alias("city"), hour_of(F.col("tiempo")).alias("hour")).agg(metres.alias("metres"))
-              .join(hours, "hour").select("city", "hour", (F.col("metres") / 1000 / F.col("times")).alias("km"), *slot))
+    cities = city_queues(obs, hours).select("city", "hour", "km", *slot)
     usual = cities.groupBy("city", "weekday", "hour_of_day").agg(F.collect_list("km").alias("seen")).join(slots, ["weekday", "hour_of_day"])
     all_km = F.sort_array(F.concat("seen", F.array_repeat(F.lit(0.0), (F.col("n") - F.size("seen")).cast("int"))))
     usual = usual.withColumn("all_km", all_km).select(

@@ -15,6 +15,7 @@ from jamtrail.operators import lifetimes as lt
 from jamtrail.operators import observations as ob
 from jamtrail.operators import reports as rp
 from jamtrail.operators import validity as va
+from jamtrail.operators.events import congestion_events as congestion_events_table
 from jamtrail.operators.survival import duration_survival as duration_survival_table
 from jamtrail.plans.csv_export import export_new_days, sightings_export
 from jamtrail.plans.keyed_table import KeyedTable
@@ -232,6 +233,14 @@ def congestion_vs_usual(spark: SparkSession, base: str) -> DataFrame:
     return rp.congestion_vs_usual(ob.jam_observations(valid), ob.snapshot_index(valid))
 
 
+def congestion_events(spark: SparkSession, base: str) -> DataFrame:
+    """Jams that stand close together at the same time, grouped into events, so that one queue under several ids counts once."""
+    seen = feed_observations(spark, base).where("uuid is not null and tiempo is not null")
+    first = F.min(F.struct("path", "line_no", "jam_pos", "x1", "y1", "x2", "y2")).alias("s")
+    sightings = seen.groupBy("uuid", "tiempo").agg(first).select("uuid", "tiempo", "s.x1", "s.y1", "s.x2", "s.y2")
+    return congestion_events_table(sightings.checkpoint())
+
+
 def road_segment_hotspots(spark: SparkSession, base: str) -> DataFrame:
     return rp.road_segment_hotspots(feed_observations(spark, base))
 

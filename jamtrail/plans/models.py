@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamtrail.model import features as mf
+from jamtrail.model.congestion import fit_congestion, forecast_congestion, hourly_queues
 from jamtrail.model.drift import feature_drift
 from jamtrail.model.training import (DurationModel, DurationTrainer, TrainConfig, TrainingCheckpoints,
                                      history_frame, predict)
 from jamtrail.operators import encoding as enc
+from jamtrail.operators.observations import jam_observations, snapshot_index
 from jamtrail.operators.ordering import head
-from jamtrail.plans.feed import deduplicated_sightings, feed_lifetimes, prior_lifetimes
+from jamtrail.plans.feed import deduplicated_sightings, feed_lifetimes, prior_lifetimes, valid_feed
 from jamtrail.schemas import LABEL, MODEL_FEATURES
-from jamtrail.session import new_work_dir, run_stamp
+from jamtrail.session import new_work_dir, run_stamp, stored
 
 SEED = 0
 #: Tasks that train a model at once, at every table size.
@@ -272,6 +274,15 @@ def remaining_duration_model(spark: SparkSession, base: str) -> DataFrame:
     return run.history()
 
 
+def congestion_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Queue length per city for each of the last fifth of the hours, as seen and as forecast by a model of the hours before."""
+    valid = valid_feed(spark, base)
+    queues = hourly_queues(jam_observations(valid), snapshot_index(valid)).checkpoint()
+    fitted = round(0.8 * (queues.agg(F.max("hour_no")).first()[0] or 0))
+    model = stored(fit_congestion(queues.where(F.col("hour_no") <= fitted)), "congestion-model")
+    return forecast_congestion(model, queues).where(F.col("hour_no") > fitted).select("city", "hour", "km", "forecast")
+
+
 def duration_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
     run = TrainingRun(spark, model_rows(prior_lifetimes(spark, base)))
     run.train()
