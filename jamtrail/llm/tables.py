@@ -1,23 +1,14 @@
-"""Tables that operators write between their steps, and groups of linked rows."""
+"""What the corpus operators share: stored steps, groups of linked rows and free column names."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jamtrail.session import new_work_dir
+from jamtrail.operators.components import connected_components
+from jamtrail.session import stored
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Later steps read the files, so a lost executor costs them nothing that was
-    computed before.
-    """
-    path = f"{new_work_dir(df.sparkSession, label)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["connected_components", "extended", "free_name", "stored"]
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -31,35 +22,3 @@ def free_name(df: DataFrame, name: str) -> str:
 def extended(df: DataFrame, fields: str) -> StructType:
     """The schema of ``df`` and further fields."""
     return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node but the root itself; the root is the smallest node of its component.
-
-    ``edges`` has columns ``a`` and ``b`` of one orderable type.  Each round
-    links every node's larger neighbours and then its smaller ones to the
-    smallest, until only stars are left.  Minima are taken before the shuffle
-    and the joins can be split, so a node with very many neighbours is no
-    bottleneck.
-    """
-    def lowered(pairs: DataFrame) -> DataFrame:
-        """Each node's neighbours linked to the smallest of them or the node."""
-        lowest = pairs.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        return pairs.join(lowest, "a")
-
-    def stars(pairs: DataFrame) -> DataFrame:
-        both = pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = lowered(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        small = lowered(large)
-        return (small.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b")
-                .union(small.select("a", F.col("low").alias("b"))).distinct())
-
-    def mark(pairs: DataFrame) -> tuple:
-        return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    pairs = stored(edges.select("a", "b").where("a <> b").distinct(), "edges")
-    before = None
-    while (now := mark(pairs)) != before and now[0]:
-        before = now
-        pairs = stored(stars(pairs), "edges")
-    return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
