@@ -17,6 +17,26 @@ def test_architecture_has_4993_weights_for_eleven_features():
     assert mlp.Architecture(11).n_params() == 4993
 
 
+def test_an_epoch_is_plain_adam_in_the_same_arrays(monkeypatch):
+    arch, laid_out, plain = mlp.Architecture(3, (5, 4)), [], mlp.unflatten
+    start = mlp.init_params(arch, 1, zero_output=False)
+    rng = np.random.default_rng(2)
+    x, y = rng.normal(size=(103, 3)), rng.normal(size=103)
+    flat, m, v = start, np.zeros_like(start), np.zeros_like(start)
+    order = mlp.epoch_order(103, 0, 7, 1)
+    for t, at in enumerate(range(0, 103, 8), 1):
+        grad = mlp.mae_gradient(arch, flat, x[order[at:at + 8]], y[order[at:at + 8]])
+        m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad ** 2
+        flat = flat - 0.01 * np.sqrt(1 - 0.999 ** t) / (1 - 0.9 ** t) * m / (np.sqrt(v) + 1e-7)
+    monkeypatch.setattr(mlp, "unflatten", lambda *args: laid_out.append(1) or plain(*args))
+    before = start.copy()
+    found = mlp.train_epoch(arch, start, np.zeros_like(start), np.zeros_like(start), 0, x, y, 7, 8, 0.01, 0, 1)
+    for mine, expected in zip(found, (flat, m, v, t), strict=True):
+        np.testing.assert_allclose(mine, expected, rtol=1e-9, atol=1e-12)
+    assert (start == before).all()
+    assert len(laid_out) <= 2, "weights and gradients are laid out once, not at every step"
+
+
 def test_mae_gradient_matches_finite_differences():
     arch = mlp.Architecture(3, (5, 4))
     rng = np.random.default_rng(1)
