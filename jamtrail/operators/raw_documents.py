@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +15,22 @@ from jamtrail.schemas import JAM_NOISE_FIELDS
 
 TEXTS = "map<string,string>"
 
+#: Documents are read in groups of about so many characters, which bounds the memory of the objects made from them.
+GROUP_CHARS = 4 << 20
+
+
+def _groups(batches: Iterable[pa.RecordBatch], max_chars: int = GROUP_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """The rows in order, with their texts, in groups of at most ``max_chars`` or one row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_pylist()
+        start = held = 0
+        for row, size in enumerate([*sizes, max_chars]):
+            if row > start and held + size > max_chars or row == len(sizes) > start:
+                part = batch.slice(start, row - start)
+                yield part, part.column("text").to_pylist()
+                start, held = row, 0
+            held += size
+
 
 def _utf8(text: str | None) -> bytes | None:
     # Half of a surrogate pair, which an escape can hold, is no character.
@@ -34,9 +51,9 @@ def with_source_texts(lines: DataFrame, keys: Sequence[str], column: str) -> Dat
     wanted = set(keys)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, texts in _groups(batches):
             jams, ends = [], [0]
-            for text in batch.column("text").to_pylist():
+            for text in texts:
                 jams += [jam and {key: value for key, value in jam.items() if key in wanted} for jam in jam_texts(text)]
                 ends.append(len(jams))
             yield pa.RecordBatch.from_arrays(
@@ -60,9 +77,9 @@ def raw_observations(documents: DataFrame, corrupt: str = "fail", dropped: Itera
     left_out = set(dropped)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, texts in _groups(batches):
             rows, places, jams = [], [], []
-            for k, text in enumerate(batch.column("text").to_pylist()):
+            for k, text in enumerate(texts):
                 try:
                     found = [(place, jam) for place, jam in enumerate(jam_texts(text or "")) if jam is not None]
                 except ValueError as error:

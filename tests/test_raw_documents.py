@@ -3,12 +3,13 @@
 import json
 import os
 
+import pyarrow as pa
 import pytest
 
 from conftest import data_dir
 from jamtrail.functions.source_text import jam_texts
 from jamtrail.operators import lifetimes as lt
-from jamtrail.operators.raw_documents import raw_observations
+from jamtrail.operators.raw_documents import _groups, raw_observations
 from jamtrail.plans import feed
 from jamtrail.plans.observation_jobs import run_raw_document_job
 from jamtrail.schemas import JAM_NOISE_FIELDS
@@ -30,6 +31,14 @@ def test_other_documents_are_corrupt(text):
         jam_texts(text)
 
 
+def test_long_batches_are_read_in_bounded_groups():
+    texts = ["é" * n if n else None for n in (3, 0, 4, 4, 30, 1, 9, 2, 0)]
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(part, pa.string()), "row": list(range(len(part)))}) for part in (texts, [], texts[:1], [None])]
+    groups = list(_groups(batches, 10))
+    assert [text for _, held in groups for text in held] == [*texts, texts[0], None]
+    assert [part.column("row").to_pylist() for part, _ in groups] == [[0, 1, 2], [3], [4], [5, 6], [7, 8], [0], [0]]
+
+
 def test_corrupt_documents_are_named_or_reported(spark, tmp_dir):
     docs = spark.createDataFrame([("a.json", 1, ODD_JAMS), ("b.json", 7, '{"jams": [{"uuid"'), ("c.json", 1, None), ("d.json", 2, "{}")], "path string, line_no long, text string")
     jams, corrupt = run_raw_document_job(docs, f"{tmp_dir}/skip", corrupt="skip")
