@@ -29,6 +29,8 @@ from jamtrail.llm.text_batches import SPACED, Words, text_slices, tidy, word_byt
 
 #: Words whose token ids a task remembers.
 KNOWN_WORDS = 1_000_000
+#: Numbers of earlier pieces, one per task and length, that every executor can hold.
+SHARED_COUNTS = 1_000_000
 
 _MARKS = ".,;:!?*$%&#"
 _LOWER = word_bytes([], True)
@@ -263,18 +265,21 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, packed by their column ``length`` (1 to ``capacity``).
 
     The pieces of a sequence follow each other without gaps from offset 0.
-    Earlier columns of those names are replaced.
+    Earlier columns of those names are replaced.  Pieces stay where they lie: what
+    each task must know of the tasks before it is one small table for all.
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     task, task_rank, before = (free_name(pieces, name) for name in ("task", "task_rank", "before"))
     numbered = stored(pieces.mapInArrow(tidy(_numbered([task, task_rank])), extended(pieces, f"{task} int, {task_rank} long")), "pieces")
     per_task = numbered.groupBy(task, "length").agg(F.count("*").alias("n"))
-    counts = np.zeros(capacity + 1, np.int64)
-    for row in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect():
+    counts, tasks = np.zeros(capacity + 1, np.int64), 0
+    for row in per_task.groupBy("length").agg(F.sum("n").alias("n"), F.count("*").alias("tasks")).collect():
         counts[row["length"]] = row["n"]
+        tasks += row["tasks"]
     places = spark.sparkContext.broadcast(Places(plan(counts, capacity)))
     earlier = Window.partitionBy("length").orderBy(task).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = numbered.join(per_task.select(task, "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(before)), [task, "length"])
+    offsets = per_task.select(task, "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(before))
+    ranked = numbered.join(F.broadcast(offsets) if tasks <= SHARED_COUNTS else offsets, [task, "length"])
     ranked = ranked.select(*pieces.columns, (F.col(task_rank) + F.col(before)).alias(free_name(pieces, "rank")))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from jamtrail.llm import packing
 from jamtrail.llm.packing import default_tokenizer, pack, plan, tokenized_pieces
 from rows import ODD_TEXTS, documents, prose
 
@@ -41,6 +42,19 @@ def test_sequences_are_gapless_and_few(spark):
     assert pack(pieces.limit(0), 256).count() == 0
 
 
+def test_packing_leaves_pieces_where_they_lie(spark, monkeypatch):
+    pieces = spark.range(400).selectExpr("id AS piece_id", "1 + id * id % 64 AS length").repartition(5, "piece_id")
+
+    def packed():
+        out = pack(pieces, 64)
+        return sorted(map(tuple, out.collect())), out._jdf.queryExecution().sparkPlan().toString()
+
+    rows, steps = packed()
+    assert "BroadcastHashJoin" in steps
+    monkeypatch.setattr(packing, "SHARED_COUNTS", 0)
+    assert packed()[0] == rows
+
+
 def test_plan_holds_every_length_once():
     for seed in range(5):
         random = np.random.default_rng(seed)
