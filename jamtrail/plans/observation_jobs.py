@@ -34,6 +34,9 @@ from jamtrail.sources.csv import EXACT_OPTIONS, read_csv, write_csv
 
 KEY_COLUMNS = ("path", "jam_pos")
 
+#: Files on a local disk get no checksum file beside them, which would take as long to make as the file itself.
+PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def candidate_rows(docs: DataFrame, year: str) -> DataFrame:
     """Jam rows of the kept documents with nested values as JSON text and
@@ -58,6 +61,17 @@ def with_row_index(rows: DataFrame, docs: DataFrame, year: str) -> DataFrame:
             .drop("doc_offset"))
 
 
+def write_snapshots(rows: DataFrame, output: str) -> None:
+    """One headed CSV per snapshot, in a folder named after its path.
+
+    The time goes into making files, not into their rows, so the snapshots are
+    dealt over as many tasks as a shuffle may have, however little they hold.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.withColumn("snapshot", F.col("path")).repartition(tasks, "snapshot")
+     .write.partitionBy("snapshot").options(**EXACT_OPTIONS, **PLAIN_LOCAL_FILES).csv(output))
+
+
 @dataclass
 class CleanResult:
     table: DataFrame
@@ -94,8 +108,7 @@ def run_observation_job(docs: DataFrame, year: str, output: str,
         flat = cl.nested_to_text(dc.unfiltered_observations(kept))
         flat.write.parquet(f"{output}/rows")
         flat = docs.sparkSession.read.schema(flat.schema).parquet(f"{output}/rows")
-        (flat.withColumn("snapshot", F.col("path")).repartition("snapshot")
-         .write.partitionBy("snapshot").options(**EXACT_OPTIONS).csv(f"{output}/snapshots"))
+        write_snapshots(flat, f"{output}/snapshots")
         write_csv(flat.orderBy(*KEY_COLUMNS), f"{output}/concatenated")
         rows = cl.sentinel_to_null(flat, MISSING_TOKENS, skip=KEY_COLUMNS)
     result = clean_observations(docs, year, threshold, rows)

@@ -1,5 +1,7 @@
 """Null cleaning on a hand-built twenty-row table, and the files of the observation job."""
 
+import os
+
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -52,3 +54,12 @@ def test_snapshot_files_keep_padded_text(spark, tmp_dir):
     for step in ("snapshots", "concatenated"):
         rows = spark.read.options(**EXACT_OPTIONS).csv(f"{tmp_dir}/out/{step}").select("street").distinct().collect()
         assert [r.street for r in rows] == ["  a street  "]
+
+
+def test_each_snapshot_is_one_plain_file(spark, tmp_dir):
+    docs = read_table(spark, data_dir("sf0.001"), "snapshot_docs")
+    oj.run_observation_job(docs, "2024", tmp_dir + "/out")
+    held = {row.path for row in spark.read.parquet(tmp_dir + "/out/rows").select("path").distinct().collect()}
+    folders = [os.path.join(tmp_dir, "out/snapshots", name) for name in os.listdir(tmp_dir + "/out/snapshots") if name.startswith("snapshot=")]
+    assert len(folders) == len(held) > 1
+    assert {len(os.listdir(folder)) for folder in folders} == {1}
