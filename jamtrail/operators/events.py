@@ -2,6 +2,8 @@
 
 A queue is often reported under several ids.  Positions are taken as points in
 space, so that distances hold at any latitude and across the 180th meridian.
+Tables of sightings and sessions are joined by sorting, so none of them passes
+whole through the driver, however small its files make it look.
 """
 
 from __future__ import annotations
@@ -37,9 +39,9 @@ def touching_sessions(ends: DataFrame, metres: float = 500.0) -> DataFrame:
     cube = F.struct(*[F.floor(F.col(axis) / (reach / 1.8)).alias(axis) for axis in AXES])
     near = ends.withColumn("cube", cube)
     firsts = near.groupBy("tiempo", "cube").agg(F.min("session").alias("first"))
-    within = near.join(firsts, ["tiempo", "cube"]).select(F.col("session").alias("a"), F.col("first").alias("b")).where("a <> b")
+    within = near.join(firsts.hint("merge"), ["tiempo", "cube"]).select(F.col("session").alias("a"), F.col("first").alias("b")).where("a <> b")
 
-    places = near.select("tiempo", "cube", *AXES).distinct().join(firsts, ["tiempo", "cube"])
+    places = near.select("tiempo", "cube", *AXES).distinct().join(firsts.hint("merge"), ["tiempo", "cube"])
     side = 2 * reach
 
     def block(axis: str, by: float = 0.0) -> Column:
@@ -53,7 +55,7 @@ def touching_sessions(ends: DataFrame, metres: float = 500.0) -> DataFrame:
         around = around.withColumn(f"b{axis}", F.explode(f"{axis}s"))
     around = around.select("tiempo", F.struct(*[F.col(f"b{axis}").alias(axis) for axis in AXES]).alias("block"), "q")
     apart = sum((F.pow(F.col(f"p.{axis}") - F.col(f"q.{axis}"), 2) for axis in AXES), F.lit(0.0))
-    between = (home.join(around, ["tiempo", "block"]).where((F.col("p.cube") < F.col("q.cube")) & (apart <= reach * reach))
+    between = (home.join(around.hint("merge"), ["tiempo", "block"]).where((F.col("p.cube") < F.col("q.cube")) & (apart <= reach * reach))
                .select(F.col("p.first").alias("a"), F.col("q.first").alias("b")).where("a <> b"))
     return within.union(between).distinct()
 
@@ -70,11 +72,11 @@ def congestion_events(sightings: DataFrame, metres: float = 500.0) -> DataFrame:
     spans = spans.withColumn("session", F.struct("session_start", "uuid")).checkpoint()
     ends = F.explode(F.array(*[F.struct(F.col(f"x{k}").alias("x"), F.col(f"y{k}").alias("y")) for k in (1, 2)]))
     placed = seen.select("uuid", "session_no", "tiempo", ends.alias("end")).where("abs(end.x) < double('inf') and abs(end.y) < double('inf')")
-    placed = placed.join(spans.select("uuid", "session_no", "session"), ["uuid", "session_no"]).select(
+    placed = placed.join(spans.select("uuid", "session_no", "session").hint("merge"), ["uuid", "session_no"]).select(
         "tiempo", "session", *_position(F.col("end.x"), F.col("end.y"))).checkpoint()
     roots = connected_components(touching_sessions(placed, metres))
-    grouped = spans.join(roots.withColumnRenamed("node", "session"), "session", "left").withColumn("root", F.coalesce("root", "session"))
+    grouped = spans.join(roots.withColumnRenamed("node", "session").hint("merge"), "session", "left").withColumn("root", F.coalesce("root", "session"))
     events = grouped.groupBy("root").agg(F.min("session_start").alias("event_start"), F.max("session_end").alias("event_end"),
                                          F.count_distinct("uuid").alias("event_jams"))
-    return grouped.join(events, "root").select(
+    return grouped.join(events.hint("merge"), "root").select(
         "uuid", "session_start", "session_end", F.col("root.uuid").alias("event_uuid"), "event_start", "event_end", "event_jams")

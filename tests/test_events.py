@@ -5,6 +5,7 @@ import math
 import random
 
 from jamtrail.operators.events import congestion_events
+from jamtrail.operators.reports import with_session_numbers
 
 T0 = dt.datetime(2024, 3, 1, 8, 0)
 SIGHTINGS = "uuid string, tiempo timestamp_ntz, x1 double, y1 double, x2 double, y2 double"
@@ -71,3 +72,11 @@ def test_events_match_all_pairs(spark):
 
 def test_no_sightings_give_no_events(spark):
     assert found(spark, []) == {}
+
+
+def test_sightings_never_pass_through_the_driver(spark):
+    # A range looks small to the planner, like the files of a table that compresses well.
+    seen = spark.range(40).selectExpr("cast(id % 4 as string) as uuid", "timestamp_ntz '2024-03-01 08:00:00' + make_dt_interval(0, 0, id) as tiempo")
+    numbered = with_session_numbers(seen)
+    assert {row.session_no for row in numbered.collect()} == {1}
+    assert "Broadcast" not in numbered._jdf.queryExecution().executedPlan().toString()
