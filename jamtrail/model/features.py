@@ -99,8 +99,11 @@ def assign_split(df: DataFrame, key: str = "uuid", seed: int = 0, train_frac: fl
 
 
 def assign_group_split(df: DataFrame, group: str = "uuid", seed: int = 0, train_frac: float = 0.8) -> DataFrame:
-    """``assign_split`` of the groups: all rows of one group fall in the same share."""
-    return df.join(assign_split(df.select(group).distinct(), group, seed, train_frac), group)
+    """``assign_split`` of the groups: all rows of one group fall in the same share.
+
+    The groups are joined by sorting: there may be too many for the driver's memory, however small their files make them look.
+    """
+    return df.join(assign_split(df.select(group).distinct(), group, seed, train_frac).hint("merge"), group)
 
 
 def remaining_features(sightings: DataFrame) -> DataFrame:
@@ -108,9 +111,10 @@ def remaining_features(sightings: DataFrame) -> DataFrame:
 
     ``elapsed`` counts the seconds since the jam's first sighting; the label is
     ``ln(1 + seconds)`` until its last one.  Both count incomplete sightings too.
+    The jams' spans are joined by sorting, so they never pass whole through the driver.
     """
     spans = sightings.groupBy("uuid").agg(F.min("tiempo").alias("first_seen"), F.max("tiempo").alias("last_seen"))
-    rows = sightings.join(spans, "uuid").select(
+    rows = sightings.join(spans.hint("merge"), "uuid").select(
         "uuid", *[F.col(c).cast("double").alias(c) for c in ("speedKMH", "level", "delay", "length")], epoch_seconds(F.col("tiempo")).alias("tiempo"),
         seconds_between(F.col("first_seen"), F.col("tiempo")).cast("double").alias("elapsed"),
         F.log1p(seconds_between(F.col("tiempo"), F.col("last_seen")).cast("double")).alias(REMAINING_LABEL))

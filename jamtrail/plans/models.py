@@ -262,8 +262,11 @@ def training_data_drift(spark: SparkSession, base: str) -> DataFrame:
 
 
 def remaining_run(spark: SparkSession, base: str) -> TrainingRun:
-    """A training run on all sightings of the feed, for how much longer a jam lasts."""
-    rows = mf.remaining_features(deduplicated_sightings(spark, base))
+    """A training run on all sightings of the feed, for how much longer a jam lasts.
+
+    The split reads its rows several times; they are stored, so the feed is parsed once.
+    """
+    rows = stored(mf.remaining_features(deduplicated_sightings(spark, base)), "remaining-features")
     return TrainingRun(spark, rows, mf.REMAINING_FEATURES, mf.REMAINING_LABEL, keys=["uuid", "tiempo"])
 
 

@@ -71,3 +71,16 @@ def test_retraining_keeps_the_better_model(spark):
     same = {r.model: (r.test_rows, r.test_mae, r.kept) for r in pm.retrain(run, new.limit(0)).collect()}
     assert same == {"earlier": (0, None, True), "retrained": (0, None, False)}
     assert pm.stored_model(spark, run.work).to_json() == in_use.to_json()
+
+
+def test_sightings_never_pass_through_the_driver_for_the_remaining_duration_model(spark):
+    # A range looks small to the planner, like the files of a table that compresses well.
+    sightings = spark.range(40).selectExpr(
+        "cast(id % 4 as string) AS uuid", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS tiempo",
+        "1D AS speedKMH", "1 AS level", "1 AS delay", "1 AS length")
+    rows = mf.remaining_features(sightings)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (rows, mf.assign_group_split(rows))]
+    assert rows.count() == 40
+    assert "Broadcast" not in plans[0]
+    # The only table sent to all tasks is the one of offsets, one row per partition.
+    assert plans[1].count("BroadcastExchange") == 1
