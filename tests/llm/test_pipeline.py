@@ -1,6 +1,7 @@
 import os
 
 import corpus_pipeline
+import pyarrow as pa
 import pytest
 from rows import ODD_TEXTS, documents, prose
 
@@ -29,3 +30,19 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_dir):
     assert 54 not in kept["benchmark decontamination"] and {50, 51, 52, 56} <= set(kept["benchmark decontamination"])
     packed = corpus_pipeline.run(spark, tmp_dir)
     assert {r.doc_id for r in packed.collect()} == set(kept["benchmark decontamination"])
+
+
+def test_python_workers_get_long_texts_in_small_batches(spark, tmp_dir):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    before = spark.conf.get(corpus_pipeline.BATCH_SETTING, None)
+    try:
+        corpus_pipeline.remove_near_copies(spark, documents(spark, [(1, clean(1)), (2, clean(2))]), tmp_dir)
+        long_texts = spark.range(0, 600, 1, 1).selectExpr("repeat('long text ', 2000) as text")
+        found = [r.size for r in long_texts.mapInArrow(sizes, "size long").collect()]
+    finally:
+        spark.conf.unset(corpus_pipeline.BATCH_SETTING) if before is None else spark.conf.set(corpus_pipeline.BATCH_SETTING, before)
+    assert sum(found) >= 600 * 20_000
+    assert max(found) <= corpus_pipeline.BATCH_BYTES + 100_000
