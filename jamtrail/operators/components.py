@@ -13,28 +13,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``a`` and ``b`` of one orderable type.  Each round
     links every node's larger neighbours and then its smaller ones to the
-    smallest, until only stars are left.  Minima are taken before the shuffle
-    and the joins can be split, so a node with very many neighbours is no
-    bottleneck.
+    smallest, until only stars are left.  Links always lead from the larger node
+    to the smaller one, so one grouping tells the smallest neighbours, and stars
+    are recognised without another round: each round is a job of several shuffles
+    that the driver has to plan and follow.  Minima are taken before the shuffle,
+    so a node with very many neighbours is no bottleneck there.
     """
-    def lowered(pairs: DataFrame) -> DataFrame:
-        """Each node's neighbours linked to the smallest of them or the node."""
-        lowest = pairs.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        return pairs.join(lowest, "a")
+    def lowest(pairs: DataFrame, node: str) -> DataFrame:
+        return pairs.groupBy(F.col("a").alias(node)).agg(F.min("b").alias("low"))
 
     def stars(pairs: DataFrame) -> DataFrame:
-        both = pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = lowered(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        small = lowered(large)
-        return (small.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b")
-                .union(small.select("a", F.col("low").alias("b"))).distinct())
-
-    def mark(pairs: DataFrame) -> tuple:
-        return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    pairs = stored(edges.select("a", "b").where("a <> b").distinct(), "edges")
-    before = None
-    while (now := mark(pairs)) != before and now[0]:
-        before = now
+        large = pairs.join(lowest(pairs, "b"), "b", "left").select("a", F.coalesce("low", "b").alias("b")).distinct()
+        links = F.array(*[F.struct(F.col(node).alias("a"), F.col("low").alias("b")) for node in ("a", "b")])
+        return large.join(lowest(large, "a"), "a").select(F.inline(links)).where("a > b").distinct()
+
+    def only_stars(pairs: DataFrame) -> bool:
+        """Whether each node has one link, or none but those that lead to it."""
+        ends = pairs.select(F.col("a").alias("node"), F.lit(1).alias("link")).union(pairs.select("b", F.lit(0)))
+        return not ends.groupBy("node").agg((F.sum("link") > F.min("link")).alias("open")).agg(F.max("open")).first()[0]
+
+    pairs = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    while not only_stars(pairs):
         pairs = stored(stars(pairs), "edges")
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
