@@ -174,6 +174,16 @@ def test_training_runs_use_several_shards_and_all_their_blocks(spark):
     assert history[-1][2] == pytest.approx(scored.agg(F.avg(F.abs(F.col("prediction") - F.col(LABEL)))).first()[0])
 
 
+def test_long_tables_get_more_shards_that_take_whole_batches(spark):
+    rows = small_rows(spark, lambda f: f[2] * 4 - f[3])
+    run = pm.TrainingRun(spark, rows, config=TrainConfig(epochs=30, learning_rate=0.01, shards=2, shard_rows=20))
+    trainer = DurationTrainer(spark, run.features, run.label, run.config)
+    assert trainer.deal(40) == (2, 16) and trainer.deal(41) == (3, 32)
+    assert trainer.prepare(run.split())[0].select("shard").distinct().count() == 5
+    history = run.train().history
+    assert history[-1][2] < 0.5 * median_val_error(run)
+
+
 def test_median_of_a_value_that_most_rows_share(spark):
     df = spark.createDataFrame([(0.0,)] * 501 + [(float(k),) for k in range(1, 500)], "v double")
     assert mf.exact_median(df, "v") == 0.0
